@@ -25,7 +25,8 @@ NAME_PUNCTUATION = "',-.`~"
 SPECIAL = "".join("\\" + mark for mark in string.punctuation if mark not in NAME_PUNCTUATION)
 
 # Class bodies: plain letters, and the precomposed letters that count as accents, in both cases.
-ASCII_LETTERS = "A-Za-z"
+# Java tests listed Latin-1 characters with one table lookup, but ranges one after the other.
+ASCII_LETTERS = string.ascii_letters
 LOWER_CASE_ACCENTS = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 ACCENTS = LOWER_CASE_ACCENTS + LOWER_CASE_ACCENTS.upper()
 

@@ -98,8 +98,9 @@ def has_cyrillic(text: ColumnOrName) -> Column:
 
 def _has_non_letter(text: ColumnOrName, kind: str) -> Column:
     text = as_column(text)
-    either_kind = holds(text.rlike(chars.any_of(chars.SPECIAL, chars.DIGITS)))
-    return either_kind & text.rlike(chars.any_of(kind))
+    # Excluding plain letters first spares them the slower Unicode digit test.
+    either_kind = f"[[^{chars.ASCII_LETTERS} ]&&{chars.any_of(chars.SPECIAL, chars.DIGITS)}]"
+    return holds(text.rlike(either_kind)) & text.rlike(chars.any_of(kind))
 
 
 def has_digits(text: ColumnOrName) -> Column:

@@ -69,10 +69,12 @@ def clean_name(name: ColumnOrName) -> Column:
 
 def name_shape(trimmed: ColumnOrName) -> Column:
     """The pattern of letter cases, digits and punctuation: "Dr. Vel--TARN77" is "Aa. Aa-A9"."""
-    shape = as_column(trimmed)
+    shape = trimmed = as_column(trimmed)
     for category, symbol in SHAPE_SYMBOLS:
         shape = F.regexp_replace(shape, chars.any_of(category) + "++", symbol)
-    return F.regexp_replace(shape, r"(?s)(.)\1++", "$1")
+    shape = F.regexp_replace(shape, r"(?s)(.)\1++", "$1")
+    # Most names are two capitalised words, for which one match replaces the five rewrites.
+    return F.when(trimmed.rlike(r"\A\p{Lu}\p{Ll}++ \p{Lu}\p{Ll}++\z"), "Aa Aa").otherwise(shape)
 
 
 def scripts_used(text: ColumnOrName) -> Column:

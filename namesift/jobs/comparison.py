@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namesift.operators.profile import column_overview
 from namesift.sources.tables import load_table
-from namesift.validation import require_text
+from namesift.validation import InputError, require_text
 
 
 @dataclass(frozen=True)
@@ -39,5 +39,5 @@ def compare_name_columns(spark: SparkSession, targets: Sequence[AuditTarget]) ->
             for column in target.columns
         ]
     if not overviews:
-        raise ValueError("name at least one column to audit")
+        raise InputError("name at least one column to audit")
     return reduce(DataFrame.unionByName, overviews)

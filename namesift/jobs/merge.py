@@ -49,6 +49,12 @@ class ScoredNames:
         """The remaining records; `correction_id` is null for those that were never corrected."""
         return self.table.read().drop("corrected_at")
 
+    def last_merge(self) -> DataFrame:
+        """How many records the latest merge `renamed` or inserted, and how many it `erased`."""
+        erased = F.col("is_deleted")
+        counts = F.count_if(~erased).alias("renamed"), F.count_if(erased).alias("erased")
+        return self.table.changes.read_newest().agg(*counts)
+
     def _apply(self, corrections: DataFrame) -> None:
         version = F.struct(*CORRECTION_ORDER)
         # Deleted records take part too: a later "set" restores one with its source.

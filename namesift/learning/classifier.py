@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.names import name_trimmed
 from namesift.functions.scores import name_rules, name_score
 from namesift.functions.text import WORD_BREAK, name_shape
 from namesift.operators.rows import with_running_totals
+from namesift.sources.tables import small_table
 from namesift.workspace import pin
 
 # Patterns in a lower-cased name that hint at junk. The model learns how much each one counts.
@@ -71,6 +72,21 @@ class NameClassifier:
         vectors = pin(_with_vectors(weighted, buckets).select("_features", "label", "weight"))
         return cls(base_rate, regression.fit(vectors))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NameClassifier:
+        """Read a classifier that `save` stored."""
+        base_rate, has_model = spark.read.parquet(f"{path}/summary").first()
+        return cls(base_rate, LogisticRegressionModel.load(f"{path}/model") if has_model else None)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a folder that does not hold one yet."""
+        if self.model is not None:
+            self.model.save(f"{path}/model")
+        summary = [(self.base_rate, self.model is not None)]
+        small_table(spark, summary, "base_rate double, has_model boolean").write.parquet(
+            f"{path}/summary"
+        )
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add `invalid_probability`, which depends on nothing but `name`."""
         if self.model is None:

@@ -27,6 +27,9 @@ DEBRIS = r"[^\p{L}\p{M}\p{Z}\p{Pd}\s'\x{2019}.]++|\.{2,}"
 # Markup tags, character entities and percent escapes.
 MARKUP = r"<[^<>]*+>|&#?\w++;|%\p{XDigit}{2}"
 
+# Titles, asides in brackets or quotes, and whatever follows a comma or a dash between spaces.
+REMARKS = r'\A\s*+(?:\p{L}{2,4}\.\s*+)++|\([^()]*+\)|"[^"]*+"|(?s:(?:, | - ).*+)'
+
 # Scripts in which the family name comes first, with no space before the given name.
 UNSPACED_SCRIPTS = r"[\p{IsHan}\p{IsHangul}]"
 
@@ -37,7 +40,7 @@ WHOLE_NAME = rf"\A(?:\S{{2,}}+(?: \S++){{1,4}}|{UNSPACED_SCRIPTS}{{2,4}})\z"
 SHARED_ACCOUNT_NAMES = 25
 
 # The ways to make a candidate. If several give the same one, the first is named as its method.
-TEXT_METHODS = ("debris_removed", "debris_spaced", "mailbox")
+TEXT_METHODS = ("debris_removed", "debris_spaced", "remarks_removed", "mailbox")
 ACCOUNT_METHODS = ("registered_name", "usual_name", "registered_full_name")
 
 # What the model knows about a candidate.
@@ -148,9 +151,11 @@ def _tidied_texts(name: Column) -> dict[str, Column]:
         return null_if_empty(F.trim(F.regexp_replace(text, r"[\s\p{Z}]++", " ")))
 
     local_part = F.regexp_replace(F.substring_index(name, "@", 1), r"[._\d]++", " ")
+    text = F.regexp_replace(name, MARKUP, " ")
     return {
-        "debris_removed": words(F.regexp_replace(name, f"<[^<>]*+>|{DEBRIS}", "")),
-        "debris_spaced": words(F.regexp_replace(F.regexp_replace(name, MARKUP, " "), DEBRIS, " ")),
+        "debris_removed": words(F.regexp_replace(text, DEBRIS, "")),
+        "debris_spaced": words(F.regexp_replace(text, DEBRIS, " ")),
+        "remarks_removed": words(F.regexp_replace(name, REMARKS, " ")),
         "mailbox": F.when(name.rlike(r"@\w++\."), F.initcap(words(local_part))),
     }
 
@@ -184,11 +189,11 @@ def _candidates(cases: DataFrame) -> DataFrame:
         "account_is_shared": ~from_text & (F.col("account_names_n") > SHARED_ACCOUNT_NAMES),
         "lost_characters": from_text & F.col("name").rlike(r"\?\p{L}"),
     }
-    position = F.array_position(F.array(*methods), proposed).cast("int")
+    made_by = (F.when(proposed == F.col(method), method) for method in methods)
     return rows.withColumns(
         {
             **{name: holds(evidence[name]) for name in EVIDENCE},
-            "method": F.element_at(F.lit(list(methods)), position),
-            "preference": -position,
+            "method": F.coalesce(*made_by),
+            "preference": -F.array_position(F.array(*methods), proposed),
         }
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,13 @@ from namesift.workspace import pin
 BROADCAST_LIMIT_SETTING = "spark.namesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Keys on at least this share of a sample of the rows are spread over all shuffle partitions.
-HOT_KEY_SHARE = 0.005
+# Hot keys are the commonest in a sample of the rows that would fill this much of a partition.
 HOT_KEY_SAMPLE = 0.01
+HOT_KEY_LOAD = 0.25
+MAX_HOT_KEYS = 200
+
+# A hot key is cut into pieces so small that this many make a partition, for an even spread.
+PIECES_PER_PARTITION = 128
 
 
 class Lookup:
@@ -55,18 +60,15 @@ def salted_join(
     balance of the work, never the result.
     """
     key_hash = F.xxhash64(*keys)
-    sample = facts.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    hot_keys = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    if not hot_keys:
+    hot = _pieces_of_hot_keys(facts, key_hash)
+    if not hot:
         return _join(facts, lookup, keys, how, null_is_key)
 
-    is_hot = key_hash.isin(hot_keys)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    pieces = F.when(key_hash.isin(*hot), pieces_by_key[key_hash]).otherwise(1)
     # Content and partition, unlike a random number, give a row the same salt when a task is rerun.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(salts))
-    facts = facts.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(facts, lookup, [*keys, "_salt"], how, null_is_key).drop("_salt")
 
 
@@ -79,6 +81,21 @@ def with_source(df: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     return df.join(sources.select("source_id", *columns), "source_id", "left")
 
 
+def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Into how many pieces to cut each hot key, by the key's hash."""
+    sample = facts.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    commonest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    counts = dict(commonest)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_partition = counts.pop(None, 0) / partitions
+    loads = {key: rows / rows_per_partition for key, rows in counts.items() if rows > 1}
+    return {
+        key: math.ceil(load * PIECES_PER_PARTITION)
+        for key, load in loads.items()
+        if load >= HOT_KEY_LOAD
+    }
+
+
 def _row_bytes(df: DataFrame) -> Column:
     """Roughly the memory that a row of scalar columns takes in a hash table."""
     text_bytes = (

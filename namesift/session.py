@@ -19,6 +19,8 @@ def build_session(
     if cores is not None:
         options["spark.master"] = f"local[{cores}]"
         options["spark.sql.shuffle.partitions"] = str(cores)
+        # Checking names is bound by CPU, so even a file of a few megabytes is worth splitting.
+        options["spark.sql.files.openCostInBytes"] = str(2**19)
         options["spark.ui.showConsoleProgress"] = "false"
     options.update(settings or {})
     return SparkSession.builder.appName("namesift").config(map=options).getOrCreate()

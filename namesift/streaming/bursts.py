@@ -10,6 +10,7 @@ from namesift.functions.scores import SUSPECT_SCORE
 from namesift.operators.scoring import scoring_at_least
 from namesift.sources.stored import KeyedTable
 from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers, cached
+from namesift.streaming.redelivery import first_deliveries
 
 RUNS_SCHEMA = "person_id bigint, first_at timestamp, last_at timestamp, n bigint, max_score int"
 
@@ -30,12 +31,10 @@ class BadNameBursts(StreamJob):
         self.runs = KeyedTable(spark, f"{path}/runs", RUNS_SCHEMA, ["person_id", "first_at"])
 
     def writers(self, records: DataFrame) -> Writers:
-        suspects = (
-            scoring_at_least(records.dropna(subset=["person_id", "entered_at"]), SUSPECT_SCORE)
-            .select("record_id", "person_id", "entered_at", "anomaly_score")
-            .dropDuplicates(["record_id"])
-        )
-        yield "runs", suspects.writeStream.foreachBatch(self._extend_runs)
+        suspects = scoring_at_least(records.dropna(subset=["person_id", "entered_at"]), SUSPECT_SCORE)
+        suspects = suspects.select("record_id", "person_id", "entered_at", "anomaly_score")
+        once = first_deliveries(suspects, "record_id")
+        yield "runs", once.writeStream.foreachBatch(self._extend_runs)
 
     def read(self, min_records: int = 3) -> DataFrame:
         """The runs that are long enough to be called bursts."""

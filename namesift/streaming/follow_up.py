@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from namesift.functions.scores import HIGH_SCORE
 from namesift.operators.corrections import CORRECTION_ORDER, deciding_corrections, uncorrected
+from namesift.operators.joins import salted_join
 from namesift.operators.rows import once_per_record
 from namesift.operators.scoring import score_names, scoring_at_least
 from namesift.sources.stored import BatchTable, KeyedTable
 from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers
+from namesift.streaming.redelivery import first_deliveries
 
+# An arrived HIGH record, or with a null score `n` reviews, at an instant in microseconds.
+EVENTS_SCHEMA = "record_id bigint, anomaly_score int, micros bigint, n bigint"
 DELAYS_SCHEMA = (
     "record_id bigint, anomaly_score int, timely_reviews bigint, first_reviewed_at timestamp"
 )
@@ -25,58 +29,66 @@ QUEUE_SCHEMA = (
 class ReviewDelays(StreamJob):
     """Counts, for every HIGH record, the reviews made between its arrival and the `deadline`.
 
-    A review may be read before its record, so both streams stay in the state of the join. The
-    reviews of one record are spread over `salts` keys, at the price of keeping each HIGH record
-    that many times. The number cannot change once the job has run.
+    A review may be read before its record. Without a watermark Spark's stream-to-stream join could
+    not report unreviewed records, and would keep all reviews of a record in one task. So both
+    streams go into one log, and each batch is matched against the part of the log that is near
+    enough in time.
     """
 
     streamed_tables = ("name_records", "name_reviews")
     settings = LARGE_STATE_SETTINGS
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        deadline: timedelta = timedelta(hours=72),
-        salts: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=72)):
         super().__init__(spark, path)
-        self.deadline = deadline
-        self.salts = salts
+        self.deadline_micros = deadline // timedelta(microseconds=1)
+        self.log = BatchTable(spark, f"{path}/log", EVENTS_SCHEMA)
         self.matches = BatchTable(spark, f"{path}/matches", DELAYS_SCHEMA)
 
     def writers(self, records: DataFrame, reviews: DataFrame) -> Writers:
-        urgent = scoring_at_least(records, HIGH_SCORE)
-        urgent = urgent.select("record_id", "anomaly_score", "received_at")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        waiting = urgent.dropDuplicates(["record_id"]).withColumn("salt", every_salt)
-        own_salt = F.pmod(F.hash("review_id"), F.lit(self.salts)).alias("salt")
-        delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
-        timely = (
-            waiting.join(reviews.select("record_id", "reviewed_at", own_salt), ["record_id", "salt"])
-            .where(delay.between(0, self.deadline // timedelta(microseconds=1)))
-            .select("record_id", "anomaly_score", "reviewed_at")
+        urgent = scoring_at_least(records, HIGH_SCORE).select(
+            "record_id", "anomaly_score", F.unix_micros("received_at").alias("micros")
         )
-        # An outer join would need a watermark, so every record also passes on its own, unreviewed.
-        events = timely.unionByName(urgent.drop("received_at"), allowMissingColumns=True)
-        yield "matches", events.writeStream.foreachBatch(self._store)
+        reviewed = reviews.select("record_id", F.unix_micros("reviewed_at").alias("micros"))
+        events = first_deliveries(urgent, "record_id").unionByName(reviewed, allowMissingColumns=True)
+        yield "matches", events.writeStream.foreachBatch(self._match)
 
     def read(self) -> DataFrame:
-        return (
-            self.matches.read()
-            .groupBy("record_id", "anomaly_score")
-            .agg(
-                F.sum("timely_reviews").alias("timely_reviews"),
-                F.min("first_reviewed_at").alias("first_reviewed_at"),
-            )
+        return _add_up_matches(self.matches.read())
+
+    def _match(self, events: DataFrame, batch: int) -> None:
+        self.log.write(events.groupBy(events.columns).agg(F.count("*").alias("n")), batch)
+        nearby = self._events_near(batch)
+        is_review = F.col("anomaly_score").isNull()
+        records = nearby.where(~is_review).select(
+            "record_id",
+            "anomaly_score",
+            F.col("micros").alias("received"),
+            F.col("is_new").alias("record_is_new"),
         )
-
-    def _store(self, events: DataFrame, batch: int) -> None:
-        totals = events.groupBy("record_id", "anomaly_score").agg(
-            F.count("reviewed_at").alias("timely_reviews"),
-            F.min("reviewed_at").alias("first_reviewed_at"),
+        # A match is counted in the batch that brings the later of its two sides.
+        timely = (
+            salted_join(nearby.where(is_review).drop("anomaly_score"), records, ["record_id"], "inner")
+            .where(F.col("is_new") | F.col("record_is_new"))
+            .where((F.col("micros") - F.col("received")).between(0, self.deadline_micros))
+            .select("record_id", "anomaly_score", "n", F.timestamp_micros("micros"))
         )
-        self.matches.write(totals, batch)
+        new_records = records.where("record_is_new").select(
+            "record_id", "anomaly_score", F.lit(0), F.lit(None)
+        )
+        additions = timely.union(new_records).toDF(*self.matches.schema.names)
+        self.matches.write(_add_up_matches(additions), batch)
+
+    def _events_near(self, batch: int) -> DataFrame:
+        """The batch's own events, marked `is_new`, and the earlier ones that could match them."""
+        new = self.log.read([batch]).withColumn("is_new", F.lit(True))
+        earlier_batches = [number for number in self.log.finished() if number < batch]
+        if not earlier_batches:
+            return new
+        reach = self.deadline_micros
+        start, end = new.agg(F.min("micros") - reach, F.max("micros") + reach).first()
+        # Literal limits let the scan skip older files by their statistics.
+        earlier = self.log.read(earlier_batches).where(F.col("micros").between(start, end))
+        return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 class CorrectionQueue(StreamJob):
@@ -108,3 +120,10 @@ class CorrectionQueue(StreamJob):
         decided = score_names(deciding_corrections(corrections).withColumnRenamed("new_name", "name"))
         leaves_queue = F.col("is_deleted") | (F.col("anomaly_score") < HIGH_SCORE)
         self.queue.apply(decided.withColumn("is_deleted", leaves_queue), batch)
+
+
+def _add_up_matches(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("record_id", "anomaly_score").agg(
+        F.sum("timely_reviews").alias("timely_reviews"),
+        F.min("first_reviewed_at").alias("first_reviewed_at"),
+    )

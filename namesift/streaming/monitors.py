@@ -15,6 +15,7 @@ from namesift.operators.profile import ALL_METRICS, metric_counts, metric_rows
 from namesift.operators.scoring import with_category
 from namesift.sources.stored import BatchTable, KeyedTable
 from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers
+from namesift.streaming.redelivery import first_deliveries
 
 PROFILE_SCHEMA = "channel string, metric string, n bigint, total_records bigint, pct double"
 HOURS_SCHEMA = "hour_start timestamp, anomaly_category string, n bigint, score_sum bigint"
@@ -65,7 +66,7 @@ class HourlyCategories(StreamJob):
             name_score().alias("anomaly_score"),
         )
         totals = (
-            with_category(scores.dropDuplicates(["record_id"]))
+            with_category(first_deliveries(scores, "record_id"))
             .groupBy(*self.hours.keys)
             .agg(F.count("*").alias("n"), F.sum("anomaly_score").alias("score_sum"))
         )

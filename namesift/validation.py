@@ -9,33 +9,33 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame
 
 
-class ColumnError(ValueError):
-    """A table lacks a column that the work needs, or has it with another type."""
+class InputError(ValueError):
+    """A job was pointed at a column or path that it cannot work with."""
 
 
 def require_columns(df: DataFrame, types: Mapping[str, str], table: str = "the input") -> None:
-    """Raise `ColumnError` unless `df` has each column with the given SQL type."""
+    """Raise `InputError` unless `df` has each column with the given SQL type."""
     found = {name.lower(): sql_type for name, sql_type in df.dtypes}
     for column, expected in types.items():
         actual = found.get(column.lower())
         if actual is None:
-            raise ColumnError(f"column {column!r} is missing from {table}, which has {df.columns}")
+            raise InputError(f"column {column!r} is missing from {table}, which has {df.columns}")
         if actual != expected:
-            raise ColumnError(f"column {column!r} of {table} must be {expected}, not {actual}")
+            raise InputError(f"column {column!r} of {table} must be {expected}, not {actual}")
 
 
 def require_text(df: DataFrame, *columns: str, table: str = "the input") -> None:
-    """Raise `ColumnError` unless each of the columns exists and holds text."""
+    """Raise `InputError` unless each of the columns exists and holds text."""
     require_columns(df, dict.fromkeys(columns, "string"), table)
 
 
 def require_separate(input_path: str | None, output: str) -> None:
-    """Raise `ValueError` if one path lies in the other, where a job could overwrite its input."""
+    """Raise `InputError` if one path lies in the other, where a job could overwrite its input."""
     if input_path is None:
         return
     first, second = (_normalised(path) for path in (input_path, output))
     if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"the output folder {output} must lie apart from the input {input_path}")
+        raise InputError(f"the output folder {output} must lie apart from the input {input_path}")
 
 
 def _normalised(path: str) -> str:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from namesift.functions.characters import WHITESPACE
 from namesift.sources.schemas import TABLE_SCHEMAS
 from namesift.sources.tables import small_table
 
@@ -111,6 +112,6 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def physical_plan(df: DataFrame) -> str:
-    """The plan that Spark ends up using once the query has run."""
+    """The plan that Spark ends up using once the query has run, one line per step."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().replace(WHITESPACE, " ")
