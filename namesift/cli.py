@@ -26,7 +26,7 @@ from namesift.streaming.bursts import BadNameBursts
 from namesift.streaming.exports import AnomalyExports, MessageIntake
 from namesift.streaming.follow_up import CorrectionQueue, ReviewDelays
 from namesift.streaming.monitors import ChannelProfile, HourlyCategories, PartStatistics
-from namesift.validation import InputError, require_separate
+from namesift.validation import InputError
 
 STREAMS = {
     "anomaly-exports": AnomalyExports,
@@ -105,7 +105,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _update_analysis(spark: SparkSession, args: Arguments) -> None:
     """Load new and unfinished months into the stored analysis."""
-    months = MonthlyAnalysis(spark, args.output).update(read_table(spark, args.data, "name_records"))
+    records = read_table(spark, args.data, "name_records")
+    months = MonthlyAnalysis(spark, args.output).update(records)
     print("loaded:", ", ".join(f"{month:%Y-%m}" for month in months) or "nothing new")
 
 
@@ -138,14 +139,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and store its result if an output folder is given."""
-    if args.output:
-        require_separate(args.data, args.output)
     result = all_plans()[args.name](spark, args.data)
     _show(args.name, save(result, args.output, "errorifexists") if args.output else result)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="namesift", description="Audit columns of personal names.")
+    parser = argparse.ArgumentParser("namesift", description="Audit columns of personal names.")
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(run=None)

@@ -20,6 +20,11 @@ NON_LATIN = HAN + ARABIC + CYRILLIC
 # because they are newer than the Unicode tables of Java 17.
 DIGITS = r"\p{Nd}\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1E4F0}-\x{1E4F9}"
 
+# Class body: the Han characters that are newer than those tables, and so not known to be letters.
+NEWER_HAN = (
+    r"\x{9FFD}-\x{9FFF}\x{2A6DE}-\x{2A6DF}\x{2B735}-\x{2B739}\x{2EBF0}-\x{2EE5D}\x{31350}-\x{323AF}"
+)
+
 # ASCII punctuation that may occur in a genuine name; every other mark is "special".
 NAME_PUNCTUATION = "',-.`~"
 SPECIAL = "".join("\\" + mark for mark in string.punctuation if mark not in NAME_PUNCTUATION)

@@ -42,3 +42,8 @@ def null_if_empty(text: Column) -> Column:
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as an unrounded percentage of `whole`; null when `whole` is 0."""
     return F.try_divide(as_column(part) * 100.0, as_column(whole))
+
+
+def uniform_hash(*columns: ColumnOrName) -> Column:
+    """A number from 0 up to but excluding 1 that looks random but is fixed by the given values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53

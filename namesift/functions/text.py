@@ -22,7 +22,7 @@ PLAIN_FORMS = (
 SHAPE_SYMBOLS = (
     (r"\p{Lu}", "A"),
     (r"\p{Ll}", "a"),
-    (r"\p{Lt}\p{Lm}\p{Lo}", "L"),
+    (r"\p{Lt}\p{Lm}\p{Lo}" + chars.NEWER_HAN, "L"),
     (chars.DIGITS, "9"),
 )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from namesift.functions.dates import SECONDS_PER_DAY, utc_day, utc_month
 from namesift.operators.features import name_features
 from namesift.operators.scoring import score_features
+from namesift.sources.exports import run_together
 from namesift.sources.schemas import SCORED_ANALYSIS_SCHEMA
 from namesift.sources.stored import BatchTable
 from namesift.sources.tables import small_table
@@ -30,14 +32,17 @@ class MonthlyAnalysis:
         self.table = BatchTable(spark, f"{path}/analysis", SCORED_ANALYSIS_SCHEMA)
         self.ledger = BatchTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
 
-    def update(self, records: DataFrame) -> list[date]:
+    def update(self, records: DataFrame, months_at_once: int = 4) -> list[date]:
         """Load the months that are new, unfinished or have grown, oldest first, and return them."""
-        pending = self.pending_months(records)
-        for month, delivered_rows in pending:
+
+        def load_and_note(month: date, delivered_rows: int) -> date:
             self.load_month(records, month)
             entry = small_table(self.spark, [(month, delivered_rows)], LEDGER_SCHEMA)
             self.ledger.write(entry, _batch_number(month))
-        return [month for month, _ in pending]
+            return month
+
+        loads = (partial(load_and_note, *entry) for entry in self.pending_months(records))
+        return run_together(self.spark, *loads, at_once=months_at_once)
 
     def pending_months(self, records: DataFrame) -> list[tuple[date, int]]:
         """The first day and delivered row count of each month that still has to be loaded."""
@@ -48,7 +53,7 @@ class MonthlyAnalysis:
 
     def load_month(self, records: DataFrame, month: date) -> None:
         """Store the records of the month that holds this day, replacing what was stored for it."""
-        first_day = F.lit(month.replace(day=1))
+        first_day = F.make_date(F.lit(month.year), F.lit(month.month), F.lit(1))
         start, end = (
             F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
             for day in (first_day, F.add_months(first_day, 1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namesift.functions.parts import NAME_PARTS, is_middle_initial, name_has_space
 from namesift.operators.parsing import PERSON_FIELDS, parse_person_lines
 from namesift.sources.exports import save, save_all
-from namesift.workspace import run_folder
+from namesift.validation import require_not_read_from
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,9 @@ def ingest_person_lines(lines: DataFrame, output: str) -> Ingestion:
     """Store well-formed lines as typed, flagged people and broken ones in a quarantine.
 
     The quarantine keeps file name, line number and text, so that the sender can be told what to
-    fix. Both tables are replaced whole, so a rerun leaves no row twice.
+    fix. All tables are replaced whole, so a rerun leaves no row twice.
     """
+    require_not_read_from(lines, output)
     status = F.col("status")
     is_broken = status.isin("malformed", "bad_age")
     flags = {
@@ -38,7 +39,7 @@ def ingest_person_lines(lines: DataFrame, output: str) -> Ingestion:
         {**flags, "line_text": F.when(is_broken, F.col("line_text"))}
     )
     # Parsing costs more than writing, so it is done once for all three results.
-    parsed = save(parsed, run_folder(lines.sparkSession, "parsed-lines"))
+    parsed = save(parsed, f"{output}/parsed_lines")
     saved = save_all(
         {
             "people": parsed.where(status == "loaded").select("line_id", *PERSON_FIELDS, *flags),

@@ -13,14 +13,9 @@ from namesift.operators import listings
 from namesift.operators.features import name_features
 from namesift.operators.profile import ALL_METRICS, length_summary, metric_counts
 from namesift.operators.scoring import high_priority, score_features
-from namesift.sources.exports import (
-    ANALYSIS_FOLDER,
-    HIGH_PRIORITY_FOLDER,
-    export_analysis,
-    save_all,
-)
+from namesift.sources.exports import ANALYSIS_FOLDER, HIGH_PRIORITY_FOLDER, save, save_all
 from namesift.sources.tables import load_table
-from namesift.validation import require_separate, require_text
+from namesift.validation import require_not_read_from, require_text
 
 
 @dataclass(frozen=True)
@@ -53,10 +48,11 @@ def audit_names(
     """
     records = load_table(spark, table=table, path=path)
     require_text(records, column, table=table or path)
-    require_separate(path, output)
+    require_not_read_from(records, output)
 
-    analysis = export_analysis(name_features(records, column), f"{output}/{ANALYSIS_FOLDER}")
+    analysis = save(name_features(records, column), f"{output}/{ANALYSIS_FOLDER}")
     scored = score_features(analysis, profile)
+    overlong = listings.long_names(analysis, profile.max_length)
     shown = [column, "name_length"]
     saved = save_all(
         {
@@ -64,7 +60,7 @@ def audit_names(
             "summary": summary(scored),
             "flag_samples": listings.flag_samples(analysis, column),
             "short_names": listings.preview(listings.short_names(analysis), shown),
-            "long_names": listings.preview(listings.long_names(analysis, profile.max_length), shown),
+            "long_names": listings.preview(overlong, shown),
             "top_anomalies": listings.top_anomalies(scored, column),
         },
         output,

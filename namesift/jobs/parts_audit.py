@@ -15,7 +15,7 @@ from namesift.operators.outliers import length_outliers, length_statistics
 from namesift.operators.parts import middle_pattern_rows, names_with_spaces, part_features
 from namesift.sources.exports import save_all
 from namesift.sources.tables import load_table, small_table
-from namesift.validation import require_separate, require_text
+from namesift.validation import require_not_read_from, require_text
 
 PREVIEWED_FEATURES = (*NAME_PARTS, "first_name_length", "name_has_space", "is_middle_initial")
 
@@ -54,7 +54,7 @@ def audit_name_parts(
     source = load_table(spark, table=table, path=path)
     given = (first, middle, last)
     require_text(source, *given, table=table or path)
-    require_separate(path, output)
+    require_not_read_from(source, output)
     people = source.select(*map(as_column, given)).toDF(*NAME_PARTS)
 
     spaces = F.count_if(name_has_space(*NAME_PARTS)).alias("space_rows")

@@ -35,7 +35,8 @@ def train_name_classifier(records: DataFrame, reviews: DataFrame, output: str) -
     labelled = pin(split_by_arrival(labelled_records(names, reviews, "name", "received_at")))
     is_test = F.col("split") == "test"
     classifier = NameClassifier.train(labelled.where(~is_test))
-    report_path = f"{output}/test_quality"
-    quality = save(compare_with_rules(classifier, labelled.where(is_test)), report_path)
-    log.info("test quality of the name classifier is in %s", report_path)
+    comparison = compare_with_rules(classifier, labelled.where(is_test))
+    quality = save(comparison, f"{output}/test_quality")
+    if log.isEnabledFor(logging.INFO):
+        log.info("area under the ROC curve: %s", dict(quality.select("scorer", "auc").collect()))
     return Training(classifier, labelled, quality)

@@ -8,6 +8,7 @@ too, but also a name's words, its shape and some further signs of junk.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from namesift.functions.names import name_trimmed
 from namesift.functions.scores import name_rules, name_score
 from namesift.functions.text import WORD_BREAK, name_shape
+from namesift.operators.joins import Lookup
 from namesift.operators.rows import with_running_totals
 from namesift.sources.tables import small_table
 from namesift.workspace import pin
@@ -116,10 +118,14 @@ def predict_records(
     records: DataFrame, classifier: NameClassifier, labelled: DataFrame
 ) -> DataFrame:
     """Each record once, with its `split`, its `label` if it has one, and `invalid_probability`."""
-    predicted = classifier.predict(records.select("record_id", "name"))
-    # Copies get the same probability, so only two numbers per record are shuffled.
-    once = predicted.groupBy("record_id").agg(
-        F.max("invalid_probability").alias("invalid_probability")
+    names = records.select("record_id", "name")
+    # Predicting costs several times more than a shuffle, so each distinct name is judged once.
+    predicted = classifier.predict(names.select("name").distinct())
+    once = (
+        Lookup(predicted, ["name"], null_is_key=True)
+        .attach(names, "inner")
+        .groupBy("record_id")
+        .agg(F.max("invalid_probability").alias("invalid_probability"))
     )
     return once.join(labelled, "record_id", "left").select(
         "record_id",
@@ -148,6 +154,7 @@ def area_under_roc(scores: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=64)
 def name_tokens(column: str = "name") -> Column:
     """Everything that the model sees of a name, as a set of strings."""
     trimmed = F.coalesce(name_trimmed(column), F.lit(""))

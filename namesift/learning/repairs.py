@@ -56,7 +56,9 @@ EVIDENCE = (
 )
 
 
-def learned_name_repairs(records: DataFrame, corrections: DataFrame, people: DataFrame) -> DataFrame:
+def learned_name_repairs(
+    records: DataFrame, corrections: DataFrame, people: DataFrame
+) -> DataFrame:
     """One row per uncorrected suspect record, with the best proposal, or nulls if there is none."""
     cases = repair_cases(records, corrections, people)
     model = train_repair_model(cases.where(F.col("staff_name").isNotNull()))

@@ -45,8 +45,9 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
 
 
 def _pair_costs(pairs: DataFrame) -> DataFrame:
-    """The cost in `bits` of each pair's second character given its first, with add-one smoothing."""
-    counts = pairs.groupBy("pair").count().withColumn("first", F.shiftright("pair", CODE_POINT_BITS))
+    """The cost in `bits` of a pair's second character given its first, with add-one smoothing."""
+    first = F.shiftright("pair", CODE_POINT_BITS)
+    counts = pairs.groupBy("pair").count().withColumn("first", first)
     # A window holds at most one row per character of the alphabet.
     counts = pin(counts.withColumn("first_n", F.sum("count").over(Window.partitionBy("first"))))
     # Every character is followed by something, so the first members are the alphabet and the edge.

@@ -80,7 +80,8 @@ def middle_initial_expansions(people: DataFrame) -> DataFrame:
         .where(F.col("wanted") & (F.col("spellings_n") > 0))
     )
     initials = lettered.where(is_initial).select("person_id", middle, *identity)
-    matched = Lookup(namesakes, identity).attach(initials).fillna(0, ["candidates_n", "spellings_n"])
+    matched = Lookup(namesakes, identity).attach(initials)
+    matched = matched.fillna(0, ["candidates_n", "spellings_n"])
     expansion = F.when(F.col("spellings_n") == 1, F.col("spelling")).alias("expansion")
     return matched.select("person_id", middle, "candidates_n", "spellings_n", expansion)
 

@@ -22,7 +22,7 @@ from namesift.functions.parts import NAME_PARTS
 from namesift.operators.distributions import length_counts
 from namesift.operators.features import present_names
 from namesift.operators.joins import Lookup
-from namesift.operators.rows import once_per_record
+from namesift.operators.rows import once_per_record, with_zero_count
 from namesift.validation import require_text
 
 # A length must exceed the bound by this much, so that rounding cannot drop one that lies on it.
@@ -68,11 +68,11 @@ def clipped_length_bounds(
     require_text(df, *columns)
     lengths = df.select(*(F.length(as_column(column)).alias(column) for column in columns))
     stacked = lengths.unpivot([], None, "column_name", "length")
-    # A count of zero for every column keeps the row of a column without any values.
-    zeros = df.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(columns))), F.lit(None).cast("int"), "id"
+    counts = with_zero_count(
+        length_counts(stacked, "length", ["column_name"]),
+        column_name=F.explode(F.lit(list(columns))),
+        length=F.lit(None),
     )
-    counts = length_counts(stacked, "length", ["column_name"]).union(zeros)
     return clip_lengths(counts, ["column_name"], deviations).select(
         "column_name",
         F.size("pass_bounds").alias("rounds"),

@@ -103,7 +103,7 @@ def length_fences(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def script_length_fences(features: DataFrame) -> DataFrame:
-    """`length_fences` per writing script, since a normal Han name would be a very short Latin one."""
+    """`length_fences` per script, since a normal Han name would be a very short Latin one."""
     script = (
         F.when(F.col("has_chinese"), "chinese")
         .when(F.col("has_arabic"), "arabic")

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesift.functions.common import add_up, percent
+from namesift.functions.common import add_up, percent, uniform_hash
 from namesift.functions.scores import category_counts
 from namesift.operators.features import name_features
 from namesift.operators.joins import with_source
+from namesift.operators.rows import with_zero_count
 from namesift.operators.scoring import score_features
 
 # Each metric counts the rows in which this feature is true or above zero.
@@ -127,8 +128,7 @@ def sample_file_rows(parquet_rows: DataFrame, fraction: float, seed: int = 0) ->
     same rows however Spark splits the files, and equal rows are still drawn independently.
     """
     place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11)
-    return parquet_rows.where(draw < int(fraction * 2**53))
+    return parquet_rows.where(uniform_hash(F.lit(seed), *place) < fraction)
 
 
 def sampled_quality_profile(sample: DataFrame, column: str = "name") -> DataFrame:
@@ -146,11 +146,9 @@ def metric_patterns(features: DataFrame) -> DataFrame:
 
 def flag_overlap(features: DataFrame) -> DataFrame:
     """For every two metrics, how often they meet in one name and the lift over chance."""
-    no_rows = features.sparkSession.range(0, 1, 1, 1).select(F.lit(0), "id")
     metrics = F.lit(list(PATTERN_BITS))
     pairs = (
-        metric_patterns(features)
-        .union(no_rows)
+        with_zero_count(metric_patterns(features))
         .select("*", F.posexplode(metrics).alias("a", "metric_a"))
         .select("*", F.posexplode(metrics).alias("b", "metric_b"))
         .where(F.col("a") < F.col("b"))

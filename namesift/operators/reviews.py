@@ -7,12 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesift.functions.common import ColumnOrName
-from namesift.functions.scores import MAX_DEFAULT_SCORE, SUSPECT_SCORE, name_score
+from namesift.functions.common import ColumnOrName, uniform_hash
+from namesift.functions.scores import CATEGORIES, MAX_DEFAULT_SCORE, SUSPECT_SCORE, name_score
 from namesift.operators.features import present_names
 from namesift.operators.joins import Lookup
-from namesift.operators.rows import latest_per_key, once_per_record, with_running_totals
+from namesift.operators.rows import (
+    latest_per_key,
+    once_per_record,
+    where_computed,
+    with_running_totals,
+    with_zero_count,
+)
 from namesift.operators.scoring import score_names, scoring_at_least
+from namesift.workspace import pin
 
 
 def firm_verdicts(reviews: DataFrame) -> DataFrame:
@@ -39,8 +46,7 @@ def confusion_by_threshold(labelled: DataFrame, by: Sequence[str] = ()) -> DataF
     """Per group and `threshold`, how flagging scores from there on agrees with `is_invalid`."""
     counts = labelled.groupBy(*by, "anomaly_score", "is_invalid").count()
     if not by:
-        no_labels = labelled.sparkSession.range(0, 1, 1, 1).select(F.lit(0), F.lit(False), "id")
-        counts = counts.union(no_labels)
+        counts = with_zero_count(counts)
     thresholds = F.explode(F.sequence(F.lit(1), F.lit(MAX_DEFAULT_SCORE)))
     flagged, invalid = F.col("anomaly_score") >= F.col("threshold"), F.col("is_invalid")
 
@@ -98,20 +104,39 @@ def review_worklist(records: DataFrame, reviews: DataFrame) -> DataFrame:
     return with_running_totals(open_names, worst_first, totals)
 
 
-def category_review_sample(records: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+def category_review_sample(
+    records: DataFrame, size: int = 100, seed: int = 0, oversampling: float = 4
+) -> DataFrame:
     """A uniform sample of `size` records from each category, with weights to scale findings up.
 
-    Records are drawn by a hash of their id, so the sample does not depend on row order. Each task
-    keeps only its own `size` best draws per category, and names are fetched for the winners alone.
+    Each record draws a lot from a hash of its id and the lowest lots win, so row order does not
+    matter. Only about `oversampling` times `size` records per category are shortlisted and sorted.
+    Should a shortlist come out too short, it is widened, so the result is the same for any value.
     """
-    # A category of a few bytes and the id are all that the shuffle carries.
+    if size < 1 or oversampling <= 0:
+        raise ValueError("size and oversampling must be positive")
     population = once_per_record(score_names(records), "anomaly_category")
-    sizes = population.groupBy("anomaly_category").agg(F.count("*").alias("category_n"))
-    lot = F.xxhash64(F.lit(seed), "record_id")
-    draw = F.row_number().over(Window.partitionBy("anomaly_category").orderBy(lot, "record_id"))
-    drawn = population.withColumn("draw", draw).where(F.col("draw") <= size).drop("draw")
-    weighted = drawn.join(sizes, "anomaly_category").withColumn(
-        "weight", F.col("category_n") / F.least("category_n", F.lit(size))
-    )
-    names = records.select("record_id", "name")
-    return Lookup(weighted, ["record_id"]).attach(names, "inner").distinct()
+    sizes = dict(population.groupBy("anomaly_category").count().collect())
+    category_n = F.map_from_arrays(
+        F.lit(list(CATEGORIES)), F.lit([sizes.get(category, 0) for category in CATEGORIES])
+    )[F.col("anomaly_category")]
+    lots = records.select("record_id", "name", uniform_hash(F.lit(seed), "record_id").alias("lot"))
+    place = F.row_number().over(Window.partitionBy("anomaly_category").orderBy("lot", "record_id"))
+
+    shortlisted = size * oversampling
+    while True:
+        # The smallest category has the most generous limit; beyond it no name needs a score.
+        hopeful = lots.where(F.col("lot") < shortlisted / min(sizes.values(), default=1))
+        drawn = pin(
+            score_names(hopeful)
+            .withColumn("category_n", category_n.cast("long"))
+            .transform(where_computed, F.col("lot") * F.col("category_n") < shortlisted)
+            .distinct()
+            .withColumn("place", place)
+            .where(F.col("place") <= size)
+        )
+        if drawn.count() >= sum(min(n, size) for n in sizes.values()):
+            break
+        shortlisted *= 4
+    weight = (F.col("category_n") / F.least("category_n", F.lit(size))).alias("weight")
+    return drawn.select("record_id", "name", "anomaly_category", "category_n", weight)

@@ -31,6 +31,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "latest.*").select(df.columns)
 
 
+def with_zero_count(counts: DataFrame, **keys: Column) -> DataFrame:
+    """Add a row of zeros, apart from the given keys, to a table of counts.
+
+    It changes no sum, but gives a report its fixed rows even when there was nothing to count.
+    """
+    zeros = (keys.get(name, F.lit(0).cast(sql_type)) for name, sql_type in counts.dtypes)
+    return counts.union(counts.sparkSession.range(1, numPartitions=1).select(*zeros))
+
+
 def where_computed(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that are costly to compute, such as the score, computing them only once.
 

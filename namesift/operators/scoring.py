@@ -19,7 +19,7 @@ from namesift.functions.scores import (
     total_score,
 )
 from namesift.operators.joins import with_source
-from namesift.operators.rows import where_computed
+from namesift.operators.rows import where_computed, with_zero_count
 from namesift.validation import require_text
 
 
@@ -72,14 +72,11 @@ def rule_contributions(df: DataFrame, column: str = "name") -> DataFrame:
     rules = name_rules(column)
     # At most 2^7 combinations of rules remain, so everything after the scan is negligible.
     combinations = df.groupBy(*(rule.fired.alias(rule.name) for rule in rules)).count()
-    nothing_fired = df.sparkSession.range(0, 1, 1, 1).select(
-        *(F.lit(False).alias(rule.name) for rule in rules), F.col("id").alias("count")
-    )
     rules = [rule._replace(fired=F.col(rule.name)) for rule in rules]
     each_rule = F.array(
         *(F.struct(F.lit(r.name), r.fired.alias("fired"), F.lit(r.weight)) for r in rules)
     )
-    per_rule = combinations.unionByName(nothing_fired).select(
+    per_rule = with_zero_count(combinations).select(
         "count",
         total_score(rules).alias("score"),
         add_up(rule.fired.cast("int") for rule in rules).alias("rules_fired"),

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesift.functions.common import null_if_empty, percent
+from namesift.functions.common import percent
+from namesift.functions.encodings import is_garbled, ungarbled
 from namesift.functions.names import name_key
 from namesift.functions.scores import name_score
-from namesift.operators.rows import once_per_record
+from namesift.operators.joins import Lookup
+from namesift.operators.rows import once_per_record, where_computed
 
 
 def truncated_name_rates(records: DataFrame, sources: DataFrame) -> DataFrame:
@@ -34,35 +34,43 @@ def truncated_name_rates(records: DataFrame, sources: DataFrame) -> DataFrame:
     return rates.withColumn("at_limit_pct", percent("at_limit_n", "n"))
 
 
+def garbled_names(records: DataFrame) -> DataFrame:
+    """The records whose name was decoded with the wrong encoding, each with its `restored_name`.
+
+    That is null where the damage cannot be undone. `anomaly_score` shows that most would pass.
+    """
+    garbled = once_per_record(records.where(is_garbled("name")), "source_id", "name")
+    return garbled.withColumns({"anomaly_score": name_score(), "restored_name": ungarbled("name")})
+
+
 def placeholder_names(records: DataFrame, min_records: int = 5, min_pct: float = 1) -> DataFrame:
     """Values, compared without case or padding, that are too frequent in a source to be genuine.
 
     A high `accounts_n` marks a form default; a low one marks a single busy account.
     """
-    key = null_if_empty(name_key("name")).alias("name_key")
-    values = (
-        once_per_record(records, "source_id", "person_id", key)
-        .groupBy("source_id", "name_key")
-        .agg(F.count("name_key").alias("n"), F.count_distinct("person_id").alias("accounts_n"))
-        .where(F.col("n") >= max(min_records, 1))
-    )
-    totals = records.groupBy(F.col("source_id").alias("source")).agg(
-        F.count_distinct("record_id").alias("total")
+    keyed = records.withColumn("name_key", name_key("name"))
+    keyed = keyed.withColumn("digest", F.xxhash64("name_key"))
+    is_frequent = (F.col("n") >= min_records) & (F.col("n") * 100 >= F.col("total") * min_pct)
+
+    # Counting digests, copies included, can only overcount, and it needs one narrow shuffle. It
+    # leaves about 100 / min_pct candidates per source, and only these are then counted exactly.
+    rough = keyed.groupBy("source_id", "digest").agg(F.count("*").alias("n"))
+    totals = once_per_record(records, "source_id").groupBy("source_id").count()
+    totals = totals.toDF("source", "total")
+    candidates = (
+        rough.where(F.col("n") >= min_records)
+        .join(totals, F.col("source_id").eqNullSafe(F.col("source")))
+        .where(is_frequent)
+        .select("source_id", "digest", "total")
     )
     return (
-        _could_reach(values, min_pct)
-        .join(totals, F.col("source_id").eqNullSafe(F.col("source")))
-        .where(F.col("n") * 100 >= F.col("total") * min_pct)
+        Lookup(candidates, ["source_id", "digest"], null_is_key=True)
+        .attach(keyed.select("record_id", "source_id", "person_id", "name_key", "digest"), "inner")
+        .groupBy("source_id", "name_key", "total")
+        .agg(
+            F.count_distinct("record_id").alias("n"),
+            F.count_distinct("person_id").alias("accounts_n"),
+        )
+        .transform(where_computed, is_frequent & (F.col("name_key") != ""))
         .select("source_id", "name_key", "n", "accounts_n", percent("n", "total").alias("pct"))
     )
-
-
-def _could_reach(values: DataFrame, min_pct: float) -> DataFrame:
-    """Each source's `100 / min_pct` commonest values, since no more can have that share.
-
-    Spark applies the limit inside each task, so a dominant source brings few rows to the join.
-    """
-    if min_pct <= 0:
-        raise ValueError("min_pct must be above 0")
-    place = F.row_number().over(Window.partitionBy("source_id").orderBy(F.desc("n")))
-    return values.withColumn("place", place).where(F.col("place") <= math.ceil(100 / min_pct))

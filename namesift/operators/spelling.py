@@ -100,7 +100,7 @@ def _parent_links(spellings: DataFrame) -> DataFrame:
 
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
-    """Add `root` and `depth` by pointer jumping, which doubles the distance covered at each step."""
+    """Add `root` and `depth` by pointer jumping, which doubles its reach at each step."""
     links = pin(parents.withColumns({"root": F.col("parent"), "depth": F.lit(1)}))
     while True:
         onward = links.select("id", "root", "depth").toDF("root", "next_root", "further")

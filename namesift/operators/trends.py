@@ -94,4 +94,6 @@ def length_drift_by_source(records: DataFrame) -> DataFrame:
 def _suspect_counts(records: DataFrame, **keys: Column) -> DataFrame:
     suspect = (name_score() >= SUSPECT_SCORE).alias("suspect")
     once = once_per_record(records, *(key.alias(name) for name, key in keys.items()), suspect)
-    return once.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if("suspect").alias("suspect_n"))
+    return once.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.count_if("suspect").alias("suspect_n")
+    )

@@ -10,18 +10,22 @@ from namesift.functions.names import has_non_latin, name_trimmed
 from namesift.functions.text import WORD_BREAK, checked_as, code_points, name_shape, scripts_used
 from namesift.operators.features import present_names
 from namesift.operators.scoring import score_names
+from namesift.validation import require_text
 
 
 def character_census(df: DataFrame, column: str = "name") -> DataFrame:
     """Per character: how often it occurs, in how many rows, and which check recognises it."""
-    characters = present_names(df, column).select(code_points("name_trimmed").alias("all"))
+    names = present_names(_name_counts(df, column)).withColumn("all", code_points("name_trimmed"))
     # A name's characters are followed by its distinct characters, so one pass counts both.
-    listed = characters.select(F.size("all").alias("length"), "all").select(
-        "length", F.posexplode(F.concat("all", F.array_distinct("all"))).alias("index", "character")
-    )
-    counts = listed.groupBy("character").agg(
-        F.count_if(F.col("index") < F.col("length")).alias("occurrences"),
-        F.count_if(F.col("index") >= F.col("length")).alias("rows_n"),
+    both_lists = F.posexplode(F.concat("all", F.array_distinct("all"))).alias("index", "character")
+    in_first_list = F.col("index") < F.col("name_length")
+    counts = (
+        names.select("n", "name_length", both_lists)
+        .groupBy("character")
+        .agg(
+            F.sum(F.when(in_first_list, F.col("n"))).alias("occurrences"),
+            F.sum(F.when(~in_first_list, F.col("n"))).alias("rows_n"),
+        )
     )
     return counts.select(
         F.ascii("character").alias("code_point"),
@@ -33,13 +37,14 @@ def character_census(df: DataFrame, column: str = "name") -> DataFrame:
 
 def name_shapes(df: DataFrame, column: str = "name") -> DataFrame:
     """Per pattern of letters, digits and punctuation: rows, mean score and the first example."""
+    rows = F.sum("n")
     return (
-        score_names(df, column)
-        .groupBy(name_shape(name_trimmed(column)).alias("shape"))
+        score_names(_name_counts(df, column))
+        .groupBy(name_shape(name_trimmed("name")).alias("shape"))
         .agg(
-            F.count("*").alias("n"),
-            F.avg("anomaly_score").alias("avg_score"),
-            F.min(as_column(column)).alias("example"),
+            rows.alias("n"),
+            (F.sum(F.col("n") * F.col("anomaly_score")) / rows).alias("avg_score"),
+            F.min("name").alias("example"),
         )
     )
 
@@ -55,3 +60,12 @@ def mixed_script_words(records: DataFrame) -> DataFrame:
         .groupBy("word", "scripts")
         .agg(F.count_distinct("record_id").alias("records_n"))
     )
+
+
+def _name_counts(df: DataFrame, column: str) -> DataFrame:
+    """Each distinct `name` with its row count `n`.
+
+    Names repeat so much that this shuffle costs less than taking every row apart.
+    """
+    require_text(df, column)
+    return df.groupBy(as_column(column).alias("name")).agg(F.count("*").alias("n"))

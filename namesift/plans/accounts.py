@@ -37,7 +37,7 @@ WHERE NOT contains({sql.lower_trimmed("name")}, {sql.lower_trimmed("last_name")}
 
 
 def middle_initial_expansions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each middle initial, the full middle name under which the person may be registered too."""
+    """For each middle initial, the full middle name that the person may be registered with too."""
     return accounts.middle_initial_expansions(read_table(spark, data_dir, "people"))
 
 
@@ -71,5 +71,5 @@ WHERE swap_ratio >= 10"""
 
 
 def spelling_variant_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spelling of a last name, traced edit by edit to the common one it probably stems from."""
+    """Each spelling of a last name, traced edit by edit to the common one it may stem from."""
     return spelling.spelling_variant_roots(read_table(spark, data_dir, "people"))

@@ -20,7 +20,7 @@ from namesift.operators.features import name_features
 from namesift.operators.scoring import score_features
 from namesift.plans import lengths, profiles, scores, sql
 from namesift.sources import exports
-from namesift.sources.tables import load_table, read_table, read_tables, table_path
+from namesift.sources.tables import load_table, read_table, table_path
 from namesift.workspace import run_folder
 
 # The name columns that `multi_table_name_audit` compares, by table.
@@ -50,7 +50,7 @@ UNION ALL SELECT 'high_priority_rows', coalesce(max(n), 0), NULL
 
 
 def name_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the register's three name columns, store lists and chart data, and return the report."""
+    """Audit the three name columns of the register, store the results, and return the report."""
     path = table_path(data_dir, "people")
     return audit_name_parts(spark, path=path, output=run_folder(spark, "parts-audit")).report
 
@@ -83,7 +83,7 @@ EXPORT_HIGH_PRIORITY_SQL = f"SELECT * FROM {sql.SCORED_ROWS} WHERE anomaly_score
 
 
 def rescore_saved_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore a saved analysis to find the records that only their script put in a worse category."""
+    """Rescore a saved analysis to find records that only their script put in a worse category."""
     folder = run_folder(spark, "analysis")
     exports.export_analysis(_features(spark, data_dir), folder)
     saved = exports.load_analysis(spark, folder)

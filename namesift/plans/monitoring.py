@@ -48,7 +48,7 @@ def length_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LENGTH_DRIFT_BY_SOURCE_SQL = f"""
 WITH months AS (
-    SELECT source_id, CAST(date_trunc('month', {sql.utc_day("received_at")}) AS DATE) AS month_start,
+    SELECT source_id, date_trunc('month', {sql.utc_day("received_at")})::DATE AS month_start,
         list(name_length) AS lengths
     FROM {sql.SCORED_RECORDS} WHERE name IS NOT NULL GROUP BY 1, 2),
 steps AS (
@@ -77,6 +77,11 @@ FROM name_sources LEFT JOIN {sql.SCORED_RECORDS} USING (source_id)
 WHERE max_name_length IS NOT NULL GROUP BY source_id, max_name_length"""
 
 
+def garbled_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that a source decoded with the wrong encoding, restored where that is possible."""
+    return source_defects.garbled_names(read_table(spark, data_dir, "name_records"))
+
+
 def placeholder_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values so frequent within a source that they are probably form defaults or fillers."""
     return source_defects.placeholder_names(read_table(spark, data_dir, "name_records"))

@@ -106,7 +106,7 @@ def person_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 _ASSEMBLED_SQL = f"""(
     SELECT person_id, {sql.HAS_SPACE} AS name_has_space,
         nullif(array_to_string(list_filter(
-            [{", ".join(map(sql.trimmed, NAME_PARTS))}], lambda part: part <> ''), ' '), '') AS name,
+            [{", ".join(map(sql.trimmed, NAME_PARTS))}], lambda p: p <> ''), ' '), '') AS name,
         coalesce(
             length(first_name) > (SELECT {sql.length_bound("first_name")} FROM people)
             OR length(last_name) > (SELECT {sql.length_bound("last_name")} FROM people),

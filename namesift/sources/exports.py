@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesift.functions.names import FEATURE_TYPES
 from namesift.operators.scoring import high_priority
-from namesift.validation import require_columns
+from namesift.validation import require_columns, require_not_read_from
 
 ANALYSIS_FOLDER = "name_anomaly_analysis.parquet"
 HIGH_PRIORITY_FOLDER = "high_priority_anomalies.parquet"
@@ -33,21 +33,28 @@ def save_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFram
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent Spark actions at once, so that none waits for another's last tasks."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], Result], at_once: int = 8
+) -> list[Result]:
+    """Start independent Spark actions in order, several at once, and wait for all their results.
+
+    This keeps the cluster busy while one action waits for its last tasks.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
 def export_analysis(features: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store every row with its features. Scores are left out, so any profile can be applied later."""
+    """Store every row with its features but no score, so that any profile can be applied later."""
     require_columns(features, FEATURE_TYPES)
+    require_not_read_from(features, path)
     return save(features, path, mode)
 
 
 def export_high_priority(scored: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store the scored rows of the HIGH category for follow-up."""
+    require_not_read_from(scored, path)
     return save(high_priority(scored), path, mode)
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from namesift.sources.schemas import TABLE_SCHEMAS
@@ -56,13 +54,12 @@ def stream_table(
 ) -> DataFrame:
     """Read one of the tables in `TABLE_SCHEMAS` as a stream."""
     # A file stream rejects the path of a single file; a pattern matches a file and a folder alike.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    pattern = table_path(folder, "{" + name + "}")
+    pattern = table_path(data_dir, "{" + name + "}")
     return stream_files(spark, pattern, TABLE_SCHEMAS[name], files_per_batch)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from namesift.functions.dates import time_slot
 from namesift.functions.scores import SUSPECT_SCORE
 from namesift.operators.scoring import scoring_at_least
+from namesift.sources.exports import save
 from namesift.sources.stored import KeyedTable
-from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers, cached
+from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers
 from namesift.streaming.redelivery import first_deliveries
 
 RUNS_SCHEMA = "person_id bigint, first_at timestamp, last_at timestamp, n bigint, max_score int"
@@ -31,7 +32,8 @@ class BadNameBursts(StreamJob):
         self.runs = KeyedTable(spark, f"{path}/runs", RUNS_SCHEMA, ["person_id", "first_at"])
 
     def writers(self, records: DataFrame) -> Writers:
-        suspects = scoring_at_least(records.dropna(subset=["person_id", "entered_at"]), SUSPECT_SCORE)
+        traceable = records.dropna(subset=["person_id", "entered_at"])
+        suspects = scoring_at_least(traceable, SUSPECT_SCORE)
         suspects = suspects.select("record_id", "person_id", "entered_at", "anomaly_score")
         once = first_deliveries(suspects, "record_id")
         yield "runs", once.writeStream.foreachBatch(self._extend_runs)
@@ -43,17 +45,18 @@ class BadNameBursts(StreamJob):
     def _extend_runs(self, suspects: DataFrame, batch: int) -> None:
         # Records within one gap-wide slot always share a run. Summing them up first leaves even the
         # busiest account with one row per slot, however many records it sent.
-        slots = suspects.groupBy("person_id", time_slot("entered_at", self.gap_seconds).alias("slot"))
-        pieces = slots.agg(
+        slot = time_slot("entered_at", self.gap_seconds).alias("slot")
+        pieces = suspects.groupBy("person_id", slot).agg(
             F.min("entered_at").alias("first_at"),
             F.max("entered_at").alias("last_at"),
             F.count("*").alias("n"),
             F.max("anomaly_score").alias("max_score"),
         )
-        with cached(pieces.drop("slot")) as arrived:
-            accounts = arrived.select("person_id").distinct()
-            stored = self.runs.read(before=batch).join(accounts, "person_id", "left_semi")
-            self.runs.apply(run_changes(stored, arrived, self.gap_seconds), batch)
+        # The pieces are needed twice, and the batch must pass through the stream's state only once.
+        arrived = save(pieces.drop("slot"), f"{self.path}/current_batch")
+        accounts = arrived.select("person_id").distinct()
+        stored = self.runs.read(before=batch).join(accounts, "person_id", "left_semi")
+        self.runs.apply(run_changes(stored, arrived, self.gap_seconds), batch)
 
 
 def run_changes(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:

@@ -49,7 +49,8 @@ class ReviewDelays(StreamJob):
             "record_id", "anomaly_score", F.unix_micros("received_at").alias("micros")
         )
         reviewed = reviews.select("record_id", F.unix_micros("reviewed_at").alias("micros"))
-        events = first_deliveries(urgent, "record_id").unionByName(reviewed, allowMissingColumns=True)
+        once = first_deliveries(urgent, "record_id")
+        events = once.unionByName(reviewed, allowMissingColumns=True)
         yield "matches", events.writeStream.foreachBatch(self._match)
 
     def read(self) -> DataFrame:
@@ -59,6 +60,7 @@ class ReviewDelays(StreamJob):
         self.log.write(events.groupBy(events.columns).agg(F.count("*").alias("n")), batch)
         nearby = self._events_near(batch)
         is_review = F.col("anomaly_score").isNull()
+        reviews = nearby.where(is_review).drop("anomaly_score")
         records = nearby.where(~is_review).select(
             "record_id",
             "anomaly_score",
@@ -67,7 +69,7 @@ class ReviewDelays(StreamJob):
         )
         # A match is counted in the batch that brings the later of its two sides.
         timely = (
-            salted_join(nearby.where(is_review).drop("anomaly_score"), records, ["record_id"], "inner")
+            salted_join(reviews, records, ["record_id"], "inner")
             .where(F.col("is_new") | F.col("record_is_new"))
             .where((F.col("micros") - F.col("received")).between(0, self.deadline_micros))
             .select("record_id", "anomaly_score", "n", F.timestamp_micros("micros"))
@@ -117,7 +119,8 @@ class CorrectionQueue(StreamJob):
         return self.queue.read().drop("corrected_at")
 
     def _apply(self, corrections: DataFrame, batch: int) -> None:
-        decided = score_names(deciding_corrections(corrections).withColumnRenamed("new_name", "name"))
+        renamed = deciding_corrections(corrections).withColumnRenamed("new_name", "name")
+        decided = score_names(renamed)
         leaves_queue = F.col("is_deleted") | (F.col("anomaly_score") < HIGH_SCORE)
         self.queue.apply(decided.withColumn("is_deleted", leaves_queue), batch)
 

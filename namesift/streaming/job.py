@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,9 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs started from several threads must not see each other's settings.
+_STARTING = threading.Lock()
+
 Writers = Iterator[tuple[str, DataStreamWriter]]
 
 
@@ -40,14 +44,14 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writers(self, *inputs: DataFrame) -> Writers:
-        """The job's queries by name, ready to start. A later one may read an earlier one's output."""
+        """The job's queries by name, ready to start. Each may read the output of those before."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
     def open_inputs(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
-        """The job's inputs from a name-data folder. Any other source with their columns works too."""
+        """The job's inputs from a name-data folder; other sources with these columns work too."""
         streams = [
             stream_table(self.spark, data_dir, table, files_per_batch)
             for table in self.streamed_tables
@@ -73,7 +77,7 @@ class StreamJob(ABC):
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # A query copies the session's settings when it starts, so they need not outlast this call.
-        with _default_settings(self.spark, self.settings):
+        with _STARTING, _default_settings(self.spark, self.settings):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 

@@ -50,7 +50,7 @@ class ChannelProfile(StreamJob):
 
 
 class HourlyCategories(StreamJob):
-    """Records and total score per UTC hour of entry and category. Late records revise their hour."""
+    """Records and total score per UTC hour of entry and category, revised by late records."""
 
     settings = LARGE_STATE_SETTINGS
 

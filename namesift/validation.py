@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
@@ -29,16 +29,11 @@ def require_text(df: DataFrame, *columns: str, table: str = "the input") -> None
     require_columns(df, dict.fromkeys(columns, "string"), table)
 
 
-def require_separate(input_path: str | None, output: str) -> None:
-    """Raise `InputError` if one path lies in the other, where a job could overwrite its input."""
-    if input_path is None:
-        return
-    first, second = (_normalised(path) for path in (input_path, output))
-    if first.startswith(second) or second.startswith(first):
-        raise InputError(f"the output folder {output} must lie apart from the input {input_path}")
-
-
-def _normalised(path: str) -> str:
-    address = urlsplit(str(path), scheme="file")
-    place = os.path.abspath(address.path) if address.scheme == "file" else address.path
-    return f"{address.scheme}://{address.netloc}{place}".rstrip("/") + "/"
+def require_not_read_from(df: DataFrame, output: str) -> None:
+    """Raise `InputError` if `df` reads files in `output`, which writing there would destroy."""
+    target = urlsplit(str(output))
+    folder = os.path.abspath(target.path or "/").rstrip("/") + "/"
+    for file in map(urlsplit, df.inputFiles()):
+        on_same_system = target.netloc in ("", file.netloc)
+        if on_same_system and (unquote(file.path) + "/").startswith(folder):
+            raise InputError(f"the output folder {output} must lie apart from the input")

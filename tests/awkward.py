@@ -13,14 +13,15 @@ from functools import cache
 from tests.support import at
 
 ODD_NAMES = (
-    *(None, "", " ", "\t\x0b\x0c\r\n", "\xa0", "　", "​", "\x00", "\x01Ida", "Ida \x85"),
-    *(" \t\nIda\x0b\x0c\r", "Ida\tLi", "Ida  Li", "Ida\nLi", "Ida ", "﻿Ida\xadLi\x7f"),
+    *(None, "", " ", "\t\x0b\x0c\r\n", "\xa0", "\u3000", "\u200b", "\x00", "\x01Ida", "Ida \x85"),
+    *(" \t\nIda\x0b\x0c\r", "Ida\tLi", "Ida  Li", "Ida\nLi", "Ida\u2028", "\ufeffIda\xadLi\x7f"),
     *("X", " X ", "Li", "@", "7", ".", "..", ",", "-", "'", "a_b", "a#1", "[x]", "a\\b", "x^y"),
     *("Ольга", "王Ольга", "王", "王芳", "김민수", "\U00020000", "\U00020000\U00020000", "ليلى"),
     *("Ida٣", "Ida²", "Ida\U0001d7d8", "Ida\U00016ac0", "Idа Li", "Ida Ольга", "Zoëя王ل", "Я#"),
-    *("ΟΔΟΣ", "οδος", "İdris", "Søren", "Zoë", "e​́", "하", "ŸVES", "ǅem"),
+    *("ΟΔΟΣ", "οδος", "İdris", "Søren", "ŸVES", "ǅem", "ſr. Li", "王\u9fff\U00031350"),
+    *("Zoe\u0308", "e\u200b\u0301", "\u1112\u1161"),
     *("D’Arcy–Li", "O'Ne'il-a-b", "Li, Ida~", ", Ida", "Li,", "van Li , Ida Mae, Jr.", "a`b"),
-    *("  PROF.Li", "Dr Li", "Li Jr.", "Mrs. Ida Q. van Li", "mr.", "Dr.Dr. Li", "ſr. Li", "J.R. Li"),
+    *("  PROF.Li", "Dr Li", "Li Jr.", "Mrs. Ida Q. van Li", "mr.", "Dr.Dr. Li", "J.R. Li"),
     *("x" * 50, "x" * 51, f" {'x' * 50}\n", "王1@.." + "x" * 46, "Dr. Vel--TARN77", "ab " * 3000),
 )
 PLAIN_NAMES = ("Ida Velt", "Oren Talbik", "ida velt", "Mira Osk", "Unknown", "UNKNOWN ", "Tam Ro")
@@ -114,7 +115,8 @@ def _records(chance: random.Random) -> list[tuple]:
         else:
             stretched = "Ida " + "l" * int(chance.paretovariate(1.2) * 3)
             name = chance.choice([*PLAIN_NAMES, stretched, stretched, "N/A", f"#{record_id % 40}"])
-        received = at(days=chance.choice([*range(45), 31, 31, 100]), hours=chance.choice([0, 0, 23]))
+        day = chance.choice([*range(45), 31, 31, 100])
+        received = at(days=day, hours=chance.choice([0, 0, 23]))
         # Steps of five minutes put many records exactly on, or a microsecond off, a burst's gap.
         entered = at(minutes=5 * chance.randrange(60), microseconds=chance.choice([0, 0, 1]))
         entered = chance.choice([entered] * 5 + [received] * 3 + [chance.choice(odd_times)])

@@ -15,12 +15,13 @@ from tests.support import write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        cores=4,
+        cores=8,
         settings={
             "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone that is not a whole number of hours from UTC exposes any reliance on local time.
+            # A zone that is not whole hours from UTC exposes any reliance on local time.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )

@@ -24,7 +24,8 @@ def trim(name: str | None) -> str | None:
 
 def is_accent(character: str) -> bool:
     """The accents are the Latin-1 letters made of a base and a mark, and the capital of one."""
-    return character == "Ÿ" or ("À" <= character <= "ÿ" and bool(unicodedata.decomposition(character)))
+    is_composed = bool(unicodedata.decomposition(character))
+    return character == "Ÿ" or ("À" <= character <= "ÿ" and is_composed)
 
 
 def features(name: str | None) -> dict:

@@ -78,7 +78,8 @@ def sorted_rows(result: DataFrame | pa.Table | Sequence[tuple]) -> list[tuple]:
         times = [value for value in row if isinstance(value, datetime)]
         return exact, times, [value for value in row if isinstance(value, float)]
 
-    return sorted(rows_of(result) if isinstance(result, DataFrame | pa.Table) else result, key=order)
+    rows = rows_of(result) if isinstance(result, DataFrame | pa.Table) else result
+    return sorted(rows, key=order)
 
 
 def assert_same_rows(actual, expected) -> None:

@@ -49,7 +49,8 @@ def test_a_day_without_names_estimates_zero(spark):
 
 
 def assert_frequent_names_are_found(records):
-    counts = Counter(filter(None, (naive.trim(name) for (name,) in rows_of(records.select("name")))))
+    names = [name for (name,) in rows_of(records.select("name"))]
+    counts = Counter(filter(None, map(naive.trim, names)))
     total = counts.total()
     found = rows_of(approx_frequent_names(records))
     assert {name for name, n in counts.items() if n * 1000 >= total} <= {row[0] for row in found}
@@ -91,6 +92,14 @@ def test_the_sampled_profile_does_not_depend_on_how_files_are_split(spark, setti
     assert_same_rows(profiles.sampled_quality_profile(spark, str(tmp_path)), whole)
 
 
+def test_a_shortlist_that_is_too_short_is_widened(spark, awkward_dir):
+    records = read_table(spark, awkward_dir, "name_records")
+    assert_same_rows(
+        category_review_sample(records, size=20, oversampling=0.2),
+        category_review_sample(records, size=20, oversampling=1000),
+    )
+
+
 def test_the_review_sample_is_even_weighted_and_repeatable(spark, data_dir):
     names = {row["record_id"]: row["name"] for row in stored_rows(data_dir, "name_records")}
     members = defaultdict(list)
@@ -107,4 +116,5 @@ def test_the_review_sample_is_even_weighted_and_repeatable(spark, data_dir):
         assert all((row.name, row.category_n) == (names[row.record_id], len(ids)) for row in drawn)
         mean_rank = sum(ids.index(row.record_id) for row in drawn) / len(drawn)
         assert abs(mean_rank - (len(ids) - 1) / 2) <= 0.15 * len(ids)
-    assert_same_rows(category_review_sample(records.repartition(5, "name")), list(map(tuple, sample)))
+    reordered = category_review_sample(records.repartition(5, "name"))
+    assert_same_rows(reordered, list(map(tuple, sample)))

@@ -1,4 +1,4 @@
-"""Features and scores of single names. All names here are made up, and many are damaged on purpose."""
+"""Features and scores of single names. The names are made up, and many are damaged on purpose."""
 
 import sys
 
@@ -86,7 +86,8 @@ def test_titles_and_counted_characters_can_be_chosen(spark):
 def test_a_profile_changes_weights_thresholds_and_limits(spark):
     profile = ScoreProfile(non_latin_weight=0, max_length=4, high_from=2)
     scored = score_names(names_frame(spark, ["王芳", "Ida Velt"]), profile=profile)
-    assert rows_of(scored.select("anomaly_score", "anomaly_category")) == [(0, "NORMAL"), (2, "HIGH")]
+    verdicts = rows_of(scored.select("anomaly_score", "anomaly_category"))
+    assert verdicts == [(0, "NORMAL"), (2, "HIGH")]
 
 
 def test_rules_of_ones_own_add_to_the_score(spark):

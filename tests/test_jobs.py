@@ -1,6 +1,6 @@
 """The batch jobs: what they store, and what happens when they are stopped or run again."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,10 +62,13 @@ def test_the_name_audit_fails_before_writing(spark, awkward_dir, tmp_path, colum
 
 
 def test_an_audit_will_not_overwrite_its_own_input(spark, tmp_path):
-    path = f"{tmp_path}/{exports.ANALYSIS_FOLDER}"
+    output = f"{tmp_path}/last week"
+    path = f"{output}/{exports.ANALYSIS_FOLDER}"
     names_frame(spark, ["Ida"]).write.parquet(path)
     with pytest.raises(InputError, match="apart"):
-        audit_names(spark, path=f"file:{path}/", output=str(tmp_path))
+        audit_names(spark, path=f"file:{path}/", output=output)
+    with pytest.raises(InputError, match="apart"):
+        exports.export_analysis(name_features(spark.read.parquet(path)), path)
     assert spark.read.parquet(path).count() == 1
 
 
@@ -137,6 +140,14 @@ def test_the_monthly_analysis_loads_only_what_is_new_or_unfinished(spark, awkwar
     assert_matches_sql(totals, jobs.INCREMENTAL_ANALYSIS_EXPORT_SQL, awkward_dir)
 
 
+def test_the_monthly_analysis_copes_with_the_ends_of_the_calendar(spark, tmp_path):
+    arrivals = [datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, 59, tzinfo=UTC)]
+    rows = [(i, "Ida", 1, 1, None, received) for i, received in enumerate(arrivals)]
+    analysis = MonthlyAnalysis(spark, str(tmp_path))
+    analysis.update(frame(spark, "name_records", rows))
+    assert_same_rows(analysis.daily_totals(), [(day.date(), 1, 0, 0, 0) for day in arrivals])
+
+
 def test_corrections_merge_in_any_order_and_any_number_of_times(spark, awkward_dir, tmp_path):
     records, corrections = read_tables(spark, awkward_dir, "name_records", "name_corrections")
 

@@ -58,7 +58,8 @@ def test_area_under_roc_counts_ties_half(spark):
         spark, [*rows, ("blind", 1.0, False)], "scorer string, value double, is_invalid boolean"
     )
     expected = {scorer: pytest.approx(pairwise_auc(v, invalid)) for scorer, v in values.items()}
-    assert dict(rows_of(area_under_roc(scores).select("scorer", "auc"))) == expected | {"blind": None}
+    areas = dict(rows_of(area_under_roc(scores).select("scorer", "auc")))
+    assert areas == expected | {"blind": None}
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,8 @@ def training(spark, sample_dir, tmp_path_factory):
 def test_the_classifier_beats_the_rules_on_the_newest_records(spark, sample_dir, training):
     records = {row["record_id"]: row for row in stored_rows(sample_dir, "name_records")}
     labels = naive.labels(stored_rows(sample_dir, "name_reviews"))
-    oldest_first = sorted(labels.keys() & records.keys(), key=lambda i: (records[i]["received_at"], i))
+    labelled = labels.keys() & records.keys()
+    oldest_first = sorted(labelled, key=lambda i: (records[i]["received_at"], i))
     test_ids = oldest_first[-(len(oldest_first) // 5) :]
     splits = dict.fromkeys(oldest_first, "train") | dict.fromkeys(test_ids, "test")
 
@@ -83,7 +85,8 @@ def test_the_classifier_beats_the_rules_on_the_newest_records(spark, sample_dir,
         assert 0 <= probability <= 1
         assert by_name.setdefault(records[record_id]["name"], probability) == probability
 
-    names, invalid = [records[i]["name"] for i in test_ids], [labels[i] == "invalid" for i in test_ids]
+    names = [records[i]["name"] for i in test_ids]
+    invalid = [labels[i] == "invalid" for i in test_ids]
     model = pairwise_auc([by_name[name] for name in names], invalid)
     rules = pairwise_auc([naive.score(name) for name in names], invalid)
     assert model - rules >= (1 - rules) / 3
@@ -136,7 +139,8 @@ def test_defect_families_cover_every_flagged_row(spark, request, data):
             has = naive.features(record["name"])
             expected["+".join(metric for metric in metrics if has[METRIC_FEATURES[metric]])] += 1
 
-    rows = sorted(rows_of(learned.flag_pattern_clusters(spark, data_dir)), key=lambda r: (-r[1], r[0]))
+    rows = rows_of(learned.flag_pattern_clusters(spark, data_dir))
+    rows.sort(key=lambda row: (-row[1], row[0]))
     patterns, counts, assigned, distances = zip(*rows, strict=True)
     assert dict(zip(patterns, counts, strict=True)) == expected
     points = np.array([[m in pattern.split("+") for m in metrics] for pattern in patterns], float)
@@ -145,7 +149,8 @@ def test_defect_families_cover_every_flagged_row(spark, request, data):
 
 def test_few_patterns_get_a_cluster_each(spark):
     features = name_features(names_frame(spark, ["Ida", "\xa0", "a#", "b#"]))
-    assert rows_of(flag_pattern_clusters(features)) == [("with_special", 2, 0, 0.0), ("", 1, 1, 0.0)]
+    expected = [("with_special", 2, 0, 0.0), ("", 1, 1, 0.0)]
+    assert rows_of(flag_pattern_clusters(features)) == expected
 
 
 def test_k_means_always_ends_with_full_stable_clusters():
@@ -158,7 +163,10 @@ def test_k_means_always_ends_with_full_stable_clusters():
 
 @pytest.mark.parametrize(
     ("staff_name", "proposal"),
-    [("Idaa Velt{}", ("Orenn Osk", "debris_removed")), ("Ida Velt{}", ("Oren Osk", "registered_name"))],
+    [
+        ("Idaa Velt{}", ("Orenn Osk", "debris_removed")),
+        ("Ida Velt{}", ("Oren Osk", "registered_name")),
+    ],
 )
 def test_repairs_follow_the_habit_of_the_staff(spark, staff_name, proposal):
     # Made-up names with a stray symbol, spelt slightly differently in the register.
@@ -166,18 +174,21 @@ def test_repairs_follow_the_habit_of_the_staff(spark, staff_name, proposal):
     records = [(i, f"Idaa Ve#lt{end}", i, 1, None, at()) for i, end in past]
     records += [(97, "Ida Velt", 97, 1, None, at()), (98, None, None, 1, None, at())]
     records += [(99, "Orenn O#sk", 99, 1, None, at())] * 2
-    people = [(i, "Ida", None, f"Velt{end}", 40, 1) for i, end in past] + [(99, "Oren", None, "Osk", 40, 1)]
+    people = [(i, "Ida", None, f"Velt{end}", 40, 1) for i, end in past]
+    people += [(99, "Oren", None, "Osk", 40, 1)]
     corrections = [(i, i, "set", staff_name.format(end), at(), at()) for i, end in past]
     proposed = repairs.learned_name_repairs(
         frame(spark, "name_records", records),
         frame(spark, "name_corrections", corrections),
         frame(spark, "people", people),
     )
-    assert_same_rows(proposed.select("record_id", "proposed_name", "method"), [(98, None, None), (99, *proposal)])
+    expected = [(98, None, None), (99, *proposal)]
+    assert_same_rows(proposed.select("record_id", "proposed_name", "method"), expected)
 
 
 def test_every_uncorrected_suspect_gets_one_sound_proposal_or_none(spark, awkward_dir):
-    suspects = {r["record_id"] for r in stored_rows(awkward_dir, "name_records") if naive.score(r["name"]) >= 4}
+    records = stored_rows(awkward_dir, "name_records")
+    suspects = {row["record_id"] for row in records if naive.score(row["name"]) >= 4}
     corrections = stored_rows(awkward_dir, "name_corrections")
     corrected = {row["record_id"] for row in corrections if row["change_kind"] in ("set", "erase")}
     proposals = learned.learned_name_repairs(spark, awkward_dir).collect()

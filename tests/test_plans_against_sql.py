@@ -1,9 +1,12 @@
 """Every query with a SQL statement must give that statement's columns, types and rows."""
 
+from functools import partial
+
 import pytest
 
 from namesift.operators.joins import BROADCAST_LIMIT_SETTING
 from namesift.plans.catalog import all_plans, sql_of
+from namesift.sources.exports import run_together
 from tests.support import assert_matches_sql
 
 PLANS = all_plans()
@@ -25,18 +28,25 @@ WITH_JOINS = (
 )
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def compare(spark, name, data_dir):
+    try:
+        assert_matches_sql(PLANS[name](spark, data_dir), sql_of(PLANS[name]), data_dir)
+    except AssertionError as difference:
+        difference.add_note(f"on the tables in {data_dir}")
+        raise
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_result_equals_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(PLANS[name](spark, data_dir), sql_of(PLANS[name]), data_dir)
+def test_result_equals_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    folders = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, *(partial(compare, spark, name, data_dir) for data_dir in folders))
 
 
 @pytest.mark.parametrize("name", WITH_JOINS)
 def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, setting, sample_dir, name):
     setting(BROADCAST_LIMIT_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(PLANS[name](spark, sample_dir), sql_of(PLANS[name]), sample_dir)
+    compare(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize(
@@ -46,9 +56,12 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, setting, sample
         ("approx_frequent_names", 0),
         ("category_review_sample", 0),
         ("flag_pattern_clusters", 0),
+        ("garbled_names", 0),
+        ("invalid_name_model_quality", 0),
         ("learned_invalid_names", 0),
         ("learned_name_repairs", 0),
         ("learned_rule_weights", 8),
+        ("name_repair_accuracy", 0),
         ("sampled_quality_profile", 13),
         ("spelling_variant_roots", 0),
     ],

@@ -34,7 +34,8 @@ def test_top_anomalies_are_ordered_and_leave_out_sound_names(spark):
 
 
 def test_a_null_part_leaves_the_space_flag_open_unless_another_part_has_a_space(spark):
-    people = people_frame(spark, [("Ida", None, "Velt"), ("Ida", None, "van Li"), ("a", "M.", "b\tc")])
+    names = [("Ida", None, "Velt"), ("Ida", None, "van Li"), ("a", "M.", "b\tc")]
+    people = people_frame(spark, names)
     flags = parts.part_features(people).select("name_has_space", "is_middle_initial")
     assert rows_of(flags) == [(None, None), (True, None), (False, True)]
 
@@ -64,8 +65,9 @@ def test_a_length_exactly_on_the_bound_is_no_outlier(spark):
 
 
 def test_the_histogram_has_its_empty_bins(spark):
-    counts = distributions.value_length_counts(first_names_of_length(spark, [3, 0, 3]), "first_name")
-    assert sorted(rows_of(distributions.length_histogram(counts))) == [(0, 1), (1, 0), (2, 0), (3, 2)]
+    people = first_names_of_length(spark, [3, 0, 3])
+    bins = distributions.length_histogram(distributions.value_length_counts(people, "first_name"))
+    assert sorted(rows_of(bins)) == [(0, 1), (1, 0), (2, 0), (3, 2)]
 
 
 def test_density_with_a_given_bandwidth(spark):

@@ -67,5 +67,6 @@ def test_edits_are_found_on_both_sides_of_every_block_boundary(spark):
 
 
 def test_realistic_names(spark, sample_dir):
-    expected = compare_all_pairs([person["last_name"] for person in stored_rows(sample_dir, "people")])
-    assert_same_rows(spelling_variant_roots(read_table(spark, sample_dir, "people")), list(expected))
+    last_names = [person["last_name"] for person in stored_rows(sample_dir, "people")]
+    traced = spelling_variant_roots(read_table(spark, sample_dir, "people"))
+    assert_same_rows(traced, list(compare_all_pairs(last_names)))

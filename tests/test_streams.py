@@ -70,6 +70,13 @@ def test_shuffled_batches_with_a_crash_in_between(spark, setting, tmp_path, kind
         expected = run_sql(EXPECTED[kind], str(feed.inbox))
         assert_same_rows(feed.run().select(expected.schema.names), expected)
         feed.lose_last_commit()
+
+
+def test_state_per_record_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    feed = Feed(spark, HourlyCategories, tmp_path)
+    feed.deliver("name_records", [(1, "Ida", 1, 1, at(), at())])
+    feed.run()
+    assert "RocksDB" in (feed.output / "checkpoints" / "hours" / "offsets" / "0").read_text()
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from namesift.functions.text import name_shape
 from namesift.operators.cleaning import cleaned_names, split_full_names
 from namesift.operators.parsing import PERSON_FIELDS, parse_name_messages, parse_person_lines
+from namesift.operators.source_defects import garbled_names
 from namesift.sources.tables import small_table
 from tests.awkward import ODD_NAMES, PAYLOADS
 from tests.support import names_frame, rows_of
@@ -19,13 +20,13 @@ def column_of(spark, name, values):
 
 def test_cleaning(spark):
     expected = {
-        " Ida\xa0　Velt\t": "Ida Velt",
-        "I\xadda​\x00": "Ida",
+        " Ida\xa0\u3000Velt\t": "Ida Velt",
+        "I\xadda\u200b\x00": "Ida",
         "D’Osk–Li": "D'Osk-Li",
-        "Zoe​̈": "Zoë",
-        "Ida ﻿ Velt": "Ida Velt",
+        "Zoe\u200b\u0308": "Zoë",
+        "Ida \ufeff Velt": "Ida Velt",
         "ﬁn²": "ﬁn²",
-        "​ ": None,
+        "\u200b ": None,
         None: None,
     }
     cleaned = cleaned_names(names_frame(spark, list(expected))).collect()
@@ -60,6 +61,20 @@ def test_shapes(spark):
     assert dict(rows_of(shapes)) == expected
 
 
+def misread(name):
+    """Read UTF-8 as Windows does, which passes its undefined bytes on as control characters."""
+    return "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in name.encode())
+
+
+def test_misread_names_are_restored_and_genuine_ones_left_alone(spark):
+    originals = ["Zoë Velt", "Łira Osk", "Ольга", "王芳", "ليلى", "D’Osk", "Ida \U00020BB7", "Tomaš"]
+    genuine = [*originals, "Úštel", "RENÉ’S", "JOSÉ\xa0OSK", *ODD_NAMES]
+    restorable = {misread(name): name for name in originals}
+    lossy = "Ámir".encode().decode("cp1252", "replace")
+    found = garbled_names(names_frame(spark, [*genuine, *restorable, lossy]))
+    assert dict(rows_of(found.select("name", "restored_name"))) == {**restorable, lossy: None}
+
+
 FIELD = st.text('ab ,";\r\\王', max_size=6)
 
 
@@ -88,8 +103,12 @@ def parse_with_python(payload):
 
 def test_messages_are_judged_as_a_strict_json_parser_would(spark):
     whole = '{"client": {"name": [1, true]}, "name": "I\\u0064a \\"V\\"", "version": -1.5e2}'
-    damaged = [whole[:cut] + insert + whole[cut + 1 :] for cut in range(len(whole)) for insert in ("", ",", "]", "}", '"')]
-    lenient = ['{"name": NaN}', '{"name": "a",}', '{"name": "a"} // note', '{},{"name":"x"}]', '{"name": 1e999}']
-    payloads = [*PAYLOADS, whole, *damaged, *lenient]
+    damaged = [
+        whole[:cut] + replacement + whole[cut + 1 :]
+        for cut in range(len(whole))
+        for replacement in ("", ",", "]", "}", '"')
+    ]
+    lenient = ['{"name": NaN}', '{"name": "a",}', '{"name": "a"} // note', '{},{"name":"x"}]']
+    payloads = [*PAYLOADS, whole, '{"name": 1e999}', *damaged, *lenient]
     parsed = parse_name_messages(column_of(spark, "payload", payloads))
     assert rows_of(parsed) == [(payload, *parse_with_python(payload)) for payload in payloads]
