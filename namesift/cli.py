@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from namesift.functions.scores import ScoreProfile
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(build_session(args.cores), args)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"namesift: {error}", file=sys.stderr)
         return 2
     return 0

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.functions.common import percent
+from namesift.functions.common import as_column, percent
 from namesift.functions.scores import CATEGORIES, DEFAULT_PROFILE, ScoreProfile
 from namesift.operators import listings
 from namesift.operators.features import name_features
@@ -52,15 +52,14 @@ def audit_names(
 
     analysis = save(name_features(records, column), f"{output}/{ANALYSIS_FOLDER}")
     scored = score_features(analysis, profile)
-    overlong = listings.long_names(analysis, profile.max_length)
-    shown = [column, "name_length"]
+    lengths = analysis.select(as_column(column).alias("name"), "name_length")
     saved = save_all(
         {
             HIGH_PRIORITY_FOLDER: high_priority(scored),
             "summary": summary(scored),
             "flag_samples": listings.flag_samples(analysis, column),
-            "short_names": listings.preview(listings.short_names(analysis), shown),
-            "long_names": listings.preview(overlong, shown),
+            "short_names": listings.examples(listings.short_names(lengths)),
+            "long_names": listings.examples(listings.long_names(lengths, profile.max_length)),
             "top_anomalies": listings.top_anomalies(scored, column),
         },
         output,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,7 @@ def audit_name_parts(
     given = (first, middle, last)
     require_text(source, *given, table=table or path)
     require_not_read_from(source, output)
-    people = source.select(*map(as_column, given)).toDF(*NAME_PARTS)
+    people = _name_parts(source, given)
 
     spaces = F.count_if(name_has_space(*NAME_PARTS)).alias("space_rows")
     figures = people.agg(*length_statistics(), spaces, *middle_pattern_counts("middle_name"))
@@ -63,17 +64,19 @@ def audit_name_parts(
         {
             "statistics": figures,
             "input_schema": small_table(spark, source.dtypes, "column_name string, type string"),
-            "input_preview": preview(source, order_by=given),
-            "feature_preview": preview(part_features(people), PREVIEWED_FEATURES, n=10),
+            "first_rows": preview(source, n=10, order_by=given),
             "names_with_spaces": names_with_spaces(people),
             "length_histogram": length_histogram(value_length_counts(people, "first_name")),
         },
         output,
     )
     # These build on what was just stored, so only the outliers need the input again.
-    statistics = saved.pop("statistics")
+    statistics, first_rows = saved.pop("statistics"), saved.pop("first_rows")
+    first_features = part_features(_name_parts(first_rows, given))
     saved |= save_all(
         {
+            "input_preview": preview(first_rows, n=5, order_by=given),
+            "feature_preview": first_features.select(*PREVIEWED_FEATURES),
             "length_outliers": length_outliers(people, bounds=statistics),
             "middle_name_patterns": middle_pattern_rows(statistics),
             "length_density": length_density(saved["length_histogram"].where(F.col("n") > 0)),
@@ -83,6 +86,10 @@ def audit_name_parts(
     return PartsAudit(report=_report(statistics, saved["length_outliers"]), **saved)
 
 
+def _name_parts(source: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return source.select(*map(as_column, columns)).toDF(*NAME_PARTS)
+
+
 def _report(statistics: DataFrame, outliers: DataFrame) -> DataFrame:
     figures = statistics.withColumn("outlier_pairs", outliers.agg(F.count("*")).scalar())
     names = {"initial_n": "middle_initial", "full_n": "middle_full", "missing_n": "middle_missing"}

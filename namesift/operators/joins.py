@@ -44,7 +44,8 @@ class Lookup:
         """Add the lookup's other columns to `facts` by a "left" or "inner" join on the keys."""
         if self.fits_in_memory:
             return _join(facts, F.broadcast(self.rows), self.keys, how, self.null_is_key)
-        return salted_join(facts, self.rows, self.keys, how, self.null_is_key)
+        # The hint keeps Spark from broadcasting it anyway on the strength of a low estimate.
+        return salted_join(facts, self.rows.hint("merge"), self.keys, how, self.null_is_key)
 
 
 def salted_join(

@@ -38,6 +38,14 @@ def preview(
     return first.select(*map(as_column, columns))
 
 
+def examples(df: DataFrame, column: str = "name", n: int = 5) -> DataFrame:
+    """`n` rows picked by a digest of their name, so the same on every run.
+
+    The alphabetically first names would be a poor pick, as they all start with padding or a symbol.
+    """
+    return df.orderBy(F.md5(as_column(column))).limit(n)
+
+
 def short_names(features: DataFrame, max_length: int = 2) -> DataFrame:
     """The rows whose name is present but has no more than `max_length` characters."""
     return features.where(F.col("name_length").between(1, max_length))
@@ -51,7 +59,7 @@ def long_names(features: DataFrame, over: int = DEFAULT_PROFILE.max_length) -> D
 def flag_samples(
     features: DataFrame, column: str = "name", flags: Mapping[str, str] = SAMPLED_FLAGS, n: int = 5
 ) -> DataFrame:
-    """The first `n` names, in code point order, that raise each flag, from a single scan.
+    """`n` names that raise each flag, picked as in `examples`, from a single scan.
 
     `occurrences` is filled for the flags that count a character. Spark applies the limit inside
     each task as well, so no task sends more than `n` rows per flag to the shuffle.
@@ -62,7 +70,7 @@ def flag_samples(
         .unpivot("name", list(flags), "flag", "value")
         .where(F.col("value") > 0)
     )
-    place = F.row_number().over(Window.partitionBy("flag").orderBy("name"))
+    place = F.row_number().over(Window.partitionBy("flag").orderBy(F.md5("name")))
     counted = [flag for flag, feature in flags.items() if FEATURE_TYPES[feature] == "int"]
     occurrences = F.when(F.col("flag").isin(counted), F.col("value")).alias("occurrences")
     first = raised.withColumn("place", place).where(F.col("place") <= n)

@@ -63,12 +63,14 @@ def with_running_totals(
     ranges = pin(ranges.withColumn("_range", F.spark_partition_id()))
     per_range = ranges.groupBy("_range").agg(*(F.sum(name).alias(name) for name in totals))
     sums = {row["_range"]: row for row in per_range.collect()}
+    range_count = max(sums, default=0) + 1
 
     def earlier_ranges(name: str) -> Column:
-        steps = (sums[i][name] if i in sums else 0 for i in range(max(sums, default=0)))
+        steps = (sums[i][name] if i in sums else 0 for i in range(range_count - 1))
         offsets = ", ".join(f"{offset}L" for offset in accumulate(steps, initial=0))
         return F.expr(f"array({offsets})[_range]")
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: earlier_ranges(name) + F.sum(name).over(so_far) for name in totals}
-    return ranges.withColumns(running).drop("_range")
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    return ranges.repartitionById(range_count, "_range").withColumns(running).drop("_range")

@@ -84,6 +84,7 @@ def _parent_links(spellings: DataFrame) -> DataFrame:
     """`id` and `parent` of the spellings that have one.
 
     A pattern has at most one spelling per character of the alphabet, so the join has no hot key.
+    Spark's size estimate ignores how many patterns a spelling gives, so it must not broadcast.
     """
     leaders = (
         _wildcard_patterns(spellings.where(F.col("n") >= PARENT_FACTOR))
@@ -92,7 +93,7 @@ def _parent_links(spellings: DataFrame) -> DataFrame:
     )
     return (
         _wildcard_patterns(spellings)
-        .join(leaders, ["high", "low"])
+        .join(leaders.hint("merge"), ["high", "low"])
         .where(F.col("leader_n") >= F.col("n") * PARENT_FACTOR)
         .groupBy("id")
         .agg(F.min("leader").alias("parent"))

@@ -15,12 +15,16 @@ def build_session(
         "spark.ui.enabled": "false",
         # Recording the Python call site of every Column operation triples plan-building time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Faster to write than Spark's legacy default, and readers can skip files by time.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     if cores is not None:
         options["spark.master"] = f"local[{cores}]"
         options["spark.sql.shuffle.partitions"] = str(cores)
         # Checking names is bound by CPU, so even a file of a few megabytes is worth splitting.
         options["spark.sql.files.openCostInBytes"] = str(2**19)
+        # Matching makes many short-lived strings, which this collector clears fastest.
+        options["spark.driver.extraJavaOptions"] = "-XX:+UseParallelGC"
         options["spark.ui.showConsoleProgress"] = "false"
     options.update(settings or {})
     return SparkSession.builder.appName("namesift").config(map=options).getOrCreate()

@@ -53,7 +53,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read one of the tables in `TABLE_SCHEMAS` as a stream."""
-    # A file stream rejects the path of a single file; a pattern matches a file and a folder alike.
+    # A file stream rejects the path of a single file, so it gets a pattern that matches a file and
+    # a folder alike. A pattern may also match nothing, so a plain read first proves the path right.
+    read_table(spark, data_dir, name)
     pattern = table_path(data_dir, "{" + name + "}")
     return stream_files(spark, pattern, TABLE_SCHEMAS[name], files_per_batch)
 

@@ -74,8 +74,8 @@ RECORDS = 900
 
 
 @cache
-def tables() -> dict[str, list[tuple]]:
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[tuple]]:
+    chance = random.Random(seed)
     records = _records(chance)
     return {
         "name_records": _redelivered(chance, records),

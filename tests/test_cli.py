@@ -43,3 +43,8 @@ def test_a_wrong_column_is_reported_without_a_traceback(awkward_dir, tmp_path, c
     path = f"{awkward_dir}/people.parquet"
     assert main(["audit-names", "--path", path, "--output", str(tmp_path)]) == 2
     assert "column 'name' is missing" in capsys.readouterr().err
+
+
+def test_a_stream_on_a_mistyped_folder_fails_instead_of_finding_nothing(tmp_path, capsys):
+    assert main(["stream", "bursts", "--data", f"{tmp_path}/typo", "--output", str(tmp_path)]) == 2
+    assert "does not exist" in capsys.readouterr().err

@@ -28,14 +28,14 @@ def test_the_name_audit_replaces_whatever_an_earlier_run_left(spark, awkward_dir
         spark.range(3).write.parquet(f"{tmp_path}/{folder}")
     audit = audit_names(spark, path=table_path(awkward_dir, "name_records"), output=str(tmp_path))
 
-    def first_five(statement):
-        return f"SELECT name, name_length FROM ({statement}) ORDER BY name LIMIT 5"
+    def five_of(statement):
+        return f"SELECT name, name_length FROM ({statement}) ORDER BY md5(name) LIMIT 5"
 
     for result, statement in [
         (audit.report, jobs.NAME_ANOMALY_JOB_SQL),
         (audit.flag_samples, listings.FLAG_SAMPLES_SQL),
-        (audit.short_names, first_five(listings.SHORT_NAMES_SQL)),
-        (audit.long_names, first_five(listings.LONG_NAMES_SQL)),
+        (audit.short_names, five_of(listings.SHORT_NAMES_SQL)),
+        (audit.long_names, five_of(listings.LONG_NAMES_SQL)),
         (audit.top_anomalies, listings.TOP_ANOMALIES_SQL),
         (spark.read.parquet(f"{tmp_path}/{exports.ANALYSIS_FOLDER}"), jobs.EXPORT_ANALYSIS_SQL),
         (

@@ -94,7 +94,7 @@ def test_running_totals_continue_across_ranges(spark, setting):
     ids = range(999, -1, -1)
     expected = zip(ids, range(1, 1001), accumulate(ids), strict=True)
     assert sorted(rows_of(ranked), reverse=True) == list(expected)
-    assert "SinglePartition" not in physical_plan(ranked)
+    assert not re.search("SinglePartition|hashpartitioning", physical_plan(ranked))
 
 
 def test_runs_get_separate_folders_in_the_shared_one(spark):
