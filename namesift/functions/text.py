@@ -34,6 +34,10 @@ SCRIPTS = {
     "latin": chars.ASCII_LETTERS + chars.ACCENTS,
 }
 
+# Latin and Cyrillic letters that look the same, in matching order.
+LATIN_TWINS = "ABCEHKMOPTXaceopxy"
+CYRILLIC_TWINS = "АВСЕНКМОРТХасеорху"
+
 # Class bodies of the checks that can recognise a character; the first that does takes it.
 CHECKED_CLASSES = {
     "digits": chars.DIGITS,

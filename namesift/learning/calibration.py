@@ -1,16 +1,23 @@
-"""Tuning the anomaly score to human verdicts: what each rule is worth, and where to cut."""
+"""Tuning the anomaly score to human verdicts: its weights, its cut-offs and what it misses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesift.functions.scores import HIGH_SCORE, name_rules, name_score
+from namesift.functions.names import name_key
+from namesift.functions.scores import HIGH_SCORE, SUSPECT_SCORE, name_rules, name_score
+from namesift.functions.text import WORD_BREAK
 from namesift.learning.logistic import fit_flag_model
 from namesift.operators.joins import with_source
 from namesift.operators.reviews import confusion_by_threshold, labelled_records
+from namesift.operators.rows import where_computed
+from namesift.operators.scoring import score_names
 from namesift.sources.tables import small_table
 
+# The number of standard errors on each side of a 95% confidence interval.
+NORMAL_QUANTILE = 1.96
+
 
 def learned_rule_weights(records: DataFrame, reviews: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Per rule, the factor by which it raises the odds that a name is judged invalid."""
@@ -45,3 +52,23 @@ def learned_market_cutoffs(records: DataFrame, reviews: DataFrame, sources: Data
             F.max(F.when(threshold == HIGH_SCORE, f1)).alias("default_f1"),
         )
     )
+
+
+def learned_junk_words(records: DataFrame, reviews: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Words, in lower case, that mark invalid names among those that the score lets pass.
+
+    `sure_share` is the lower end of Wilson's 95% interval for the share of invalid names among the
+    labelled ones with the word, so a word needs both many and consistent verdicts to be listed.
+    """
+    labelled = labelled_records(records.select("record_id", "name"), reviews, "name")
+    passing = where_computed(score_names(labelled), F.col("anomaly_score") < SUSPECT_SCORE)
+    words = F.array_distinct(F.split(name_key("name"), WORD_BREAK))
+    counts = (
+        passing.select("is_invalid", F.explode(words).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("labelled_n"), F.count_if("is_invalid").alias("invalid_n"))
+    )
+    n, invalid, z = F.col("labelled_n"), F.col("invalid_n"), NORMAL_QUANTILE
+    margin = F.sqrt(invalid * (1 - invalid / n) + z**2 / 4) * z
+    rated = counts.withColumn("sure_share", (invalid + z**2 / 2 - margin) / (n + z**2))
+    return rated.where(F.col("sure_share") >= min_share)

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesift.functions.common import as_column
 from namesift.functions.names import has_non_latin, name_trimmed
-from namesift.functions.text import WORD_BREAK, checked_as, code_points, name_shape, scripts_used
+from namesift.functions.text import (
+    CYRILLIC_TWINS,
+    LATIN_TWINS,
+    WORD_BREAK,
+    checked_as,
+    code_points,
+    name_shape,
+    scripts_used,
+)
 from namesift.operators.features import present_names
+from namesift.operators.joins import Lookup
 from namesift.operators.scoring import score_names
 from namesift.validation import require_text
+from namesift.workspace import pin
 
 
 def character_census(df: DataFrame, column: str = "name") -> DataFrame:
@@ -53,15 +63,51 @@ def mixed_script_words(records: DataFrame) -> DataFrame:
     """The words that mix scripts, as look-alike letters do, and how many records hold each."""
     # Few names mix scripts at all, and only those are split into words.
     mixed_names = records.where(has_non_latin("name") & scripts_used("name").contains("+"))
-    words = mixed_names.select("record_id", F.explode(F.split("name", WORD_BREAK)).alias("word"))
     return (
-        words.withColumn("scripts", scripts_used("word"))
+        _words(mixed_names)
+        .withColumn("scripts", scripts_used("word"))
         .where(F.col("scripts").contains("+"))
         .groupBy("word", "scripts")
         .agg(F.count_distinct("record_id").alias("records_n"))
     )
 
 
+def lookalike_letter_repairs(records: DataFrame) -> DataFrame:
+    """The Latin-and-Cyrillic words that swapping look-alike letters turns into a single script.
+
+    `known_n` counts the records that already have the `repaired_word`. Where a word could be
+    either script, the better known reading wins, and then the Latin one.
+    """
+    both_readings = F.array(
+        F.translate("word", CYRILLIC_TWINS, LATIN_TWINS),
+        F.translate("word", LATIN_TWINS, CYRILLIC_TWINS),
+    )
+    readings = pin(
+        mixed_script_words(records)
+        .where(F.col("scripts") == "cyrillic+latin")
+        .select("word", F.explode(both_readings).alias("repaired_word"), "records_n")
+        .where(~scripts_used("repaired_word").contains("+"))
+    )
+    wanted = Lookup(readings.select(F.col("repaired_word").alias("word")).distinct(), ["word"])
+    known = (
+        wanted.attach(_words(records), "inner")
+        .groupBy(F.col("word").alias("repaired_word"))
+        .agg(F.count_distinct("record_id").alias("known_n"))
+    )
+    best_first = Window.partitionBy("word").orderBy(F.desc("known_n"), "repaired_word")
+    return (
+        readings.join(known, "repaired_word", "left")
+        .fillna(0, ["known_n"])
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") == 1)
+        .select("word", "repaired_word", "records_n", "known_n")
+    )
+
+
+def _words(records: DataFrame) -> DataFrame:
+    return records.select("record_id", F.explode(F.split("name", WORD_BREAK)).alias("word"))
+
+
 def _name_counts(df: DataFrame, column: str) -> DataFrame:
     """Each distinct `name` with its row count `n`.
 

@@ -39,6 +39,26 @@ SELECT market, labelled_n, invalid_n, cutoff, f1,
 FROM trials QUALIFY row_number() OVER (PARTITION BY market ORDER BY f1 DESC, cutoff) = 1"""
 
 
+def learned_junk_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that mark invalid names which the score misses, as material for a new rule."""
+    tables = read_tables(spark, data_dir, "name_records", "name_reviews")
+    return calibration.learned_junk_words(*tables)
+
+
+LEARNED_JUNK_WORDS_SQL = rf"""
+SELECT word, n AS labelled_n, k AS invalid_n,
+    (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+        AS sure_share
+FROM (
+    SELECT word, count(*) AS n, count(*) FILTER (is_invalid) AS k, k / n AS p, 1.96::DOUBLE AS z
+    FROM (
+        SELECT DISTINCT record_id, is_invalid,
+            unnest(regexp_extract_all({sql.lower_trimmed("name")}, '[^\t-\r ]+')) AS word
+        FROM {sql.LABELLED_RECORDS} WHERE anomaly_score < 4)
+    GROUP BY word)
+WHERE sure_share >= 0.5"""
+
+
 def learned_invalid_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's probability of being invalid, which catches junk that the rules miss."""
     records, reviews = read_tables(spark, data_dir, "name_records", "name_reviews")

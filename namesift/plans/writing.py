@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesift.functions.text import CYRILLIC_TWINS, LATIN_TWINS
 from namesift.operators import cleaning, writing
 from namesift.operators.rows import once_per_record
 from namesift.plans import sql
@@ -75,6 +76,26 @@ FROM (SELECT record_id, unnest(regexp_extract_all(name, '{_WORD}')) AS word FROM
 GROUP BY word HAVING contains(scripts, '+')"""
 
 
+def lookalike_letter_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For words with a look-alike letter of another script, the word that was probably meant."""
+    return writing.lookalike_letter_repairs(read_table(spark, data_dir, "name_records"))
+
+
+LOOKALIKE_LETTER_REPAIRS_SQL = f"""
+WITH readings AS (
+    SELECT word, records_n, unnest([translate(word, '{CYRILLIC_TWINS}', '{LATIN_TWINS}'),
+        translate(word, '{LATIN_TWINS}', '{CYRILLIC_TWINS}')]) AS repaired_word
+    FROM ({MIXED_SCRIPT_WORDS_SQL}) WHERE scripts = 'cyrillic+latin')
+SELECT word, repaired_word, records_n, count(DISTINCT record_id) AS known_n
+FROM readings LEFT JOIN (
+    SELECT record_id, unnest(regexp_extract_all(name, '{_WORD}')) AS repaired_word
+    FROM name_records) USING (repaired_word)
+WHERE NOT (regexp_matches(repaired_word, '{sql.CYRILLIC}')
+    AND regexp_matches(repaired_word, '[A-Za-z]|{sql.ACCENT}'))
+GROUP BY word, repaired_word, records_n
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY known_n DESC, repaired_word) = 1"""
+
+
 def cleaned_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's name with odd spaces, invisible characters and the like put right, rescored."""
     records = once_per_record(read_table(spark, data_dir, "name_records"), "name")

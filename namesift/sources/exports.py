@@ -14,6 +14,7 @@ from namesift.functions.names import FEATURE_TYPES
 from namesift.operators.scoring import high_priority
 from namesift.validation import require_columns, require_not_read_from
 
+# The names of the two exports inside an output folder.
 ANALYSIS_FOLDER = "name_anomaly_analysis.parquet"
 HIGH_PRIORITY_FOLDER = "high_priority_anomalies.parquet"
 

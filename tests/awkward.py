@@ -18,6 +18,7 @@ ODD_NAMES = (
     *("X", " X ", "Li", "@", "7", ".", "..", ",", "-", "'", "a_b", "a#1", "[x]", "a\\b", "x^y"),
     *("Ольга", "王Ольга", "王", "王芳", "김민수", "\U00020000", "\U00020000\U00020000", "ليلى"),
     *("Ida٣", "Ida²", "Ida\U0001d7d8", "Ida\U00016ac0", "Idа Li", "Ida Ольга", "Zoëя王ل", "Я#"),
+    *("Oльга", "Cоpa", "Сора", "Tаm Ro", "Pаx"),
     *("ΟΔΟΣ", "οδος", "İdris", "Søren", "ŸVES", "ǅem", "ſr. Li", "王\u9fff\U00031350"),
     *("Zoe\u0308", "e\u200b\u0301", "\u1112\u1161"),
     *("D’Arcy–Li", "O'Ne'il-a-b", "Li, Ida~", ", Ida", "Li,", "van Li , Ida Mae, Jr.", "a`b"),

@@ -17,12 +17,14 @@ WITH_JOINS = (
     "configured_scores",
     "correction_outcomes",
     "learned_market_cutoffs",
+    "lookalike_letter_repairs",
     "market_length_outliers",
     "merge_name_corrections",
     "middle_initial_expansions",
     "name_part_mismatches",
     "name_surprise_scores",
     "placeholder_names",
+    "repeated_registrations",
     "swapped_name_parts",
     "truncated_name_rates",
 )

@@ -11,6 +11,7 @@ from namesift.operators import distributions, listings, outliers, parts, trends
 from namesift.operators.clipping import clip_lengths
 from namesift.operators.configured import profile_category_shifts
 from namesift.operators.features import name_features
+from namesift.operators.registrations import repeated_registrations
 from namesift.operators.scoring import anomaly_distribution, score_names
 from namesift.operators.source_defects import placeholder_names
 from namesift.sources.tables import read_tables, small_table
@@ -142,3 +143,10 @@ def test_many_profiles_are_tried_block_by_block(spark, awkward_dir):
         profile_category_shifts(features, profiles, profiles_per_block=1),
         profile_category_shifts(features, profiles),
     )
+
+
+def test_a_missing_middle_name_matches_only_where_it_is_unambiguous(spark):
+    one_person = [("Ida", "Mae", "Velt"), (" IDA", "m.", "velt"), ("Ida", None, "Velt")]
+    two_people = [("Oren", "A.", "Osk"), ("Oren", "B.", "Osk"), ("Oren", "", "Osk")]
+    repeated = repeated_registrations(people_frame(spark, one_person + two_people))
+    assert_same_rows(repeated, [(1, 0, 3, 1.5), (2, 0, 3, 1.5)])
