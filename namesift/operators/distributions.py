@@ -38,12 +38,9 @@ def value_length_counts(df: DataFrame, column: str) -> DataFrame:
 
 def length_histogram(counts: DataFrame) -> DataFrame:
     """Complete `length_counts` with a zero for every unused length between shortest and longest."""
-    length = F.col("length")
-    until = F.coalesce(F.lead(length).over(Window.orderBy(length)) - 1, length)
-    bins = counts.withColumn("until", until).select(
-        "n", F.posexplode(F.sequence(length, "until")).alias("step", "length")
-    )
-    return bins.select("length", F.when(F.col("step") == 0, F.col("n")).otherwise(0).alias("n"))
+    every_length = F.explode(F.sequence(F.min("length"), F.max("length"))).alias("length")
+    empty_bins = counts.where(F.col("n") > 0).select(every_length).withColumn("n", F.lit(0))
+    return counts.unionByName(empty_bins).groupBy("length").agg(F.sum("n").alias("n"))
 
 
 def length_density(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from namesift.sources.tables import read_tables, stream_table
+from namesift.workspace import is_single_machine
 
 # For state with an entry per record, which has to live on disk instead of the executors' heaps.
 LARGE_STATE_SETTINGS = {
@@ -76,8 +77,13 @@ class StreamJob(ABC):
         ]
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        settings = dict(self.settings)
+        if is_single_machine(self.spark):
+            # Each partition commits its own state in every batch; Spark's 200 suit only a cluster.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         # A query copies the session's settings when it starts, so they need not outlast this call.
-        with _STARTING, _default_settings(self.spark, self.settings):
+        with _STARTING, _default_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 

@@ -80,6 +80,20 @@ def test_state_per_record_is_kept_on_disk_without_changing_the_session(spark, tm
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
+def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
+    feed = Feed(spark, HourlyCategories, tmp_path)
+    feed.deliver("name_records", [(i % 2, "Ida", 1, 1, at(), at()) for i in range(50_000)])
+    job = feed.job()
+    [query] = job.start(*job.open_inputs(str(feed.inbox)), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    steps = {step.operatorName: step for step in query.recentProgress[0].stateOperators}
+    assert steps["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.read()) == [(at(), "NORMAL", 2, 0)]
+
+
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     def suspects(*minutes):
         return [(minute, "#", 1, 1, at(minutes=minute), at(days=1)) for minute in minutes]
