@@ -119,7 +119,10 @@ def name_score(column: str = "name") -> Column:
     return total_score(name_rules(column))
 
 
-def category_counts(category: ColumnOrName = "anomaly_category") -> list[Column]:
-    """Aggregates `high_n`, `medium_n`, `low_n` and `normal_n`."""
-    category = as_column(category)
-    return [F.count_if(category == label).alias(f"{label.lower()}_n") for label in CATEGORIES]
+def category_counts(weight: Setting = 1) -> list[Column]:
+    """Aggregates `high_n`, `medium_n`, `low_n` and `normal_n`, each row counting `weight` times."""
+    category = F.col("anomaly_category")
+    return [
+        F.coalesce(F.sum(F.when(category == label, weight)), F.lit(0)).alias(f"{label.lower()}_n")
+        for label in CATEGORIES
+    ]

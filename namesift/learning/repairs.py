@@ -42,10 +42,11 @@ SHARED_ACCOUNT_NAMES = 25
 # The ways to make a candidate. If several give the same one, the first is named as its method.
 TEXT_METHODS = ("debris_removed", "debris_spaced", "remarks_removed", "mailbox")
 ACCOUNT_METHODS = ("registered_name", "usual_name", "registered_full_name")
+METHODS = TEXT_METHODS + ACCOUNT_METHODS
 
 # What the model knows about a candidate.
 EVIDENCE = (
-    *(f"is_{method}" for method in TEXT_METHODS + ACCOUNT_METHODS),
+    *(f"is_{method}" for method in METHODS),
     "is_whole_name",
     "is_whole_tidied_name",
     "has_registered_last_name",
@@ -164,38 +165,40 @@ def _tidied_texts(name: Column) -> dict[str, Column]:
 
 def _candidates(cases: DataFrame) -> DataFrame:
     """One row per case and distinct sound candidate with its `EVIDENCE`, and one without any."""
-    methods = TEXT_METHODS + ACCOUNT_METHODS
     proposed = F.col("proposed_name")
-    options = F.array_distinct(F.array(*methods, F.lit(None)))
-    rows = cases.withColumn("proposed_name", F.explode(options)).withColumn(
-        "proposed_score", F.when(proposed.isNotNull(), name_score("proposed_name"))
+    about_the_text = {
+        "_words": _lower_words("name"),
+        "_reads_as_name": F.col("debris_removed").rlike(WHOLE_NAME),
+        "_has_gaps": F.col("name").rlike(r"\?\p{L}"),
+    }
+    rows = (
+        cases.withColumns(about_the_text)
+        .withColumn("proposed_name", F.explode(F.array_distinct(F.array(*METHODS, F.lit(None)))))
+        .withColumn("proposed_score", name_score("proposed_name"))
+        .transform(where_computed, proposed.isNull() | (F.col("proposed_score") < SUSPECT_SCORE))
     )
-    rows = where_computed(rows, proposed.isNull() | (F.col("proposed_score") < SUSPECT_SCORE))
-
-    def lower_words(text: str) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}+"), 0)
-
-    from_text = holds(any_true(proposed == F.col(method) for method in TEXT_METHODS))
-    shares_word = holds(F.arrays_overlap(lower_words("proposed_name"), lower_words("name")))
-    is_whole = proposed.rlike(WHOLE_NAME)
+    is_made_by = {method: proposed == F.col(method) for method in METHODS}
+    from_text = holds(any_true(is_made_by[method] for method in TEXT_METHODS))
+    fits_text = ~from_text & holds(F.arrays_overlap(_lower_words("proposed_name"), "_words"))
+    has_last_name = proposed.contains(F.substring_index("registered_name", " ", -1))
     evidence = {
-        **{f"is_{method}": proposed == F.col(method) for method in methods},
-        "is_whole_name": is_whole,
-        "is_whole_tidied_name": from_text & is_whole,
-        "has_registered_last_name": from_text
-        & proposed.contains(F.substring_index("registered_name", " ", -1)),
-        "account_fits_text": ~from_text & shares_word,
-        "account_contradicts_text": ~from_text
-        & ~shares_word
-        & F.col("debris_removed").rlike(WHOLE_NAME),
+        **{f"is_{method}": condition for method, condition in is_made_by.items()},
+        "is_whole_name": proposed.rlike(WHOLE_NAME),
+        "is_whole_tidied_name": from_text & proposed.rlike(WHOLE_NAME),
+        "has_registered_last_name": from_text & has_last_name,
+        "account_fits_text": fits_text,
+        "account_contradicts_text": ~from_text & ~fits_text & F.col("_reads_as_name"),
         "account_is_shared": ~from_text & (F.col("account_names_n") > SHARED_ACCOUNT_NAMES),
-        "lost_characters": from_text & F.col("name").rlike(r"\?\p{L}"),
+        "lost_characters": from_text & F.col("_has_gaps"),
     }
-    made_by = (F.when(proposed == F.col(method), method) for method in methods)
-    return rows.withColumns(
-        {
-            **{name: holds(evidence[name]) for name in EVIDENCE},
-            "method": F.coalesce(*made_by),
-            "preference": -F.array_position(F.array(*methods), proposed),
-        }
-    )
+    described = {
+        "proposed_score": F.when(proposed.isNotNull(), F.col("proposed_score")),
+        "method": F.coalesce(*(F.when(is_made_by[method], method) for method in METHODS)),
+        "preference": -F.array_position(F.array(*METHODS), proposed),
+    }
+    flags = {name: holds(evidence[name]) for name in EVIDENCE}
+    return rows.withColumns(flags | described).drop(*about_the_text)
+
+
+def _lower_words(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(r"\p{L}{2,}+"), 0)

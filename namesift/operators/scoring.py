@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesift.functions.common import add_up, null_if_empty
+from namesift.functions.common import add_up
 from namesift.functions.names import feature_columns, name_trimmed
 from namesift.functions.scores import (
     DEFAULT_PROFILE,
@@ -95,16 +95,40 @@ def rule_contributions(df: DataFrame, column: str = "name") -> DataFrame:
 
 
 def category_rollup(records: DataFrame, sources: DataFrame) -> DataFrame:
-    """Severity counts by market and channel, by market, and overall, told apart by `grain`."""
-    placed = with_source(records, sources, "market", "channel")
-    rows = score_names(placed).withColumn("name", null_if_empty(name_trimmed("name")))
-    grain = F.when(F.grouping_id() == 0, "channel").when(F.grouping_id() == 1, "market")
-    # The distinct count shuffles by name as well as by group, which spreads a dominant market.
-    totals = rows.rollup("market", "channel").agg(
-        grain.otherwise("all").alias("grain"),
-        F.count("*").alias("n"),
-        *category_counts(),
-        F.avg("anomaly_score").alias("avg_score"),
-        F.count_distinct("name").alias("distinct_names"),
+    """Severity counts by market and channel, by market, and overall, told apart by `grain`.
+
+    A distinct count under a rollup would shuffle every name once per grain. Instead each name's
+    first row within its market and within the table is marked, and the marks simply add up.
+    """
+    names = (
+        with_source(records, sources, "market", "channel")
+        .groupBy("market", "channel", name_trimmed("name").alias("name"))
+        .count()
+    )
+    # A name has one row per market and channel here, however often it was sent.
+    by_market = Window.partitionBy("name").orderBy("market")
+    place = F.row_number().over(by_market)
+    marks = {"in_market": place == F.rank().over(by_market), "in_table": place == 1}
+    is_present = F.col("name") != ""
+    cells = (
+        score_names(names.withColumns(marks))
+        .groupBy("market", "channel", "anomaly_score", "anomaly_category")
+        .agg(
+            F.sum("count").alias("rows"),
+            F.count_if(is_present).alias("in_channel"),
+            *(F.count_if(is_present & F.col(mark)).alias(mark) for mark in marks),
+        )
+    )
+
+    def by_grain(channel: Column | str, market: Column | str, table: Column | str) -> Column:
+        level = F.grouping_id()
+        return F.when(level == 0, channel).when(level == 1, market).otherwise(table)
+
+    totals = cells.rollup("market", "channel").agg(
+        by_grain("channel", "market", "all").alias("grain"),
+        F.sum("rows").alias("n"),
+        *category_counts(weight=F.col("rows")),
+        (F.sum(F.col("rows") * F.col("anomaly_score")) / F.sum("rows")).alias("avg_score"),
+        by_grain(*map(F.sum, ("in_channel", "in_market", "in_table"))).alias("distinct_names"),
     )
     return totals.select("grain", *(column for column in totals.columns if column != "grain"))
