@@ -59,9 +59,12 @@ class ScoredNames:
         version = F.struct(*CORRECTION_ORDER)
         # Deleted records take part too: a later "set" restores one with its source.
         stored = self.table.versions().select("record_id", "source_id", version.alias("stored"))
+        decided = deciding_corrections(corrections)
+        # The outer join cannot broadcast a small set of corrections, but this semi join can, which
+        # spares the table a shuffle.
+        affected = stored.join(decided, "record_id", "left_semi")
         changes = (
-            deciding_corrections(corrections)
-            .join(stored, "record_id", "left")
+            decided.join(affected, "record_id", "left")
             .where(F.col("stored").isNull() | (version > F.col("stored")))
             .withColumnRenamed("new_name", "name")
         )

@@ -76,7 +76,7 @@ class KeyedTable:
         self.snapshots = BatchTable(spark, f"{path}/snapshots", stored)
         self.changes = BatchTable(spark, f"{path}/changes", stored)
         self.keys = list(keys)
-        self.precedence = [*precedence, "changed_in"]
+        self.precedence = list(precedence)
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
@@ -108,15 +108,18 @@ class KeyedTable:
         snapshot, pending = self._layers(before)
         if not pending:
             return self.snapshots.read(snapshot)
-        changes = self.changes.read(pending)
-        if not snapshot:
-            return changes if len(pending) == 1 else self._winners(changes)
-        # Only the keys that changed are compared; the rest of the snapshot passes straight through.
+        changes = contenders = self.changes.read(pending)
         settled = self.snapshots.read(snapshot)
-        changed_keys = changes.select(self.keys)
-        contested = settled.join(changed_keys, self.keys, "left_semi").unionByName(changes)
-        untouched = settled.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(self._winners(contested)).select(settled.columns)
+        # Only a stored row with a precedence of its own can hold out against a later batch.
+        stored_may_win = bool(snapshot and self.precedence)
+        if stored_may_win:
+            ranked = settled.dropna(how="all", subset=self.precedence)
+            contenders = changes.unionByName(ranked.join(changes, self.keys, "left_semi"))
+        if stored_may_win or len(pending) > 1:
+            contenders = latest_per_key(contenders, self.keys, [*self.precedence, "changed_in"])
+        if not snapshot:
+            return contenders
+        return contenders.unionByName(settled.join(changes, self.keys, "left_anti"))
 
     def compact(self, before: int) -> None:
         """Fold the changes older than batch `before` into a new snapshot."""
@@ -145,6 +148,3 @@ class KeyedTable:
         snapshot = [n for n in self.snapshots.finished() if n <= before][-1:]
         first = snapshot[0] if snapshot else 0
         return snapshot, [n for n in self.changes.finished() if first <= n < before]
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, self.precedence)
