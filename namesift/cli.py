@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import signal
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from namesift.functions.common import as_column
 from namesift.functions.scores import ScoreProfile
 from namesift.jobs.comparison import AuditTarget, compare_name_columns
 from namesift.jobs.incremental import MonthlyAnalysis
@@ -43,6 +46,7 @@ STREAMS = {
 # How much of a table is printed. Stored results are always complete.
 SHOWN_ROWS = 40
 SHOWN_WIDTH = 60
+SHOWN_NUMBERS = "0.####"
 
 Arguments = argparse.Namespace
 
@@ -135,6 +139,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         _show(args.name, job.catch_up(*inputs).read())
     else:
         job.start(*inputs, every=args.every)
+        # A stream may be ended at any moment, so Ctrl-C needs no clean-up and no traceback.
+        signal.signal(signal.SIGINT, signal.SIG_DFL)
         spark.streams.awaitAnyTermination()
 
 
@@ -208,5 +214,10 @@ def _summary(function: Callable) -> str:
 
 
 def _show(title: str, table: DataFrame) -> None:
+    rounded = {
+        name: F.call_function("format_number", as_column(name), F.lit(SHOWN_NUMBERS))
+        for name, sql_type in table.dtypes
+        if sql_type == "double"
+    }
     print(title.replace("_", " ").capitalize())
-    table.show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
+    table.withColumns(rounded).show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
