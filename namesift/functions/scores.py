@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -94,6 +94,16 @@ class ScoreProfile:
             .otherwise("NORMAL")
         )
 
+    @cached_property
+    def score_column(self) -> Column:
+        """The score of a table's own feature columns."""
+        return total_score(self.rules())
+
+    @cached_property
+    def category_column(self) -> Column:
+        """The category of a table's own `anomaly_score`."""
+        return self.category("anomaly_score")
+
 
 DEFAULT_PROFILE = ScoreProfile()
 

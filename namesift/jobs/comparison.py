@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.operators.profile import column_overview
+from namesift.sources.exports import run_together
 from namesift.sources.tables import load_table
 from namesift.validation import InputError, require_text
 
@@ -28,16 +29,20 @@ def compare_name_columns(spark: SparkSession, targets: Sequence[AuditTarget]) ->
 
     All columns are checked before any is scanned, and the scans then run as one query.
     """
-    overviews = []
-    for target in targets:
+
+    def load(target: AuditTarget) -> DataFrame:
         rows = load_table(spark, table=None if target.path else target.name, path=target.path)
         require_text(rows, *target.columns, table=target.name)
-        overviews += [
-            column_overview(rows, column).select(
-                F.lit(target.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
-            )
-            for column in target.columns
-        ]
+        return rows
+
+    tables = run_together(spark, *(partial(load, target) for target in targets))
+    overviews = [
+        column_overview(rows, column).select(
+            F.lit(target.name).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        )
+        for target, rows in zip(targets, tables, strict=True)
+        for column in target.columns
+    ]
     if not overviews:
         raise InputError("name at least one column to audit")
     return reduce(DataFrame.unionByName, overviews)

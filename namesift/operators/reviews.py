@@ -135,7 +135,8 @@ def category_review_sample(
             .withColumn("place", place)
             .where(F.col("place") <= size)
         )
-        if drawn.count() >= sum(min(n, size) for n in sizes.values()):
+        took_everyone = shortlisted >= max(sizes.values(), default=0)
+        if took_everyone or drawn.count() >= sum(min(n, size) for n in sizes.values()):
             break
         shortlisted *= 4
     weight = (F.col("category_n") / F.least("category_n", F.lit(size))).alias("weight")

@@ -25,18 +25,18 @@ from namesift.validation import require_text
 
 def with_score(features: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """Add `anomaly_score` to a table that has the name features, by the default or given rules."""
-    rules = DEFAULT_PROFILE.rules() if rules is None else rules
-    return features.withColumn("anomaly_score", total_score(rules))
+    score = DEFAULT_PROFILE.score_column if rules is None else total_score(rules)
+    return features.withColumn("anomaly_score", score)
 
 
 def with_category(scored: DataFrame, profile: ScoreProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add `anomaly_category` to a table that has `anomaly_score`."""
-    return scored.withColumn("anomaly_category", profile.category("anomaly_score"))
+    return scored.withColumn("anomaly_category", profile.category_column)
 
 
 def score_features(features: DataFrame, profile: ScoreProfile = DEFAULT_PROFILE) -> DataFrame:
     """Add score and category to a table that has the name features."""
-    return with_category(with_score(features, profile.rules()), profile)
+    return with_category(features.withColumn("anomaly_score", profile.score_column), profile)
 
 
 def score_names(

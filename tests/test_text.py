@@ -9,6 +9,7 @@ from namesift.functions.text import name_shape
 from namesift.operators.cleaning import cleaned_names, split_full_names
 from namesift.operators.parsing import PERSON_FIELDS, parse_name_messages, parse_person_lines
 from namesift.operators.source_defects import garbled_names
+from namesift.operators.writing import lookalike_letter_repairs
 from namesift.sources.tables import small_table
 from tests.awkward import ODD_NAMES, PAYLOADS
 from tests.support import names_frame, rows_of
@@ -112,3 +113,13 @@ def test_messages_are_judged_as_a_strict_json_parser_would(spark):
     payloads = [*PAYLOADS, whole, '{"name": 1e999}', *damaged, *lenient]
     parsed = parse_name_messages(column_of(spark, "payload", payloads))
     assert rows_of(parsed) == [(payload, *parse_with_python(payload)) for payload in payloads]
+
+
+def test_look_alike_letters_take_the_reading_that_the_data_knows(spark):
+    cyrillic_o, cyrillic_word = "\N{CYRILLIC SMALL LETTER O}", "Сора"
+    either_script, only_latin = f"C{cyrillic_o}pa", f"Vel{cyrillic_o}"
+    records = names_frame(spark, [either_script, cyrillic_word, only_latin, "Velя"])
+    assert sorted(rows_of(lookalike_letter_repairs(records))) == [
+        (either_script, cyrillic_word, 1, 1),
+        (only_latin, "Velo", 1, 0),
+    ]
