@@ -38,7 +38,7 @@ def spelling_variant_roots(df: DataFrame, column: str = "last_name") -> DataFram
     ranked = counts.orderBy(F.desc("n"), "spelling")
     spellings = pin(ranked.withColumn("id", F.monotonically_increasing_id()))
 
-    links = _follow_to_roots(_parent_links(spellings))
+    links = _follow_to_roots(_parent_links(_without_isolated_notes(spellings)))
     texts = spellings.where(F.col("n") >= PARENT_FACTOR).select("id", "spelling")
     texts = Lookup(texts.toDF("target", "text"), ["target"])
     for role in ("parent", "root"):
@@ -53,6 +53,27 @@ def spelling_variant_roots(df: DataFrame, column: str = "last_name") -> DataFram
     )
 
 
+def _without_isolated_notes(spellings: DataFrame) -> DataFrame:
+    """Leave out the very long texts that cannot have a neighbour, as their patterns are costly.
+
+    One edit cannot touch both the first and the last block of such a text, so any neighbour would
+    share one of the two.
+    """
+    length = F.length("spelling")
+    if spellings.where(length > 2 * BLOCK).isEmpty():
+        return spellings
+    ends = F.array(F.left("spelling", F.lit(BLOCK)), F.right("spelling", F.lit(BLOCK)))
+    unshared_ends = (
+        spellings.where(length >= 2 * BLOCK)
+        .select("id", length.alias("length"), F.posexplode(ends).alias("side", "end"))
+        .groupBy("side", "end")
+        .agg(F.count("*").alias("texts"), F.min("id").alias("id"), F.min("length").alias("length"))
+        .where((F.col("texts") == 1) & (F.col("length") > 2 * BLOCK))
+    )
+    isolated = unshared_ends.groupBy("id").count().where(F.col("count") == 2)
+    return pin(spellings.join(isolated, "id", "left_anti"))
+
+
 def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
     """`id`, `n` and a 128-bit digest, in `high` and `low`, of each pattern that a spelling fits."""
     spelling, inserts, start, piece, offset = (

@@ -66,6 +66,15 @@ def test_edits_are_found_on_both_sides_of_every_block_boundary(spark):
     assert sum(depth for *_, depth in assert_traced_correctly(spark, names)) >= 18
 
 
+def test_long_notes_keep_neighbours_that_share_only_one_end(spark):
+    chance, names = random.Random(6), []
+    for size in (2 * BLOCK, 2 * BLOCK + 1, 5 * BLOCK):
+        for shorten in (lambda text: text[1:], lambda text: text[:-1]):
+            note, unrelated = ("".join(chance.choices("abcdefgh", k=size)) for _ in range(2))
+            names += [note, note, shorten(note), unrelated]
+    assert sum(depth for *_, depth in assert_traced_correctly(spark, names)) == 6
+
+
 def test_realistic_names(spark, sample_dir):
     last_names = [person["last_name"] for person in stored_rows(sample_dir, "people")]
     traced = spelling_variant_roots(read_table(spark, sample_dir, "people"))
