@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ def load_table(
     return spark.read.table(table) if path is None else spark.read.parquet(path)
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a name-data folder keeps one of its tables, as a Parquet file or folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

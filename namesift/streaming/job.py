@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from namesift.sources.tables import read_tables, stream_table
-from namesift.workspace import is_single_machine
+from namesift.workspace import default_settings, is_single_machine
 
 # For state with an entry per record, which has to live on disk instead of the executors' heaps.
 LARGE_STATE_SETTINGS = {
@@ -21,6 +21,9 @@ LARGE_STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # An executor may hold hundreds of stores. They share one memory limit and reserve no disk.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # Jobs started from several threads must not see each other's settings.
@@ -83,7 +86,7 @@ class StreamJob(ABC):
             cores = self.spark.sparkContext.defaultParallelism
             settings["spark.sql.shuffle.partitions"] = str(cores)
         # A query copies the session's settings when it starts, so they need not outlast this call.
-        with _STARTING, _default_settings(self.spark, settings):
+        with _STARTING, default_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.path}/checkpoints/{name}").start()
 
 
@@ -95,15 +98,3 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
