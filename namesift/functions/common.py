@@ -6,8 +6,9 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -19,6 +20,19 @@ def as_column(value: ColumnOrName) -> Column:
     return value
 
 
+def comparable_columns(df: DataFrame) -> list[Column]:
+    """The columns that Spark can sort by and hash: all but those that hold maps or variants."""
+    return [as_column(field.name) for field in df.schema if _is_comparable(field.dataType)]
+
+
+def _is_comparable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_is_comparable(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return _is_comparable(kind.elementType)
+    return not isinstance(kind, T.MapType | T.VariantType)
+
+
 def any_true(conditions: Iterable[Column]) -> Column:
     """SQL `OR` over the conditions: null if none holds and some are null."""
     return reduce(operator.or_, conditions)

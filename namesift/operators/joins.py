@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from namesift.functions.common import add_up
+from namesift.functions.common import add_up, as_column, comparable_columns
 from namesift.workspace import pin
 
 BROADCAST_LIMIT_SETTING = "spark.namesift.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Hot keys are the commonest in a sample of the rows that would fill this much of a partition.
+# A key is hot if, judged by a sample of the rows, it would fill this much of a partition.
 HOT_KEY_SAMPLE = 0.01
 HOT_KEY_LOAD = 0.25
-MAX_HOT_KEYS = 200
 
 # A hot key is cut into pieces so small that this many make a partition, for an even spread.
 PIECES_PER_PARTITION = 128
@@ -68,7 +67,8 @@ def salted_join(
     pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     pieces = F.when(key_hash.isin(*hot), pieces_by_key[key_hash]).otherwise(1)
     # Content and partition, unlike a random number, give a row the same salt when a task is rerun.
-    facts = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
+    row_hash = F.hash(F.spark_partition_id(), *comparable_columns(facts))
+    facts = facts.withColumn("_salt", F.pmod(row_hash, pieces))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(facts, lookup, [*keys, "_salt"], how, null_is_key).drop("_salt")
 
@@ -83,28 +83,38 @@ def with_source(df: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
 
 
 def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """Into how many pieces to cut each hot key, by the key's hash."""
+    """Into how many pieces to cut each hot key, by the key's hash.
+
+    The loads add up to the number of partitions, which bounds how many keys can be hot.
+    """
     sample = facts.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    counts = dict(commonest)
+    counts = pin(sample.groupBy("key").agg(F.count("*").alias("rows")))
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_partition = counts.pop(None, 0) / partitions
-    loads = {key: rows / rows_per_partition for key, rows in counts.items() if rows > 1}
-    return {
-        key: math.ceil(load * PIECES_PER_PARTITION)
-        for key, load in loads.items()
-        if load >= HOT_KEY_LOAD
-    }
+    load = F.col("rows") * partitions / counts.agg(F.sum("rows")).scalar()
+    hot = counts.where((F.col("rows") > 1) & (load >= HOT_KEY_LOAD))
+    return dict(hot.select("key", F.ceil(load * PIECES_PER_PARTITION)).collect())
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """Roughly the memory that a row of scalar columns takes in a hash table."""
-    text_bytes = (
-        F.coalesce(F.octet_length(name), F.lit(0))
-        for name, sql_type in df.dtypes
-        if sql_type in ("string", "binary")
-    )
-    return add_up([F.lit(32 + 8 * len(df.columns)).cast("long"), *text_bytes])
+    """Roughly the memory that a row takes in a hash table."""
+    return 32 + add_up(_value_bytes(as_column(field.name), field.dataType) for field in df.schema)
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """A slot of eight bytes, plus the content of a text, array or struct."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.ArrayType(elementType=T.NumericType()):
+            content = F.array_size(value).cast("long") * 8
+        case T.ArrayType(elementType=element):
+            content = F.aggregate(value, nothing, lambda n, item: n + _value_bytes(item, element))
+        case T.StructType():
+            content = add_up(_value_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            content = nothing
+    return 8 + F.coalesce(content, nothing)
 
 
 def _join(
