@@ -96,7 +96,7 @@ def write_warc(
     groups = groups.agg(F.min(capture).alias("first"), F.count("*").alias("pages"))
     rows = Lookup(groups.where("pages > 1").drop("pages"), ["digest"]).attach(rows)
     original = F.struct(F.col("first.page.id").alias("page_id"), "first.url")
-    original = F.when(~original.page_id.eqNullSafe(F.col("page_id")), original)
+    original = F.when(F.col("first.page") < id_order("page_id"), original)
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_archives, folder=folder, date=date, archive_bytes=archive_bytes)
