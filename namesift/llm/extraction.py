@@ -23,7 +23,9 @@ COHORT_PAGES = 32
 MAX_COHORT_PAGES = 128
 MAX_COHORT_BYTES = 2**25
 
-_RESULT = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+_RESULT = pa.schema(
+    [("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("rows", pa.int32())]
+)
 
 
 def host_of(url: ColumnOrName) -> Column:
@@ -56,7 +58,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     dealt = dealt.withColumn("cohort", F.pmod("lot", F.coalesce("cohorts", F.lit(1))))
     dealt = dealt.drop("cohorts").repartition("host", "cohort")
     dealt = dealt.sortWithinPartitions("host", "cohort", "lot")
-    return dealt.mapInArrow(_extract, from_arrow_schema(_RESULT))
+    texts = dealt.mapInArrow(_extract, from_arrow_schema(_RESULT))
+    return texts.withColumn("rows", F.explode(F.array_repeat(F.lit(0), "rows"))).drop("rows")
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +75,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The sorted pages in cohorts. Repeated rows lie side by side and become one with a count."""
     pages = (
         page
         for batch in batches
@@ -80,8 +84,8 @@ def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
     )
     for (host, _), members in groupby(pages, itemgetter("host", "cohort")):
         cohort, size = [], 0
-        for page in members:
-            cohort.append(page)
+        for page, repeats in groupby(members):
+            cohort.append(page | {"rows": sum(1 for _ in repeats)})
             size += len(page["html"])
             if not host or len(cohort) >= MAX_COHORT_PAGES or size >= MAX_COHORT_BYTES:
                 yield cohort
