@@ -100,7 +100,8 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     trainer = _message({3: _BPE_MODEL, 4: len(pieces), 40: len(tokens)})
     # No character map, no dummy prefix, and white space is neither removed nor escaped.
     normaliser = _message({1: "identity", 3: False, 4: False, 5: False})
-    return b"".join(_message({1: piece}) for piece in pieces) + _message({2: trainer, 3: normaliser})
+    vocabulary = b"".join(_message({1: piece}) for piece in pieces)
+    return vocabulary + _message({2: trainer, 3: normaliser})
 
 
 class _Encoder(dict):

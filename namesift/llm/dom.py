@@ -26,7 +26,7 @@ UNREAD = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# For an element whose end tag is optional: the open elements that it ends, and those that shield them.
+# Where end tags are optional: the open elements that a tag ends, and those that shield them.
 _CELL = ({"td", "th"}, {"table"})
 _DEFINITION = ({"dd", "dt"}, {"dl"})
 _ENDS_IMPLICITLY = {
@@ -111,7 +111,7 @@ def _prune(node: Node, page_size: int, in_article: bool) -> None:
 
 
 def _wraps_content(node: Node, page_size: int) -> bool:
-    """Whether a supposed piece of furniture, say a form or an unclosed menu, is around the article."""
+    """Whether supposed furniture, say a form or an unclosed menu, lies around the article."""
     tags = {below.tag for below in node.walk()}
     has_body = "article" in tags or (node.tag != "header" and 2 * node.size > page_size)
     return "main" in tags or ("h1" in tags and has_body)
@@ -190,9 +190,9 @@ class _TreeBuilder(HTMLParser):
 
     def _end_text(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            linked = 2 * self.link_chars > len(text)
-            self.open[-1].children.append(Node(TEXT, TEXT, text=text, size=len(text), linked=linked))
-            self.open[-1].size += len(text)
+            parent, linked = self.open[-1], 2 * self.link_chars > len(text)
+            parent.children.append(Node(TEXT, TEXT, text=text, size=len(text), linked=linked))
+            parent.size += len(text)
         self.pieces, self.link_chars = [], 0
 
 

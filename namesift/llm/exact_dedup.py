@@ -49,9 +49,9 @@ class ExactDedupStream(StreamJob):
     """Finds the documents whose texts are equal after `normalise`, across all runs under `path`.
 
     Of equal texts, the row with the most code points stays, then the one with the smallest id, null
-    last. Of repeated rows, exactly one stays. Null, empty and blank texts are all equal. Input files
-    must stay where they are, since the locators point into them. A weak `digest` costs time but
-    never joins different texts.
+    last. Of repeated rows, exactly one stays. Null, empty and blank texts are all equal. Input
+    files must stay where they are, since the locators point into them. A weak `digest` costs time
+    but never joins different texts.
     """
 
     settings = LARGE_STATE_SETTINGS
@@ -80,13 +80,11 @@ class ExactDedupStream(StreamJob):
         return stream_files(self.spark, pattern, _TEXTS, files_per_batch)
 
     def writers(self, files: DataFrame) -> Writers:
-        brevity = -F.coalesce(F.length("text"), F.lit(0))
-        no_id = F.col("doc_id").isNull()
+        brevity = (-F.coalesce(F.length("text"), F.lit(0))).alias("brevity")
+        no_id = F.col("doc_id").isNull().alias("no_id")
         arrivals = _located(files).select(
             self.digest(self.normalise(F.col("text"))).alias("digest"),
-            F.struct(brevity.alias("brevity"), no_id.alias("no_id"), "doc_id", *_LOCATOR).alias(
-                "claim"
-            ),
+            F.struct(brevity, no_id, "doc_id", *_LOCATOR).alias("claim"),
         )
         # The state and the ledger both read this narrow shuffle, so the texts are scanned once.
         arrivals = arrivals.repartition("claim")
@@ -138,8 +136,8 @@ class ExactDedupStream(StreamJob):
     def _with_content(self, wanted: DataFrame) -> DataFrame:
         """Add the normalised text behind each locator, reading only the files that hold one."""
         wanted = Lookup(wanted, _LOCATOR)
-        files = wanted.rows.select("file").distinct().collect()
-        stored = self.spark.read.schema(_TEXTS).parquet(*(literal_path(unquote(f)) for (f,) in files))
+        files = (unquote(row.file) for row in wanted.rows.select("file").distinct().collect())
+        stored = self.spark.read.schema(_TEXTS).parquet(*map(literal_path, files))
         found = wanted.attach(_located(stored).drop("doc_id"), "inner")
         return found.withColumn("content", self.normalise(F.col("text"))).drop("text")
 
@@ -152,7 +150,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "exact-dedup")
     others = F.struct(*(as_column(name) for name in docs.drop("text").columns)).alias("others")
-    landing = docs.select(F.col("doc_id").cast("long"), "text", others).toDF("doc_id", "text", "others")
+    landing = docs.select(F.col("doc_id").cast("long"), "text", others)
     landing.write.parquet(f"{folder}/input")
 
     landed_path = literal_path(f"{folder}/input")

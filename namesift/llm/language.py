@@ -60,7 +60,7 @@ class LanguageIdentifier:
         sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
         sizes = Lookup(sizes, ["lang"])
         if sizes.row_count > MAX_LANGUAGES:
-            raise ValueError(f"found {sizes.row_count} languages; at most {MAX_LANGUAGES} can be fit")
+            raise ValueError(f"{sizes.row_count} languages are more than {MAX_LANGUAGES}")
 
         # Thinning to about twice the sample first keeps a dominant language out of the shuffle.
         drawn = sizes.attach(usable, "inner").where(F.col("draw") * F.col("texts") < 2 * samples)

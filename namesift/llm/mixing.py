@@ -83,7 +83,7 @@ def water_fill(sources: DataFrame, epochs: float, max_epochs: float) -> DataFram
 
 
 def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """For each row: `doc_id`, `source`, `size`, `source_size`, `target` and its `copies` in the mix.
+    """For each row: `doc_id`, `source`, `size`, `source_size`, `target` and `copies` in the mix.
 
     Every document gets its source's whole epochs. For the fraction that remains, documents are
     taken once more in a seeded random order for as long as that brings the source nearer to its

@@ -196,7 +196,7 @@ def _bit_statistics(codes: DataFrame) -> tuple[int, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, together = 0, np.zeros((BITS, BITS))
         for values in map(_codes, batches):
-            bits = (values[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).astype(float)
+            bits = (values.view(np.int64)[:, None] >> np.arange(BITS) & 1).astype(float)
             rows, together = rows + len(values), together + bits.T @ bits
         yield pa.record_batch({"sums": [np.append(together, rows).astype(np.int64)]})
 
@@ -206,7 +206,7 @@ def _bit_statistics(codes: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _correlations(code_count: int, together: np.ndarray) -> np.ndarray:
-    """Pearson's correlation of each two bits. Constant bits count as correlated among themselves."""
+    """Pearson's correlation of each two bits. Two constant bits count as correlated."""
     both = together / max(code_count, 1)
     mean = both.diagonal()
     spread = np.sqrt(mean * (1 - mean))

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a corpus folder, with digests of what it made."""
+"""Each operator applied to a whole table of a corpus folder, with digests of what it made."""
 
 from __future__ import annotations
 

@@ -97,7 +97,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Store the result of `assign_shards` in a new folder, as `shard=<n>` with files in slot order."""
+    """Store the result of `assign_shards` in a new folder, as `shard=<n>`, in slot order."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -147,7 +147,7 @@ def _measure(placed: DataFrame) -> list[_Range]:
 def _sample(
     placed: DataFrame, ranges: Sequence[_Range], spacing: float, seed: int
 ) -> dict[int, list[tuple[Point, float]]]:
-    """About one point per `spacing` of weight, in order, each with the weight that it stands for."""
+    """About one point per `spacing` of weight, in order, with the weight that it stands for."""
     inside = placed.where(F.expr(f"range IN ({', '.join(str(one.number) for one in ranges)})"))
     drawn = inside.where(uniform_hash(F.lit(seed), "key", "id") * spacing < F.col("weight"))
     drawn = drawn.groupBy("range", "key", "id").agg(F.sum(F.greatest("weight", F.lit(spacing))))
@@ -179,7 +179,7 @@ def _pack(ranges: Sequence[_Range], shards: int) -> Iterator[tuple[int, int, int
 
 
 def _blocks(ranges: Sequence[_Range], limit: float) -> Iterator[Sequence[_Range]]:
-    """Runs of ranges that cut through a key, where small enough to stay together; else each alone."""
+    """Runs of ranges that cut through a key, if small enough to stay together; else each alone."""
     start = 0
     for end in range(1, len(ranges) + 1):
         if end == len(ranges) or ranges[end].first[0] != ranges[end - 1].last[0]:

@@ -39,8 +39,8 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
 def near_duplicate_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_BIT_DISTANCE
 ) -> DataFrame:
-    """For each row: `doc_id`, its `fingerprint`, and `component_id`, the smallest id that it reaches
-    through fingerprints which differ in at most `max_distance` bits.
+    """For each row: `doc_id`, its `fingerprint`, and `component_id`, the smallest id that it
+    reaches through fingerprints which differ in at most `max_distance` bits.
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows each get a
     result. A null id links like any other row but names a component only if it has no other id.
@@ -59,7 +59,7 @@ def drop_near_duplicates(
     The smallest id stays, null last. Between rows that share it, a hash of the text decides, and of
     rows equal in both any one stays.
     """
-    claim = F.struct(id_order("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("claim")
+    claim = F.struct(id_order("doc_id"), F.xxhash64("text")).alias("claim")
     prints = pin(docs.select(claim, simhash("text", shingle_words).alias("code")))
     grouped = _groups(prints, F.col("claim"), max_distance).attach(prints, "inner")
     verdicts = grouped.groupBy("claim", (F.col("claim") == F.col("winner")).alias("wins")).count()
@@ -77,7 +77,8 @@ def _groups(prints: DataFrame, claim: Column, max_distance: int) -> Lookup:
 
     Copies collapse into their code first, so the search and the graph never see them.
     """
-    codes = pin(prints.groupBy("code").agg(F.min(claim).alias("winner"), F.count("*").alias("rows")))
+    summary = F.min(claim).alias("winner"), F.count("*").alias("rows")
+    codes = pin(prints.groupBy("code").agg(*summary))
     leaders = connected_components(hamming_links(codes.select("code"), max_distance))
     codes = Lookup(leaders.withColumnRenamed("node", "code"), ["code"]).attach(codes)
     shared = codes.where("rows > 1 OR leader IS NOT NULL")

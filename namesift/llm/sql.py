@@ -12,7 +12,8 @@ placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs
 ), windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER span AS words FROM placed
-    WINDOW span AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {k} - 1 FOLLOWING)
+    WINDOW span AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {k} - 1 FOLLOWING)
     QUALIFY count(*) OVER span = {k}
 )"""
 

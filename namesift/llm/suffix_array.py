@@ -66,8 +66,8 @@ def _match_lengths(padded: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     matching, width = np.arange(len(left)), 1
     while matching.size:
         steps = lengths[matching, None] + np.arange(width)
-        first, second = (padded.take(at[matching, None] + steps, mode="clip") for at in (left, right))
-        same = first == second
+        a, b = (padded.take(at[matching, None] + steps, mode="clip") for at in (left, right))
+        same = a == b
         whole = same.all(axis=1)
         lengths[matching] += np.where(whole, width, same.argmin(axis=1))
         matching = matching[whole]

@@ -36,6 +36,9 @@ PAGE_ID_HEADER = "Page-ID"
 # The standard's name for a revisit that stands for a payload with the same digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 2**23
 _RECORD = pa.schema(
     [
@@ -201,9 +204,8 @@ def _page_record(page: dict, date: str) -> bytes:
         headers["WARC-Refers-To"] = _record_id(original, digest, date)
         headers["WARC-Refers-To-Target-URI"] = _target_uri(original)
         headers["WARC-Refers-To-Date"] = date
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     body = b"" if original else page["payload"]
-    return compress_record(headers, head % len(page["payload"]) + body)
+    return compress_record(headers, _HTTP_HEAD % len(page["payload"]) + body)
 
 
 def _record_id(page: dict, digest: str, date: str) -> str:

@@ -1,8 +1,8 @@
 """Wrapper induction: learning from a few pages of one site where its content is.
 
 The pages' trees are aligned by simple tree matching (Yang, 1991) and merged into one tree of slots,
-as in partial tree alignment (Zhai and Liu, 2005). A text that its slot holds on nearly every page is
-template. The slots that vary are content, as far as they belong to the article.
+as in partial tree alignment (Zhai and Liu, 2005). A text that its slot holds on nearly every page
+is template. The slots that vary are content, as far as they belong to the article.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ MIN_PAGES_AMID_CONTENT = 4
 # A page with this share of its text in common with an earlier one is a copy and proves nothing.
 COPY_SHARE = 0.8
 
-# Text in repeated records, such as teasers and comments, counts this much towards being the article.
+# Text in repeated records, such as teasers and comments, counts this much as article text.
 RECORD_WEIGHT = 0.2
 
 # Elements that structure a text from within and so are never all of an article.

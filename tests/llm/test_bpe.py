@@ -24,13 +24,13 @@ BYTES = [bytes([byte]) for byte in range(256)]
 def encoding(path) -> tiktoken.Encoding:
     lines = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def hard_texts() -> list[str]:
     """Made-up strings of awkward pieces, and a spread of all assigned characters."""
     chance = random.Random(0)
-    pieces = [*"a é 漢 7 ٣ 's 'LL ' ▁ <unk> . ĀĠ 😀".split(), *" \t\n\r\x00\x1c\x85\xa0 ﻿"]
+    pieces = [*"a é 漢 7 ٣ 's 'LL ' ▁ <unk> . ĀĠ 😀".split(), *" \t\n\r\x00\x1c\x85\xa0\u2028\ufeff"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(300)]
     characters = map(chr, [*range(0x3100), *range(0x3100, sys.maxunicode, 23)])
     assigned = [one for one in characters if unicodedata.category(one) not in ("Cn", "Cs")]
@@ -53,7 +53,8 @@ def test_the_sample_documents_have_the_digests_of_tiktoken(spark, sample_dir, to
     for row in stored_rows(sample_dir, "documents"):
         ids = encode(row["text"])
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_same_rows(token_digests(spark, sample_dir), expected)
 
 

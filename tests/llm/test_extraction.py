@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import count
 
 import pytest
 from hypothesis import given, settings
@@ -24,7 +25,7 @@ def story(n: int) -> list[str]:
 def unlabelled_page(n: int) -> str:
     """Nothing in the markup says what is furniture, and the disclaimer is the longest text."""
     headline, *paragraphs = story(n)
-    comments = (f"<div class=k><b>reader {at}</b><p>{prose(-n - at, 40)}</div>" for at in range(n % 4))
+    comments = (f"<div class=k><b>user {i}</b><p>{prose(-n - i, 40)}</div>" for i in range(n % 4))
     return f"""<div class=a>The Daily Example</div>{"<div class=z>We use biscuits.</div>" * (n % 2)}
         <div class=b>{prose(900 + n, 8)}</div>
         <div class=c><h1>{headline}</h1><div class=s>Pass this story on</div>
@@ -65,9 +66,9 @@ def test_alignment_finds_the_template_that_one_page_cannot_show():
     assert prose(999, 300) in extracted(pages[0])[0]
 
 
-@pytest.mark.parametrize("count", [1, 2, 6])
-def test_labelled_furniture_goes_although_it_varies(count):
-    numbers = range(1, count + 1)
+@pytest.mark.parametrize("pages", [1, 2, 6])
+def test_labelled_furniture_goes_although_it_varies(pages):
+    numbers = range(1, pages + 1)
     assert extracted(*map(labelled_page, numbers)) == ["\n\n".join(story(n)) for n in numbers]
 
 
@@ -82,26 +83,28 @@ def test_copies_and_shared_paragraphs_are_not_template():
     ("page", "text"),
     [
         ("plain  text", "plain text"),
-        ("<p>a&amp;b &eacute;&#233;&#xE9;\n\t<b>c</b>d<br>e<p><b>f<br><p>g", "a&b ééé cd e\n\nf\n\ng"),
+        ("<p>a&amp;b &eacute;&#233;&#xE9;\n\t<b>c</b>d<br>e", "a&b ééé cd e"),
+        ("<p>e<p><b>f<br><p>g", "e\n\nf\n\ng"),
         ('<script>x = "</p><p>no"</script><style>p {}</style><!-- <p>no --><p>yes', "yes"),
-        ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</article>f", "a\n\nb\n\nc\n\nd\n\ne"),
+        ("<ul><li>a<li>b</ul>", "a\n\nb"),
+        ("<article><table><tr><td>c<td>d</table>e</article>f", "c\n\nd\n\ne"),
         ("<nav><a>never closed<article><h1>a</h1><p>b", "a\n\nb"),
         ("<p>a<span class=ad>never closed</p><p>b", "a\n\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<![odd]><p>a &#" + "9" * 5000 + ";", "a �"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=range(9),
+    ids=count(),
 )
 def test_markup_becomes_blocks_of_text(page, text):
     assert extracted(page) == [text]
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> <h1> <a> </a> <nav> <li> <td> <svg> <!-- < &# x y".split()
+SOUP = "<p> </p> <div> </div> <article> <h1> <a> </a> <nav> <li> <td> <svg> <!-- < &# x y".split()
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25).map("".join), max_size=5))
 def test_any_tag_soup_gives_a_text_per_page(pages):
     assert len(extracted(*pages)) == len(pages)
 

@@ -44,7 +44,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark):
         sizes[row.source] += len(words(rows[row.doc_id][1]))
         taken[row.source] += row.size * row.copies
         copies[row.source].add(row.copies)
-    # In code point order Z, empty, hot, é and null weigh 3, 1, 2, 3 and 1; Z and é reach their caps.
+    # In code point order Z, empty, hot, é and null weigh 3, 1, 2, 3 and 1; Z and é are capped.
     rest = 1.5 * sizes.total() - 2 * (sizes["Z"] + sizes["é"])
     targets = {"Z": 2 * sizes["Z"], "é": 2 * sizes["é"], "empty": 0}
     targets |= {"hot": rest * 2 / 3, None: rest / 3}

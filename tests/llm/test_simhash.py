@@ -25,7 +25,7 @@ from tests.support import assert_same_rows
 
 # A long text, and versions of it that each differ from the one before in one word.
 DRIFTING = [
-    (100 - edits, " ".join(["edited"] * edits + prose(1, 600).split()[edits:])) for edits in range(12)
+    (100 - n, " ".join(["edited"] * n + prose(1, 600).split()[n:])) for n in range(12)
 ]
 
 
@@ -41,7 +41,8 @@ def fingerprint(text: str | None) -> int:
     split = words("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [split[at : at + 3] for at in range(max(len(split) - 2, bool(split)))]
     hashes = [xxhash.xxh64(" ".join(shingle), seed=42).intdigest() for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    votes = (sum(one >> bit & 1 for one in hashes) for bit in range(64))
+    return signed(sum(1 << bit for bit, n in enumerate(votes) if 2 * n > len(hashes)))
 
 
 def components(nodes, links) -> dict:
@@ -130,5 +131,5 @@ def test_the_filter_keeps_one_unchanged_row_of_each_group(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert_columns_unchanged(kept, docs)
-    winners = {(row_id, code) for row_id, code, group in expected_components(rows) if row_id == group}
+    winners = {(own, code) for own, code, group in expected_components(rows) if own == group}
     assert_same_rows([(row.doc_id, fingerprint(row.text)) for row in kept.collect()], list(winners))

@@ -71,7 +71,8 @@ def test_a_record_with_a_base32_digest_and_a_folded_header():
     block = b"HTTP/1.0 200 OK\nServer: made up\n\nbody"
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     record = (
-        b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        b"WARC/1.0\r\nwarc-type: response\r\n"
+        b"Content-Type: application/http;\r\n msgtype=response\r\n"
         b"WARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
     ) % (digest, len(block), block)
     (read,) = read_records(io.BytesIO(gzip.compress(record)))
