@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesift.learning.classifier import NameClassifier, compare_with_rules, split_by_arrival
+from namesift.learning.classifier import NameClassifier, compare_with_rules, split_by_arrival, tune
 from namesift.operators.reviews import labelled_records
 from namesift.sources.exports import save
 from namesift.workspace import pin
@@ -28,13 +28,15 @@ class Training:
 def train_name_classifier(records: DataFrame, reviews: DataFrame, output: str) -> Training:
     """Train on the older labelled records and test on the newest, as the model would be used.
 
-    The test labels play no part in training. The quality of the model and of the rule score on
-    them is stored in `output/test_quality`.
+    The settings are tuned on a slice of the training rows, so the test labels play no part in
+    either. The quality of the model and of the rule score on them is stored in
+    `output/test_quality`.
     """
     names = records.select("record_id", "name", "received_at")
-    labelled = pin(split_by_arrival(labelled_records(names, reviews, "name", "received_at")))
+    labelled = split_by_arrival(pin(labelled_records(names, reviews, "name", "received_at")))
     is_test = F.col("split") == "test"
-    classifier = NameClassifier.train(labelled.where(~is_test))
+    examples = labelled.where(~is_test)
+    classifier = NameClassifier.train(examples, tune(examples))
     comparison = compare_with_rules(classifier, labelled.where(is_test))
     quality = save(comparison, f"{output}/test_quality")
     if log.isEnabledFor(logging.INFO):

@@ -7,8 +7,9 @@ too, but also a name's words, its shape and some further signs of junk.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -16,12 +17,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesift.functions.dates import SECONDS_PER_DAY, time_slot
 from namesift.functions.names import name_trimmed
 from namesift.functions.scores import name_rules, name_score
 from namesift.functions.text import WORD_BREAK, name_shape
-from namesift.operators.joins import Lookup
 from namesift.operators.rows import with_running_totals
-from namesift.sources.tables import small_table
+from namesift.sources.exports import run_together
+from namesift.sources.tables import literal_path, small_table
 from namesift.workspace import pin
 
 # Patterns in a lower-cased name that hint at junk. The model learns how much each one counts.
@@ -36,74 +38,109 @@ JUNK_SIGNS = {
 # Tokens are hashed, so the model has a fixed size and needs no vocabulary.
 HASH_BUCKETS = 2**16
 
-# The weight of the squared coefficients against the summed loss, and the optimiser's step limit.
-PENALTY = 2.0
-MAX_ITERATIONS = 25
+# The kinds of token that the model can see of a name.
+TOKEN_GROUPS = ("words", "rules", "signs", "measures")
+
+# A fit ends when its loss has settled to this tolerance, however many steps that takes. Fits that
+# only serve to compare settings need less.
+TOLERANCE = 1e-6
+TUNING_TOLERANCE = 1e-3
+NO_STEP_LIMIT = 2**31 - 1
 
 # One in this many labelled records, the newest, are held out for testing.
 TEST_DIVISOR = 5
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The weight of the squared coefficients against the summed loss, and the tokens to use."""
+
+    penalty: float = 2.0
+    groups: tuple[str, ...] = TOKEN_GROUPS
+
+
+# What `tune` tries: three penalties, and doing without each group of tokens.
+CANDIDATES = (
+    *(Settings(penalty) for penalty in (2.0, 0.5, 8.0)),
+    *(Settings(groups=tuple(g for g in TOKEN_GROUPS if g != unused)) for unused in TOKEN_GROUPS),
+)
+
+
 @dataclass(frozen=True)
 class NameClassifier:
     """A trained model, or only the smoothed share of invalid names if a label had no examples."""
 
     base_rate: float
+    settings: Settings = Settings()
     model: LogisticRegressionModel | None = None
 
     @classmethod
-    def train(cls, examples: DataFrame, buckets: int = HASH_BUCKETS) -> NameClassifier:
-        """Fit a logistic regression to rows of `name` and `is_invalid`."""
-        weighted = examples.groupBy("name", F.col("is_invalid").cast("double").alias("label"))
-        weighted = weighted.agg(F.count("*").alias("weight"))
-        total, invalid = examples.agg(F.count("*"), F.count_if("is_invalid")).first()
-        base_rate = (invalid + 1) / (total + 2)
-        if invalid in (0, total):
-            return cls(base_rate)
-        regression = LogisticRegression(
-            featuresCol="_features",
-            rawPredictionCol="",
-            predictionCol="",
-            probabilityCol="_probabilities",
-            weightCol="weight",
-            regParam=PENALTY / total,
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            family="binomial",
-        )
-        vectors = pin(_with_vectors(weighted, buckets).select("_features", "label", "weight"))
-        return cls(base_rate, regression.fit(vectors))
+    def train(cls, examples: DataFrame, settings: Settings = Settings()) -> NameClassifier:
+        """Fit a logistic regression to rows of `name` and `is_invalid`, until it converges."""
+        return _fit(_tokenised(examples), settings, TOLERANCE)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NameClassifier:
         """Read a classifier that `save` stored."""
-        base_rate, has_model = spark.read.parquet(f"{path}/summary").first()
-        return cls(base_rate, LogisticRegressionModel.load(f"{path}/model") if has_model else None)
+        path = literal_path(path)
+        base_rate, penalty, groups, has_model = spark.read.parquet(f"{path}/summary").first()
+        model = LogisticRegressionModel.load(f"{path}/model") if has_model else None
+        return cls(base_rate, Settings(penalty, tuple(groups)), model)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a folder that does not hold one yet."""
         if self.model is not None:
             self.model.save(f"{path}/model")
-        summary = [(self.base_rate, self.model is not None)]
-        small_table(spark, summary, "base_rate double, has_model boolean").write.parquet(
-            f"{path}/summary"
-        )
+        summary = self.base_rate, self.settings.penalty, self.settings.groups, bool(self.model)
+        schema = "base_rate double, penalty double, groups array<string>, has_model boolean"
+        small_table(spark, [summary], schema).write.parquet(f"{path}/summary")
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add `invalid_probability`, which depends on nothing but `name`."""
+        predicted = self.predict_tokenised(df.withColumn("_tokens", name_tokens()))
+        return predicted.select(*df.columns, "invalid_probability")
+
+    def predict_tokenised(self, df: DataFrame) -> DataFrame:
+        """`predict` for rows that already have their `name_tokens` in the column `_tokens`."""
         if self.model is None:
             return df.withColumn("invalid_probability", F.lit(self.base_rate))
-        predicted = self.model.transform(_with_vectors(df, self.model.numFeatures))
-        probability = vector_to_array(F.col("_probabilities"))[1]
-        return predicted.select(*df.columns, probability.alias("invalid_probability"))
+        predicted = self.model.transform(_with_vectors(df, self.settings.groups))
+        return predicted.withColumn("invalid_probability", vector_to_array("_probabilities")[1])
+
+
+def tune(examples: DataFrame, candidates: Sequence[Settings] = CANDIDATES) -> Settings:
+    """The candidate that, fitted on the older examples, has the least log loss on the newest."""
+    examples, is_newest = split_by_arrival(examples), F.col("split") == "test"
+    older, newest = _tokenised(examples.where(~is_newest)), _tokenised(examples.where(is_newest))
+
+    def loss(settings: Settings) -> float:
+        predicted = _fit(older, settings, TUNING_TOLERANCE).predict_tokenised(newest)
+        miss = F.abs(F.col("label") - F.col("invalid_probability"))
+        likelihood = F.greatest(1 - miss, F.lit(1e-15))
+        return predicted.agg(F.sum(-F.log(likelihood) * F.col("weight"))).first()[0] or 0.0
+
+    losses = run_together(examples.sparkSession, *(partial(loss, one) for one in candidates))
+    return candidates[losses.index(min(losses))]
 
 
 def split_by_arrival(labelled: DataFrame) -> DataFrame:
-    """Add `split`: "test" for the newest fifth of the records and "train" for the others."""
-    newest_first = [F.desc("received_at"), F.desc("record_id")]
-    numbered = with_running_totals(labelled, newest_first, {"age": F.lit(1)})
-    held_out = F.col("age") <= numbered.count() // TEST_DIVISOR
-    return numbered.withColumn("split", F.when(held_out, "test").otherwise("train")).drop("age")
+    """Set `split`: "test" for the newest fifth of the records and "train" for the others.
+
+    Counts per day show on which day the cut falls, so only the keys of that day are ranked.
+    """
+    day, arrival = time_slot("received_at", SECONDS_PER_DAY), F.unix_micros("received_at")
+    days = sorted(labelled.groupBy(day).count().collect())
+    place = sum(n for _, n in days) // TEST_DIVISOR
+    if not place:
+        return labelled.withColumn("split", F.lit("train"))
+    while place > days[-1]["count"]:
+        place -= days.pop()["count"]
+    keys = labelled.where(day == days[-1][0]).select(arrival.alias("arrival"), "record_id")
+    ranked = with_running_totals(keys, [F.desc("arrival"), F.desc("record_id")], {"n": F.lit(1)})
+    cut = ranked.where(F.col("n") == place).first()
+    is_tied = (arrival == cut.arrival) & (F.col("record_id") >= cut.record_id)
+    held_out = (arrival > cut.arrival) | is_tied
+    return labelled.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
 def compare_with_rules(classifier: NameClassifier, examples: DataFrame) -> DataFrame:
@@ -118,20 +155,18 @@ def predict_records(
     records: DataFrame, classifier: NameClassifier, labelled: DataFrame
 ) -> DataFrame:
     """Each record once, with its `split`, its `label` if it has one, and `invalid_probability`."""
-    names = records.select("record_id", "name")
-    # Predicting costs several times more than a shuffle, so each distinct name is judged once.
-    predicted = classifier.predict(names.select("name").distinct())
-    once = (
-        Lookup(predicted, ["name"], null_is_key=True)
-        .attach(names, "inner")
+    # Names are judged where they are read, so the only shuffle carries ids and numbers.
+    predicted = classifier.predict(records.select("record_id", "name")).drop("name")
+    labels = labelled.select("record_id", (F.col("split") == "test").alias("is_test"), "is_invalid")
+    is_test, is_invalid = F.max("is_test"), F.max("is_invalid")
+    return (
+        predicted.unionByName(labels, allowMissingColumns=True)
         .groupBy("record_id")
-        .agg(F.max("invalid_probability").alias("invalid_probability"))
-    )
-    return once.join(labelled, "record_id", "left").select(
-        "record_id",
-        F.coalesce("split", F.lit("unlabelled")).alias("split"),
-        F.when(F.col("is_invalid"), "invalid").when(~F.col("is_invalid"), "valid").alias("label"),
-        "invalid_probability",
+        .agg(
+            F.when(is_test, "test").when(~is_test, "train").otherwise("unlabelled").alias("split"),
+            F.when(is_invalid, "invalid").when(~is_invalid, "valid").alias("label"),
+            F.max("invalid_probability").alias("invalid_probability"),
+        )
     )
 
 
@@ -156,7 +191,7 @@ def area_under_roc(scores: DataFrame) -> DataFrame:
 
 @lru_cache(maxsize=64)
 def name_tokens(column: str = "name") -> Column:
-    """Everything that the model sees of a name, as a set of strings."""
+    """All that the model can see of a name: for each of `TOKEN_GROUPS`, strings and nulls."""
     trimmed = F.coalesce(name_trimmed(column), F.lit(""))
     lower = F.lower(trimmed)
     words = F.split(lower, WORD_BREAK)
@@ -166,14 +201,46 @@ def name_tokens(column: str = "name") -> Column:
         "words": F.least(F.size(words), F.lit(5)),
     }
     # Each of these holds a space, so none can be mistaken for a word.
-    traits = F.array(
-        *(F.when(rule.fired, f"rule {rule.name}") for rule in name_rules(column)),
-        *(F.when(lower.rlike(pattern), f"sign {sign}") for sign, pattern in JUNK_SIGNS.items()),
-        *(F.concat_ws(" ", F.lit(measure), value) for measure, value in measures.items()),
+    traits = {
+        "rules": (F.when(rule.fired, f"rule {rule.name}") for rule in name_rules(column)),
+        "signs": (F.when(lower.rlike(found), f"sign {sign}") for sign, found in JUNK_SIGNS.items()),
+        "measures": (F.concat_ws(" ", F.lit(name), value) for name, value in measures.items()),
+    }
+    arrays = (F.array(*tokens).alias(group) for group, tokens in traits.items())
+    return F.struct(words.alias("words"), *arrays)
+
+
+def _tokenised(examples: DataFrame) -> DataFrame:
+    """Each distinct name and `label` once, with its `_tokens` and its count as `weight`."""
+    label = F.col("is_invalid").cast("double").alias("label")
+    weighted = examples.groupBy("name", label).agg(F.count("*").alias("weight"))
+    return pin(weighted.select(name_tokens().alias("_tokens"), "label", "weight"))
+
+
+def _fit(tokenised: DataFrame, settings: Settings, tolerance: float) -> NameClassifier:
+    weights = dict(tokenised.groupBy("label").sum("weight").collect())
+    total = sum(weights.values())
+    base_rate = (weights.get(1, 0) + 1) / (total + 2)
+    if len(weights) < 2:
+        return NameClassifier(base_rate, settings)
+    regression = LogisticRegression(
+        featuresCol="_features",
+        rawPredictionCol="",
+        predictionCol="",
+        probabilityCol="_probabilities",
+        weightCol="weight",
+        regParam=settings.penalty / total,
+        standardization=False,
+        maxIter=NO_STEP_LIMIT,
+        tol=tolerance,
+        family="binomial",
     )
-    return F.array_except(F.concat(words, traits), F.array(F.lit(None)))
+    model = regression.fit(_with_vectors(tokenised, settings.groups))
+    return NameClassifier(base_rate, settings, model)
 
 
-def _with_vectors(df: DataFrame, buckets: int) -> DataFrame:
-    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=buckets, binary=True)
-    return hashing.transform(df.withColumn("_tokens", name_tokens()))
+def _with_vectors(tokenised: DataFrame, groups: Sequence[str]) -> DataFrame:
+    used = F.concat(*(F.col("_tokens")[group] for group in groups))
+    hashing = HashingTF(inputCol="_used", outputCol="_features", numFeatures=HASH_BUCKETS)
+    distinct = tokenised.withColumn("_used", F.array_except(used, F.array(F.lit(None))))
+    return hashing.setBinary(True).transform(distinct)

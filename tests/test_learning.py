@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from namesift.jobs.training import train_name_classifier
 from namesift.learning import repairs
-from namesift.learning.classifier import NameClassifier, area_under_roc, predict_records
+from namesift.learning.classifier import (
+    NameClassifier,
+    Settings,
+    area_under_roc,
+    predict_records,
+    split_by_arrival,
+    tune,
+)
 from namesift.learning.clusters import flag_pattern_clusters, weighted_k_means
 from namesift.learning.logistic import fit_flag_model
 from namesift.operators.features import name_features
@@ -105,6 +112,24 @@ def test_test_labels_do_not_reach_the_model(spark, sample_dir, training, tmp_pat
     assert after == pytest.approx(before, abs=1e-6)
 
 
+def test_the_fit_runs_until_its_loss_has_settled(training):
+    *_, before_last, last = losses = training.classifier.model.summary.objectiveHistory
+    assert len(losses) > 26 and before_last - last < 1e-6 * last
+
+
+def test_tuning_prefers_the_tokens_that_tell_the_labels_apart(spark):
+    examples = names_frame(spark, ["Ida Velt", "Not Gven"] * 50)
+    examples = examples.withColumn("is_invalid", F.col("name") != "Ida Velt")
+    blind, seeing = Settings(groups=("rules",)), Settings(groups=("words",))
+    assert tune(examples, [blind, seeing, Settings(1000, ("words",))]) == seeing
+
+
+def test_the_split_breaks_ties_in_arrival_by_id(spark):
+    rows = [(i, "Ida", 1, 1, None, at(days=9 if i == 0 else i > 2)) for i in range(17)]
+    split = split_by_arrival(frame(spark, "name_records", rows))
+    assert sorted(row.record_id for row in split.where("split = 'test'").collect()) == [0, 15, 16]
+
+
 def test_a_saved_classifier_predicts_the_same(spark, training, tmp_path):
     training.classifier.save(spark, str(tmp_path))
     names = names_frame(spark, ["Ida Velt", "Unknown", None]).select("name")
