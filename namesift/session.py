@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests. The library works with any session."""
+"""A Spark session for the command line and for tests. Any session but Spark Connect's will do."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ def build_session(
     """Start a session on `cores` local threads, or wherever `spark-submit` points if omitted."""
     options = {
         "spark.ui.enabled": "false",
+        # Checkpoints hold copies of names; Spark removes each once nothing refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every Column operation triples plan-building time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Faster to write than Spark's legacy default, and readers can skip files by time.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesift.functions.names import FEATURE_TYPES
 from namesift.operators.scoring import high_priority
+from namesift.sources.tables import literal_path
 from namesift.validation import require_columns, require_not_read_from
 
 # The names of the two exports inside an output folder.
@@ -24,7 +25,7 @@ Result = TypeVar("Result")
 def save(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write an unpartitioned Parquet folder and return what it then holds."""
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))
 
 
 def save_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -61,6 +62,6 @@ def export_high_priority(scored: DataFrame, path: str, mode: str = "overwrite")
 
 def load_analysis(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored analysis, after checking that it has every feature with the right type."""
-    analysis = spark.read.parquet(path)
+    analysis = spark.read.parquet(literal_path(path))
     require_columns(analysis, FEATURE_TYPES, table=path)
     return analysis

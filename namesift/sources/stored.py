@@ -10,14 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesift.operators.rows import latest_per_key
+from namesift.sources.tables import literal_path
 
 COMPACTION_SETTING = "spark.namesift.batchesPerSnapshot"
 DEFAULT_BATCHES_PER_SNAPSHOT = 32
+EXPIRY_SETTING = "spark.namesift.expireSuperseded"
+
+# Only changes of this share of its size get a snapshot rewritten, which fixes the cost per change.
+MIN_CHANGED_SHARE = 0.25
 
 
 class BatchTable:
@@ -27,6 +32,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._written: set[int] = set()
 
     def folder(self, batch: int) -> str:
         """Where a batch is stored."""
@@ -37,23 +43,48 @@ class BatchTable:
         writer = rows.select(self.schema.names).write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(batch))
+        self._written.add(batch)
+
+    def write_several(self, rows: DataFrame, batch: Column, batches: Sequence[int]) -> None:
+        """`write` these batches in one pass. `batch` says where a row goes; none may stay empty."""
+        writer = rows.select(*self.schema.names, batch.alias("batch")).write.partitionBy("batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        for number in batches:
+            file_system, marker = self._locate(f"{self.folder(number)}/_SUCCESS")
+            file_system.create(marker).close()
 
     def finished(self) -> list[int]:
         """The numbers of the completely written batches, in ascending order."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        file_system, markers = self._locate(f"{literal_path(self.path)}/batch=*/_SUCCESS")
         folders = (found.getPath().getParent() for found in file_system.globStatus(markers) or ())
         return sorted(int(folder.getName().removeprefix("batch=")) for folder in folders)
 
+    def size(self, batch: int) -> int:
+        """The bytes that a finished batch takes."""
+        file_system, folder = self._locate(self.folder(batch))
+        return file_system.getContentSummary(folder).getLength()
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        batches = self.finished() if batches is None else batches
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, batches))
+        folders = map(self.folder, self.finished() if batches is None else batches)
+        return self.spark.read.schema(self.schema).parquet(*map(literal_path, folders))
 
     def read_newest(self) -> DataFrame:
         """The rows of the newest finished batch, for tables where each batch replaces the last."""
         return self.read(self.finished()[-1:])
 
+    def remove_own_batches(self, before: int) -> None:
+        """Remove the batches below this number that this very object wrote, and no others."""
+        for batch in sorted(number for number in self._written if number < before):
+            file_system, folder = self._locate(self.folder(batch))
+            file_system.delete(folder, True)
+            self._written.remove(batch)
+
+    def _locate(self, path: str) -> tuple:
+        """Hadoop's file system and path object for a path."""
+        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+
 
 class KeyedTable:
     """One row per key, changed by batches of inserts, updates and deletes.
@@ -77,6 +108,9 @@ class KeyedTable:
         self.changes = BatchTable(spark, f"{path}/changes", stored)
         self.keys = list(keys)
         self.precedence = list(precedence)
+        # The writer lists the table once, and from then on keeps count of the bytes in each layer.
+        self._snapshot_bytes = 0
+        self._pending_bytes: dict[int, int] | None = None
 
     def exists(self) -> bool:
         """Whether `create` has run to its end."""
@@ -86,6 +120,7 @@ class KeyedTable:
         """Store the rows that the table holds before its first batch of changes."""
         initial = {"is_deleted": F.lit(False), "changed_in": F.lit(-1).cast("long")}
         self.snapshots.write(rows.withColumns(initial), 0)
+        self._pending_bytes = None
 
     def next_batch(self) -> int:
         """The number that the next batch of changes should have."""
@@ -98,6 +133,7 @@ class KeyedTable:
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
         self.changes.write(changes.withColumn("changed_in", F.lit(batch).cast("long")), batch)
+        self._pending_bytes[batch] = self.changes.size(batch)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
@@ -122,14 +158,28 @@ class KeyedTable:
         return contenders.unionByName(settled.join(changes, self.keys, "left_anti"))
 
     def compact(self, before: int) -> None:
-        """Fold the changes older than batch `before` into a new snapshot."""
-        if self._layers(before)[1]:
-            self.snapshots.write(self.versions(before), before)
+        """Fold the changes older than batch `before` into a new snapshot.
+
+        If `EXPIRY_SETTING` is true, the folders that it replaces are then removed, as far as this
+        object wrote them. A reader that is still using them would fail.
+        """
+        if not self._layers(before)[1]:
+            return
+        self.snapshots.write(self.versions(before), before)
+        self._snapshot_bytes, self._pending_bytes = self.snapshots.size(before), {}
+        if self.changes.spark.conf.get(EXPIRY_SETTING, "false").lower() == "true":
+            self.snapshots.remove_own_batches(before)
+            self.changes.remove_own_batches(before)
 
     def compact_if_due(self, before: int) -> None:
-        """`compact` once enough batches of changes have piled up to slow readers down."""
+        """`compact` once the changes are many enough to slow readers and large enough to pay."""
+        if self._pending_bytes is None:
+            snapshot, pending = self._layers(before)
+            self._snapshot_bytes = sum(map(self.snapshots.size, snapshot))
+            self._pending_bytes = {number: self.changes.size(number) for number in pending}
         due = self.changes.spark.conf.get(COMPACTION_SETTING, str(DEFAULT_BATCHES_PER_SNAPSHOT))
-        if len(self._layers(before)[1]) >= int(due):
+        pays = sum(self._pending_bytes.values()) >= MIN_CHANGED_SHARE * self._snapshot_bytes
+        if len(self._pending_bytes) >= int(due) and pays:
             self.compact(before)
 
     def superseded_folders(self) -> list[str]:

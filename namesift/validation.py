@@ -29,6 +29,15 @@ def require_text(df: DataFrame, *columns: str, table: str = "the input") -> None
     require_columns(df, dict.fromkeys(columns, "string"), table)
 
 
+def require_plain_path(path: str) -> None:
+    """Raise `InputError` if Spark would take the path for a pattern.
+
+    Through a pattern, even an escaped one, it reads a stream's files without their commit log.
+    """
+    if set(path) & set("*?[]{}\\"):
+        raise InputError(f"the path {path} must not hold any of * ? [ ] {{ }} \\")
+
+
 def require_not_read_from(df: DataFrame, output: str) -> None:
     """Raise `InputError` if `df` reads files in `output`, which writing there would destroy."""
     target = urlsplit(str(output))

@@ -1,6 +1,8 @@
 """Tables that are written batch by batch."""
 
-from namesift.sources.stored import BatchTable, KeyedTable
+from pyspark.sql import functions as F
+
+from namesift.sources.stored import COMPACTION_SETTING, EXPIRY_SETTING, BatchTable, KeyedTable
 from namesift.sources.tables import small_table
 from tests.support import rows_of
 
@@ -35,3 +37,27 @@ def test_changes_apply_by_key_and_survive_compaction(spark, tmp_path):
     assert table.next_batch() == 2
     superseded = ["snapshots/batch=0", "changes/batch=0", "changes/batch=1"]
     assert table.superseded_folders() == [f"{tmp_path}/{folder}" for folder in superseded]
+
+
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, setting, tmp_path):
+    setting(COMPACTION_SETTING, 1)
+    rows = spark.range(20_000).select(F.col("id").cast("int").alias("key"), F.uuid().alias("value"))
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.create(rows)
+    for batch, changed in enumerate([1, 1, 1, 10_000, 1]):
+        table.apply(rows.limit(changed), batch)
+    assert table.snapshots.finished() == [0, 4]
+
+
+def test_expiry_removes_only_superseded_folders_of_the_same_run(spark, setting, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+
+    setting(EXPIRY_SETTING, "true")
+    opened().create(small_table(spark, [(1, "earlier run")], SCHEMA))
+    table = opened()
+    for batch in range(3):
+        table.apply(small_table(spark, [(2, f"version {batch}")], SCHEMA), batch)
+    table.compact(before=2)
+    assert (table.snapshots.finished(), table.changes.finished()) == ([0, 2], [2])
+    assert sorted(rows_of(table.read())) == [(1, "earlier run"), (2, "version 2")]
