@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from namesift.functions.dates import time_slot
 from namesift.functions.scores import SUSPECT_SCORE
 from namesift.operators.scoring import scoring_at_least
-from namesift.sources.exports import save
 from namesift.sources.stored import KeyedTable
 from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers
 from namesift.streaming.redelivery import first_deliveries
 
-RUNS_SCHEMA = "person_id bigint, first_at timestamp, last_at timestamp, n bigint, max_score int"
+PIECES_SCHEMA = (
+    "person_id bigint, slot bigint, first_at timestamp, last_at timestamp, n bigint, max_score int"
+)
 
 
 class BadNameBursts(StreamJob):
     """Keeps each account's runs of suspect records with at most `gap_seconds` between neighbours.
 
-    Runs never close, since a late record may still extend one or join two. Spark's session windows
-    need either a watermark or a rewrite of all sessions in every batch, so the runs are kept in a
-    table and a batch writes only those that it changes.
+    Runs never close, since a late record may still extend one or join two, so Spark's session
+    windows would have to rewrite all of them in every batch. But records within one gap-wide slot
+    always share a run. The stream's state holds these pieces of runs, a batch stores only those
+    that it changes and reads nothing stored, and `read` links neighbouring pieces.
     """
 
     settings = LARGE_STATE_SETTINGS
@@ -29,62 +31,44 @@ class BadNameBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 600):
         super().__init__(spark, path)
         self.gap_seconds = gap_seconds
-        self.runs = KeyedTable(spark, f"{path}/runs", RUNS_SCHEMA, ["person_id", "first_at"])
+        self.pieces = KeyedTable(spark, f"{path}/pieces", PIECES_SCHEMA, ["person_id", "slot"])
 
     def writers(self, records: DataFrame) -> Writers:
         traceable = records.dropna(subset=["person_id", "entered_at"])
         suspects = scoring_at_least(traceable, SUSPECT_SCORE)
         suspects = suspects.select("record_id", "person_id", "entered_at", "anomaly_score")
-        once = first_deliveries(suspects, "record_id")
-        yield "runs", once.writeStream.foreachBatch(self._extend_runs)
-
-    def read(self, min_records: int = 3) -> DataFrame:
-        """The runs that are long enough to be called bursts."""
-        return self.runs.read().where(F.col("n") >= min_records)
-
-    def _extend_runs(self, suspects: DataFrame, batch: int) -> None:
-        # Records within one gap-wide slot always share a run. Summing them up first leaves even the
-        # busiest account with one row per slot, however many records it sent.
         slot = time_slot("entered_at", self.gap_seconds).alias("slot")
-        pieces = suspects.groupBy("person_id", slot).agg(
-            F.min("entered_at").alias("first_at"),
-            F.max("entered_at").alias("last_at"),
-            F.count("*").alias("n"),
-            F.max("anomaly_score").alias("max_score"),
+        pieces = (
+            first_deliveries(suspects, "record_id")
+            .groupBy("person_id", slot)
+            .agg(
+                F.min("entered_at").alias("first_at"),
+                F.max("entered_at").alias("last_at"),
+                F.count("*").alias("n"),
+                F.max("anomaly_score").alias("max_score"),
+            )
         )
-        # The pieces are needed twice, and the batch must pass through the stream's state only once.
-        arrived = save(pieces.drop("slot"), f"{self.path}/current_batch")
-        accounts = arrived.select("person_id").distinct()
-        stored = self.runs.read(before=batch).join(accounts, "person_id", "left_semi")
-        self.runs.apply(run_changes(stored, arrived, self.gap_seconds), batch)
+        yield "pieces", pieces.writeStream.outputMode("update").foreachBatch(self.pieces.apply)
 
+    def read(self, min_records: int = 3) -> DataFrame:
+        """The runs that are long enough to be called bursts."""
+        return link_pieces(self.pieces.read(), self.gap_seconds).where(F.col("n") >= min_records)
 
-def run_changes(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join newly arrived pieces of runs to the stored runs.
 
-    Returns the runs that are new or have grown, and with `is_deleted` the stored runs that have
-    become part of one that starts earlier.
-    """
-    pieces = stored.withColumn("is_new", F.lit(False)).unionByName(
-        arrived.withColumn("is_new", F.lit(True))
-    )
-    in_order = Window.partitionBy("person_id").orderBy("first_at", "is_new")
-    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_at") - F.unix_micros(reach)
-    opens_run, run_start = F.col("opens_run"), F.col("run_start")
-    run = Window.partitionBy("person_id", run_start)
-    merged = (
-        pieces.withColumn("opens_run", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)))
-        .withColumn("run_start", F.max(F.when(opens_run, F.col("first_at"))).over(in_order))
-        .withColumns(
-            {
-                "last_at": F.max("last_at").over(run),
-                "n": F.sum("n").over(run),
-                "max_score": F.max("max_score").over(run),
-                "has_changed": F.max("is_new").over(run),
-                "is_deleted": ~F.col("is_new") & (F.col("first_at") != run_start),
-            }
+def link_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join each account's pieces into runs. Even the busiest account has one piece per slot."""
+    in_order = Window.partitionBy("person_id").orderBy("first_at")
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_order))
+    opens_run = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True))
+    return (
+        pieces.withColumn("opens_run", opens_run)
+        .withColumn("run", F.count_if("opens_run").over(in_order))
+        .groupBy("person_id", "run")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n").alias("n"),
+            F.max("max_score").alias("max_score"),
         )
+        .drop("run")
     )
-    changed = merged.where(F.col("has_changed") & (opens_run | F.col("is_deleted")))
-    return changed.select(*stored.columns, "is_deleted")

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from namesift.functions.scores import HIGH_SCORE
 from namesift.operators.corrections import CORRECTION_ORDER, deciding_corrections, uncorrected
-from namesift.operators.joins import salted_join
 from namesift.operators.rows import once_per_record
 from namesift.operators.scoring import score_names, scoring_at_least
-from namesift.sources.stored import BatchTable, KeyedTable
+from namesift.sources.stored import KeyedTable
+from namesift.sources.tables import stream_files
 from namesift.streaming.job import LARGE_STATE_SETTINGS, StreamJob, Writers
 from namesift.streaming.redelivery import first_deliveries
+from namesift.validation import require_plain_path
 
-# An arrived HIGH record, or with a null score `n` reviews, at an instant in microseconds.
-EVENTS_SCHEMA = "record_id bigint, anomaly_score int, micros bigint, n bigint"
-DELAYS_SCHEMA = (
-    "record_id bigint, anomaly_score int, timely_reviews bigint, first_reviewed_at timestamp"
-)
+URGENT_SCHEMA = "record_id bigint, anomaly_score int, received_at timestamp"
+TIMELY_SCHEMA = "record_id bigint, anomaly_score int, reviewed_at timestamp"
 QUEUE_SCHEMA = (
     "record_id bigint, name string, anomaly_score int, correction_id bigint, corrected_at timestamp"
 )
@@ -29,68 +27,57 @@ QUEUE_SCHEMA = (
 class ReviewDelays(StreamJob):
     """Counts, for every HIGH record, the reviews made between its arrival and the `deadline`.
 
-    A review may be read before its record. Without a watermark Spark's stream-to-stream join could
-    not report unreviewed records, and would keep all reviews of a record in one task. So both
-    streams go into one log, and each batch is matched against the part of the log that is near
-    enough in time.
+    A review may be read before its record, however long before, so the two streams are joined
+    without a watermark. Both sides wait in the state store, where a batch looks up only its own
+    keys. Each record waits there in `pieces` places, and its reviews are spread over them, so a
+    much reviewed record does not load one task. `pieces` must stay the same from run to run.
     """
 
     streamed_tables = ("name_records", "name_reviews")
     settings = LARGE_STATE_SETTINGS
 
-    def __init__(self, spark: SparkSession, path: str, deadline: timedelta = timedelta(hours=72)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        deadline: timedelta = timedelta(hours=72),
+        pieces: int = 16,
+    ):
         super().__init__(spark, path)
+        require_plain_path(path)
         self.deadline_micros = deadline // timedelta(microseconds=1)
-        self.log = BatchTable(spark, f"{path}/log", EVENTS_SCHEMA)
-        self.matches = BatchTable(spark, f"{path}/matches", DELAYS_SCHEMA)
+        self.pieces = pieces
+        self.urgent_path = f"{path}/urgent"
+        self.timely_path = f"{path}/timely"
 
     def writers(self, records: DataFrame, reviews: DataFrame) -> Writers:
-        urgent = scoring_at_least(records, HIGH_SCORE).select(
-            "record_id", "anomaly_score", F.unix_micros("received_at").alias("micros")
+        urgent = scoring_at_least(records, HIGH_SCORE)
+        urgent = first_deliveries(urgent["record_id", "anomaly_score", "received_at"], "record_id")
+        yield "urgent", urgent.writeStream.format("parquet").option("path", self.urgent_path)
+
+        every_piece = F.explode(F.sequence(F.lit(0), F.lit(self.pieces - 1)))
+        waiting = stream_files(self.spark, self.urgent_path, URGENT_SCHEMA)
+        piece = F.pmod(F.hash("review_id"), F.lit(self.pieces)).alias("piece")
+        delay = F.unix_micros("reviewed_at") - F.unix_micros("received_at")
+        timely = (
+            reviews.select("record_id", piece, "reviewed_at")
+            .join(waiting.withColumn("piece", every_piece), ["record_id", "piece"])
+            .where(delay.between(0, self.deadline_micros))
+            .select("record_id", "anomaly_score", "reviewed_at")
         )
-        reviewed = reviews.select("record_id", F.unix_micros("reviewed_at").alias("micros"))
-        once = first_deliveries(urgent, "record_id")
-        events = once.unionByName(reviewed, allowMissingColumns=True)
-        yield "matches", events.writeStream.foreachBatch(self._match)
+        yield "timely", timely.writeStream.format("parquet").option("path", self.timely_path)
 
     def read(self) -> DataFrame:
-        return _add_up_matches(self.matches.read())
-
-    def _match(self, events: DataFrame, batch: int) -> None:
-        self.log.write(events.groupBy(events.columns).agg(F.count("*").alias("n")), batch)
-        nearby = self._events_near(batch)
-        is_review = F.col("anomaly_score").isNull()
-        reviews = nearby.where(is_review).drop("anomaly_score")
-        records = nearby.where(~is_review).select(
-            "record_id",
-            "anomaly_score",
-            F.col("micros").alias("received"),
-            F.col("is_new").alias("record_is_new"),
-        )
-        # A match is counted in the batch that brings the later of its two sides.
-        timely = (
-            salted_join(reviews, records, ["record_id"], "inner")
-            .where(F.col("is_new") | F.col("record_is_new"))
-            .where((F.col("micros") - F.col("received")).between(0, self.deadline_micros))
-            .select("record_id", "anomaly_score", "n", F.timestamp_micros("micros"))
+        urgent = self.spark.read.schema(URGENT_SCHEMA).parquet(self.urgent_path)
+        timely = self.spark.read.schema(TIMELY_SCHEMA).parquet(self.timely_path)
+        return (
+            urgent.unionByName(timely, allowMissingColumns=True)
+            .groupBy("record_id", "anomaly_score")
+            .agg(
+                F.count("reviewed_at").alias("timely_reviews"),
+                F.min("reviewed_at").alias("first_reviewed_at"),
+            )
         )
-        new_records = records.where("record_is_new").select(
-            "record_id", "anomaly_score", F.lit(0), F.lit(None)
-        )
-        additions = timely.union(new_records).toDF(*self.matches.schema.names)
-        self.matches.write(_add_up_matches(additions), batch)
-
-    def _events_near(self, batch: int) -> DataFrame:
-        """The batch's own events, marked `is_new`, and the earlier ones that could match them."""
-        new = self.log.read([batch]).withColumn("is_new", F.lit(True))
-        earlier_batches = [number for number in self.log.finished() if number < batch]
-        if not earlier_batches:
-            return new
-        reach = self.deadline_micros
-        start, end = new.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-        # Literal limits let the scan skip older files by their statistics.
-        earlier = self.log.read(earlier_batches).where(F.col("micros").between(start, end))
-        return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 class CorrectionQueue(StreamJob):
@@ -123,10 +110,3 @@ class CorrectionQueue(StreamJob):
         decided = score_names(renamed)
         leaves_queue = F.col("is_deleted") | (F.col("anomaly_score") < HIGH_SCORE)
         self.queue.apply(decided.withColumn("is_deleted", leaves_queue), batch)
-
-
-def _add_up_matches(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("record_id", "anomaly_score").agg(
-        F.sum("timely_reviews").alias("timely_reviews"),
-        F.min("first_reviewed_at").alias("first_reviewed_at"),
-    )

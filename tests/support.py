@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -116,3 +117,20 @@ def physical_plan(df: DataFrame) -> str:
     """The plan that Spark ends up using once the query has run, one line per step."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().replace(WHITESPACE, " ")
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the steps of every plan that Spark ran during it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    steps, before = [], last_execution()
+    yield steps
+    for execution in range(before + 1, last_execution() + 1):
+        nodes = history.planGraph(execution).allNodes()
+        steps += [nodes.apply(i).desc() for i in range(nodes.size())]

@@ -6,14 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from namesift.plans import jobs, streams
-from namesift.sources.stored import COMPACTION_SETTING
+from namesift.sources.stored import COMPACTION_SETTING, BatchTable
 from namesift.streaming.bursts import BadNameBursts
 from namesift.streaming.exports import AnomalyExports, MessageIntake
 from namesift.streaming.follow_up import CorrectionQueue, ReviewDelays
 from namesift.streaming.job import LARGE_STATE_SETTINGS
 from namesift.streaming.monitors import ChannelProfile, HourlyCategories, PartStatistics
+from namesift.validation import InputError
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, at, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, at, recorded_plans, rows_of, run_sql
 
 EXPECTED = {
     AnomalyExports: streams.STREAM_ANOMALY_EXPORTS_SQL,
@@ -94,6 +95,32 @@ def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
     assert rows_of(job.read()) == [(at(), "NORMAL", 2, 0)]
 
 
+@pytest.mark.parametrize("kind", [BadNameBursts, ReviewDelays])
+def test_a_batch_reads_only_what_it_brings(spark, setting, monkeypatch, tmp_path, kind):
+    setting("spark.sql.shuffle.partitions", 1)
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    feed, listed, finished = Feed(spark, kind, tmp_path), [], BatchTable.finished
+    for day in range(10):
+        # Every delivery also brings a record that is late by the whole history.
+        records = [(2 * day + late, "#", 1, 1, *[at(days=day * (1 - late))] * 2) for late in (0, 1)]
+        feed.deliver("name_records", records)
+        feed.deliver("name_reviews", [(day, 2 * day + 1, 1, None, at(hours=1))])
+    monkeypatch.setattr(BatchTable, "finished", lambda self: listed.append(self) or finished(self))
+
+    job = feed.job()
+    with recorded_plans(spark) as steps:
+        job.catch_up(*job.open_inputs(str(feed.inbox), files_per_batch=1))
+    scans = [step for step in steps if step.startswith("FileScan")]
+    # The table is listed once per run, and the stored HIGH records are streamed on once.
+    assert len(scans) >= 10 and len(listed) <= 2
+    assert len([scan for scan in scans if str(feed.output) in scan]) <= 1
+
+
+def test_a_path_that_would_hide_the_commit_log_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="must not hold"):
+        AnomalyExports(spark, f"{tmp_path}/exports[1]")
+
+
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     def suspects(*minutes):
         return [(minute, "#", 1, 1, at(minutes=minute), at(days=1)) for minute in minutes]
