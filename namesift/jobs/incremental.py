@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesift.functions.dates import SECONDS_PER_DAY, utc_day, utc_month
 from namesift.operators.features import name_features
 from namesift.operators.scoring import score_features
-from namesift.sources.exports import run_together
 from namesift.sources.schemas import SCORED_ANALYSIS_SCHEMA
 from namesift.sources.stored import BatchTable
 from namesift.sources.tables import small_table
@@ -32,17 +31,15 @@ class MonthlyAnalysis:
         self.table = BatchTable(spark, f"{path}/analysis", SCORED_ANALYSIS_SCHEMA)
         self.ledger = BatchTable(spark, f"{path}/ledger", LEDGER_SCHEMA)
 
-    def update(self, records: DataFrame, months_at_once: int = 4) -> list[date]:
-        """Load the months that are new, unfinished or have grown, oldest first, and return them."""
-
-        def load_and_note(month: date, delivered_rows: int) -> date:
-            self.load_month(records, month)
-            entry = small_table(self.spark, [(month, delivered_rows)], LEDGER_SCHEMA)
-            self.ledger.write(entry, _batch_number(month))
-            return month
-
-        loads = (partial(load_and_note, *entry) for entry in self.pending_months(records))
-        return run_together(self.spark, *loads, at_once=months_at_once)
+    def update(self, records: DataFrame) -> list[date]:
+        """Load the months that are new, unfinished or have grown, and return them, oldest first."""
+        pending = self.pending_months(records)
+        months = [month for month, _ in pending]
+        if months:
+            self.load_months(records, months)
+            entries = small_table(self.spark, pending, LEDGER_SCHEMA)
+            self.ledger.write_several(entries, _batch_of(F.col("month")), _batch_numbers(months))
+        return months
 
     def pending_months(self, records: DataFrame) -> list[tuple[date, int]]:
         """The first day and delivered row count of each month that still has to be loaded."""
@@ -51,16 +48,18 @@ class MonthlyAnalysis:
         loaded = self.ledger.read(complete).collect() if complete else []
         return sorted(set(map(tuple, delivered)) - set(map(tuple, loaded)))
 
-    def load_month(self, records: DataFrame, month: date) -> None:
-        """Store the records of the month that holds this day, replacing what was stored for it."""
-        first_day = F.make_date(F.lit(month.year), F.lit(month.month), F.lit(1))
+    def load_months(self, records: DataFrame, months: Sequence[date]) -> None:
+        """Replace what is stored for the months with these first days, from a single scan."""
+        first, last = (F.lit(day.isoformat()).cast("date") for day in (min(months), max(months)))
         start, end = (
             F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-            for day in (first_day, F.add_months(first_day, 1))
+            for day in (first, F.add_months(last, 1))
         )
-        # A plain range on the column lets the scan skip the files and row groups of other months.
-        arrived = records.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        self.table.write(score_features(name_features(arrived.distinct())), _batch_number(month))
+        batch, batches = _batch_of(utc_day("received_at")), _batch_numbers(months)
+        # A plain range on the column lets the scan skip files, where they are clustered by time.
+        in_range = (F.col("received_at") >= start) & (F.col("received_at") < end)
+        arrived = records.where(in_range & batch.isin(batches)).distinct()
+        self.table.write_several(score_features(name_features(arrived)), batch, batches)
 
     def read(self) -> DataFrame:
         """All stored records."""
@@ -80,5 +79,9 @@ class MonthlyAnalysis:
         )
 
 
-def _batch_number(month: date) -> int:
-    return month.year * 100 + month.month
+def _batch_of(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _batch_numbers(months: Sequence[date]) -> list[int]:
+    return [month.year * 100 + month.month for month in months]

@@ -24,7 +24,7 @@ SCORED_NAMES_SCHEMA = (
 
 
 class ScoredNames:
-    """One scored name per record. Corrections may be merged in any order and more than once."""
+    """One scored name per record. Records and corrections may come in any order, repeatedly."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -33,11 +33,22 @@ class ScoredNames:
         )
         self.rejected = BatchTable(spark, f"{path}/rejected", TABLE_SCHEMAS["name_corrections"])
 
-    def initialise(self, records: DataFrame) -> None:
-        """Store the scored records, unless an earlier run has done so."""
-        if not self.table.exists():
-            once = once_per_record(records, "source_id", "name")
+    def add_records(self, records: DataFrame) -> None:
+        """Store the records that the table lacks, ranked below every correction.
+
+        A record whose correction came first keeps that name, or stays erased, and gains its source.
+        """
+        once = once_per_record(records, "source_id", "name")
+        if not (self.table.exists() or self.table.changes.finished()):
             self.table.create(uncorrected(score_names(once)))
+            return
+        stored = self.table.versions()
+        unseen = uncorrected(score_names(once.join(stored, "record_id", "left_anti")))
+        sources = once.select("record_id", "source_id").dropna()
+        without_source = stored.where("source_id IS NULL AND correction_id IS NOT NULL")
+        completed = without_source.drop("source_id", "changed_in").join(sources, "record_id")
+        changes = completed.unionByName(unseen.withColumn("is_deleted", F.lit(False)))
+        self.table.apply(changes, self.table.next_batch())
 
     def merge(self, corrections: DataFrame) -> None:
         """Update, insert or delete the corrected records, and set invalid corrections aside."""
