@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.functions.common import as_column
+from namesift.functions.common import as_column, comparable_columns, holds
 from namesift.functions.parts import NAME_PARTS, middle_pattern_counts, name_has_space
 from namesift.operators.distributions import length_density, length_histogram, value_length_counts
 from namesift.operators.listings import preview
@@ -57,6 +57,8 @@ def audit_name_parts(
     require_text(source, *given, table=table or path)
     require_not_read_from(source, output)
     people = _name_parts(source, given)
+    # Rows with names come first. Among them a digest of the row picks, which nothing can reorder.
+    telling_first = [~is_named(first, last), F.xxhash64(*comparable_columns(source))]
 
     spaces = F.count_if(name_has_space(*NAME_PARTS)).alias("space_rows")
     figures = people.agg(*length_statistics(), spaces, *middle_pattern_counts("middle_name"))
@@ -64,7 +66,7 @@ def audit_name_parts(
         {
             "statistics": figures,
             "input_schema": small_table(spark, source.dtypes, "column_name string, type string"),
-            "first_rows": preview(source, n=10, order_by=given),
+            "first_rows": preview(source, n=10, order_by=telling_first),
             "names_with_spaces": names_with_spaces(people),
             "length_histogram": length_histogram(value_length_counts(people, "first_name")),
         },
@@ -75,7 +77,7 @@ def audit_name_parts(
     first_features = part_features(_name_parts(first_rows, given))
     saved |= save_all(
         {
-            "input_preview": preview(first_rows, n=5, order_by=given),
+            "input_preview": preview(first_rows, n=5, order_by=telling_first),
             "feature_preview": first_features.select(*PREVIEWED_FEATURES),
             "length_outliers": length_outliers(people, bounds=statistics),
             "middle_name_patterns": middle_pattern_rows(statistics),
@@ -86,6 +88,11 @@ def audit_name_parts(
     return PartsAudit(report=_report(statistics, saved["length_outliers"]), **saved)
 
 
+def is_named(first: str = "first_name", last: str = "last_name") -> Column:
+    """Whether both columns hold a letter."""
+    return holds(as_column(first).rlike(r"\p{L}") & as_column(last).rlike(r"\p{L}"))
+
+
 def _name_parts(source: DataFrame, columns: Sequence[str]) -> DataFrame:
     return source.select(*map(as_column, columns)).toDF(*NAME_PARTS)
 

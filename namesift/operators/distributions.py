@@ -40,7 +40,8 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     """Complete `length_counts` with a zero for every unused length between shortest and longest."""
     every_length = F.explode(F.sequence(F.min("length"), F.max("length"))).alias("length")
     empty_bins = counts.where(F.col("n") > 0).select(every_length).withColumn("n", F.lit(0))
-    return counts.unionByName(empty_bins).groupBy("length").agg(F.sum("n").alias("n"))
+    bins = counts.unionByName(empty_bins).groupBy("length").agg(F.sum("n").alias("n"))
+    return _along_axis(bins, "length")
 
 
 def length_density(
@@ -67,7 +68,12 @@ def length_density(
     distance = (F.col("x") - F.col("length")) / h
     height = F.sum(F.col("n") * F.exp(distance * distance * -0.5) / (h * math.sqrt(math.tau)))
     smoothed = F.when(height >= NEGLIGIBLE_DENSITY, height).otherwise(0.0)
-    return grid.groupBy("grid_index", "x").agg(smoothed.alias("smoothed_count"))
+    return _along_axis(grid.groupBy("grid_index", "x").agg(smoothed.alias("smoothed_count")), "x")
+
+
+def _along_axis(chart: DataFrame, axis: str) -> DataFrame:
+    """Chart data does not grow with the rows. In one partition, it keeps its order when stored."""
+    return chart.coalesce(1).sortWithinPartitions(axis)
 
 
 def length_percentiles(

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesift.functions.common import as_column
+from namesift.functions.common import ColumnOrName, as_column, comparable_columns
 from namesift.functions.names import FEATURE_TYPES
 from namesift.functions.scores import DEFAULT_PROFILE
 from namesift.operators.features import present_names
@@ -30,20 +30,37 @@ def preview(
     df: DataFrame,
     columns: Sequence[str] | None = None,
     n: int = 5,
-    order_by: Sequence[str] | None = None,
+    order_by: Sequence[ColumnOrName] | None = None,
 ) -> DataFrame:
-    """The first `n` rows by `order_by`, or by the shown columns, so the same on every run."""
-    columns = df.columns if columns is None else columns
-    first = df.orderBy(*map(as_column, order_by or columns)).limit(n)
-    return first.select(*map(as_column, columns))
+    """The first `n` rows by `order_by` and then by the shown columns, so the same on every run."""
+    shown = [as_column(column) for column in (df.columns if columns is None else columns)]
+    order = [*map(as_column, order_by or ()), *comparable_columns(df.select(shown))]
+    return df.orderBy(order).limit(n).select(shown)
 
 
-def examples(df: DataFrame, column: str = "name", n: int = 5) -> DataFrame:
-    """`n` rows picked by a digest of their name, so the same on every run.
+def examples(df: DataFrame, column: str = "name", n: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """`n` rows of each group, picked by a digest of their name, so the same on every run.
 
-    The alphabetically first names would be a poor pick, as they all start with padding or a symbol.
+    A name is shown again only if the group has fewer than `n` different ones. The alphabetically
+    first names would be a poor pick, as they all start with padding or a symbol.
     """
-    return df.orderBy(F.md5(as_column(column))).limit(n)
+    digest = F.md5(as_column(column))
+    # Spark applies this limit before the shuffle, so each task sends on only `n` names per group.
+    in_task = Window.partitionBy(*by, "_task").orderBy(digest)
+    shortlist = (
+        df.withColumn("_task", F.spark_partition_id())
+        .withColumn("_place", F.dense_rank().over(in_task))
+        .where(F.col("_place") <= n)
+        .groupBy(*map(as_column, df.columns))
+        .agg(F.least(F.count("*"), F.lit(n)).alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    )
+    if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("_copy", digest))
+        picked = shortlist.withColumn("_place", place).where(F.col("_place") <= n)
+    else:
+        picked = shortlist.orderBy("_copy", digest).limit(n)
+    return picked.select(*map(as_column, df.columns))
 
 
 def short_names(features: DataFrame, max_length: int = 2) -> DataFrame:
@@ -61,8 +78,7 @@ def flag_samples(
 ) -> DataFrame:
     """`n` names that raise each flag, picked as in `examples`, from a single scan.
 
-    `occurrences` is filled for the flags that count a character. Spark applies the limit inside
-    each task as well, so no task sends more than `n` rows per flag to the shuffle.
+    `occurrences` is filled for the flags that count a character.
     """
     values = (F.col(feature).cast("int").alias(flag) for flag, feature in flags.items())
     raised = (
@@ -70,11 +86,9 @@ def flag_samples(
         .unpivot("name", list(flags), "flag", "value")
         .where(F.col("value") > 0)
     )
-    place = F.row_number().over(Window.partitionBy("flag").orderBy(F.md5("name")))
     counted = [flag for flag, feature in flags.items() if FEATURE_TYPES[feature] == "int"]
     occurrences = F.when(F.col("flag").isin(counted), F.col("value")).alias("occurrences")
-    first = raised.withColumn("place", place).where(F.col("place") <= n)
-    return first.select("flag", "name", occurrences)
+    return examples(raised, n=n, by=["flag"]).select("flag", "name", occurrences)
 
 
 def top_anomalies(scored: DataFrame, column: str = "name", n: int = 10) -> DataFrame:

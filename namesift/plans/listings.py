@@ -54,7 +54,8 @@ def flag_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAG_SAMPLES_SQL = f"WITH featured AS MATERIALIZED {sql.FEATURED_ROWS}" + " UNION ALL ".join(
     f"""(
     SELECT '{flag}' AS flag, name, CAST({occurrences} AS INT) AS occurrences
-    FROM featured WHERE {condition} ORDER BY md5(name) LIMIT 5)"""
+    FROM featured WHERE {condition}
+    ORDER BY row_number() OVER (PARTITION BY name), md5(name) LIMIT 5)"""
     for flag, condition, occurrences in (
         ("chinese", "has_chinese", "NULL"),
         ("arabic", "has_arabic", "NULL"),

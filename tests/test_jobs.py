@@ -29,7 +29,8 @@ def test_the_name_audit_replaces_whatever_an_earlier_run_left(spark, awkward_dir
     audit = audit_names(spark, path=table_path(awkward_dir, "name_records"), output=str(tmp_path))
 
     def five_of(statement):
-        return f"SELECT name, name_length FROM ({statement}) ORDER BY md5(name) LIMIT 5"
+        return f"""SELECT name, name_length FROM ({statement})
+            ORDER BY row_number() OVER (PARTITION BY name), md5(name) LIMIT 5"""
 
     for result, statement in [
         (audit.report, jobs.NAME_ANOMALY_JOB_SQL),
@@ -89,6 +90,11 @@ def test_the_parts_audit_takes_columns_of_any_name(spark, awkward_dir, tmp_path)
         assert_matches_sql(result, statement, awkward_dir)
     assert ("Given", "string") in rows_of(audit.input_schema)
     assert (audit.input_preview.count(), audit.feature_preview.count()) == (5, 10)
+    shown = rows_of(audit.feature_preview.select("first_name", "last_name"))
+    assert all(first and last for first, last in shown) and len(set(shown)) > 3
+    assert set(rows_of(audit.input_preview.select("Given", "Family"))) <= set(shown)
+    for chart in (audit.length_histogram, audit.length_density):
+        assert rows_of(chart) == sorted(rows_of(chart))
     with pytest.raises(InputError, match="first_name"):
         audit_name_parts(spark, table="register", output=str(tmp_path))
 
@@ -153,7 +159,7 @@ def test_corrections_merge_in_any_order_and_any_number_of_times(spark, awkward_d
 
     def merge(delivered):
         names = ScoredNames(spark, str(tmp_path))
-        names.initialise(records)
+        names.add_records(records)
         names.merge(delivered)
         return names
 
@@ -170,3 +176,14 @@ def test_corrections_merge_in_any_order_and_any_number_of_times(spark, awkward_d
     invalid = """SELECT DISTINCT * FROM name_corrections
         WHERE coalesce(change_kind, '') NOT IN ('set', 'erase')"""
     assert_matches_sql(names.rejected.read(), invalid, awkward_dir)
+
+
+def test_a_merge_on_grown_records_equals_a_fresh_one(spark, awkward_dir, tmp_path):
+    records, corrections = read_tables(spark, awkward_dir, "name_records", "name_corrections")
+    for delivered in (records.where("record_id % 2 = 0"), records, records):
+        names = ScoredNames(spark, f"{tmp_path}/names[1]{{a,b}}")
+        names.add_records(delivered)
+        added = names.table.changes.read_newest().count()
+        names.merge(corrections)
+    assert added == 0
+    assert_matches_sql(names.read(), jobs.MERGE_NAME_CORRECTIONS_SQL, awkward_dir)

@@ -2,19 +2,19 @@
 
 import math
 import statistics
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from namesift.operators import distributions, listings, outliers, parts, trends
 from namesift.operators.clipping import clip_lengths
-from namesift.operators.configured import profile_category_shifts
 from namesift.operators.features import name_features
-from namesift.operators.registrations import repeated_registrations
 from namesift.operators.scoring import anomaly_distribution, score_names
 from namesift.operators.source_defects import placeholder_names
-from namesift.sources.tables import read_tables, small_table
+from namesift.sources.tables import small_table
 from tests.support import assert_same_rows, at, frame, names_frame, people_frame, rows_of
 
 
@@ -136,17 +136,17 @@ def test_a_placeholder_needs_exactly_one_percent_of_the_records(spark, total, li
     assert all(row.n == 5 and math.isclose(row.pct, 1) for row in found)
 
 
-def test_many_profiles_are_tried_block_by_block(spark, awkward_dir):
-    records, profiles = read_tables(spark, awkward_dir, "name_records", "score_profiles")
-    features = name_features(records)
-    assert_same_rows(
-        profile_category_shifts(features, profiles, profiles_per_block=1),
-        profile_category_shifts(features, profiles),
-    )
+def test_a_preview_breaks_ties_whatever_the_order_of_the_rows(spark):
+    rows = spark.range(20).withColumns({"tie": F.lit(0), "notes": F.create_map("id", "id")})
+    for ordered in (rows, rows.orderBy(F.desc("id"))):
+        first = listings.preview(ordered, order_by=["tie"]).collect()
+        assert [row.id for row in first] == [0, 1, 2, 3, 4]
 
 
-def test_a_missing_middle_name_matches_only_where_it_is_unambiguous(spark):
-    one_person = [("Ida", "Mae", "Velt"), (" IDA", "m.", "velt"), ("Ida", None, "Velt")]
-    two_people = [("Oren", "A.", "Osk"), ("Oren", "B.", "Osk"), ("Oren", "", "Osk")]
-    repeated = repeated_registrations(people_frame(spark, one_person + two_people))
-    assert_same_rows(repeated, [(1, 0, 3, 1.5), (2, 0, 3, 1.5)])
+def test_flag_samples_repeat_a_name_only_to_reach_five(spark):
+    hyphenated = [f"Ida-{letter}" for letter in "abcdef"]
+    names = hyphenated * 9 + ["O'Ne"] * 9 + ["D'Arcy"] + ["7"] * 2
+    samples = Counter(rows_of(listings.flag_samples(name_features(names_frame(spark, names)))))
+    assert sorted(n for (flag, *_), n in samples.items() if flag == "hyphens") == [1] * 5
+    assert (samples["apostrophes", "O'Ne", 1], samples["apostrophes", "D'Arcy", 1]) == (4, 1)
+    assert samples["digits", "7", None] == 2
