@@ -34,9 +34,9 @@ SCRIPTS = {
     "latin": chars.ASCII_LETTERS + chars.ACCENTS,
 }
 
-# Latin and Cyrillic letters that look the same, in matching order.
-LATIN_TWINS = "ABCEHKMOPTXaceopxy"
-CYRILLIC_TWINS = "АВСЕНКМОРТХасеорху"
+# Latin letters and the letters of the main Cyrillic block that look the same, in matching order.
+LATIN_TWINS = "ABCEHIJKMOPSTXYacehijopsxyËÏëï"
+CYRILLIC_TWINS = "АВСЕНІЈКМОРЅТХҮасеһіјорѕхуЁЇёї"
 
 # Class bodies of the checks that can recognise a character; the first that does takes it.
 CHECKED_CLASSES = {

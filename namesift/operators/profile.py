@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,14 +123,17 @@ def column_overview(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def sample_file_rows(parquet_rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row of a table read from Parquet with the given probability.
+def sample_file_rows(rows: DataFrame, root: str, fraction: float, seed: int = 0) -> DataFrame:
+    """Keep each row of a table read from the Parquet path `root` with the given probability.
 
-    A row is drawn by its file and its position there. Unlike `DataFrame.sample`, this gives the
-    same rows however Spark splits the files, and equal rows are still drawn independently.
+    A row is drawn by its file's path below the root and its position there. Unlike
+    `DataFrame.sample`, this gives the same rows however Spark splits the files and wherever the
+    table is moved, and equal rows are still drawn independently.
     """
-    place = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
-    return parquet_rows.where(uniform_hash(F.lit(seed), *place) < fraction)
+    table = quote(PurePosixPath(root).name, safe="=")
+    below_root = F.substring_index(F.concat("_metadata.file_path", F.lit("/")), f"/{table}/", -1)
+    place = (below_root, "_metadata.file_size", "_metadata.row_index")
+    return rows.where(uniform_hash(F.lit(seed), *place) < fraction)
 
 
 def sampled_quality_profile(sample: DataFrame, column: str = "name") -> DataFrame:

@@ -11,7 +11,7 @@ from namesift.functions.parts import NAME_PARTS
 from namesift.operators import profile
 from namesift.operators.features import name_features
 from namesift.plans import sql
-from namesift.sources.tables import read_table
+from namesift.sources.tables import read_table, table_path
 
 
 def total_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ FROM ({_PAIR_COUNTS_SQL})"""
 
 def sampled_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of the 13 metrics from a repeatable random tenth of the rows."""
-    sample = profile.sample_file_rows(read_table(spark, data_dir, "name_records"), 0.1)
+    records = read_table(spark, data_dir, "name_records")
+    sample = profile.sample_file_rows(records, table_path(data_dir, "name_records"), 0.1)
     return profile.sampled_quality_profile(sample)
 
 

@@ -11,7 +11,7 @@ from namesift.operators.sketches import approx_distinct_names, approx_frequent_n
 from namesift.plans import profiles
 from namesift.sources.tables import read_table
 from tests import naive
-from tests.support import assert_same_rows, names_frame, rows_of, stored_rows
+from tests.support import assert_same_rows, at, names_frame, rows_of, stored_rows, write_folder
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -118,3 +118,15 @@ def test_the_review_sample_is_even_weighted_and_repeatable(spark, data_dir):
         assert abs(mean_rank - (len(ids) - 1) / 2) <= 0.15 * len(ids)
     reordered = category_review_sample(records.repartition(5, "name"))
     assert_same_rows(reordered, list(map(tuple, sample)))
+
+
+def test_equal_files_in_partition_folders_are_sampled_independently(spark, tmp_path):
+    # Every file is the same, so a draw by file name would take the same positions in all of them.
+    rows = [(i, "Ida" if i % 2 else "7", 1, 1, None, at()) for i in range(100)]
+    for part in range(200):
+        write_folder(tmp_path / "name_records.parquet" / f"part={part}", {"name_records": rows})
+        file = next((tmp_path / "name_records.parquet" / f"part={part}").iterdir())
+        file.rename(file.with_name("part-0.parquet"))
+    digits = profiles.sampled_quality_profile(spark, str(tmp_path)).where("metric = 'with_digits'")
+    [(_, sample_n, _, pct)] = digits.collect()
+    assert abs(sample_n - 2000) <= 213 and abs(pct - 50) < 5.7

@@ -1,6 +1,7 @@
 """Cleaning, splitting and parsing. All input is made up, and much of it is damaged on purpose."""
 
 import json
+import unicodedata
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,3 +124,21 @@ def test_look_alike_letters_take_the_reading_that_the_data_knows(spark):
         (either_script, cyrillic_word, 1, 1),
         (only_latin, "Velo", 1, 0),
     ]
+
+
+def test_every_cyrillic_lookalike_is_repaired_in_a_latin_word(spark):
+    # Latin letters, each with the Unicode name of the Cyrillic letter that passes for it.
+    both_cases = {"a": "A", "c": "ES", "e": "IE", "ë": "IO", "i": "BYELORUSSIAN-UKRAINIAN I"}
+    both_cases |= {"ï": "YI", "j": "JE", "o": "O", "p": "ER", "s": "DZE", "x": "HA"}
+    twins = both_cases | {letter.upper(): name for letter, name in both_cases.items()}
+    twins |= {"B": "VE", "H": "EN", "K": "KA", "M": "EM", "T": "TE", "Y": "STRAIGHT U"}
+    twins |= {"h": "SHHA", "y": "U"}
+
+    def cyrillic(letter):
+        case = "SMALL" if letter.islower() else "CAPITAL"
+        return unicodedata.lookup(f"CYRILLIC {case} LETTER {twins[letter]}")
+
+    expected = {f"Vl{cyrillic(letter)}": f"Vl{letter}" for letter in twins}
+    expected |= {f"Жл{letter}": f"Жл{cyrillic(letter)}" for letter in twins}
+    repairs = lookalike_letter_repairs(names_frame(spark, list(expected)))
+    assert dict(repairs.select("word", "repaired_word").collect()) == expected
