@@ -2,81 +2,137 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from namesift.functions.common import ColumnOrName, as_column
 from namesift.functions.names import name_key, name_trimmed
+from namesift.functions.text import code_points
 from namesift.operators.joins import Lookup
 from namesift.operators.parts import MAX_PLAUSIBLE_AGE
 from namesift.workspace import pin
 
+# What forms and clerks put where a name is not known, in lower case.
+FILLERS = ("fnu", "lnu", "n.a.", "n/a", "nmi", "nmn", "none", "null", "unknown")
+
+# A match is reported only if fewer people than this would fit it by pure chance.
+MAX_CHANCE_NAMESAKES = 0.02
+
+# Shorter names that differ by one letter, such as Jan and Jon, are usually different names.
+MIN_LENGTH_FOR_TYPO = 5
+
 IDENTITY = ["first", "last", "age"]
+MIDDLE = ["letter", "middle"]
+
+
+def given_name(value: ColumnOrName) -> Column:
+    """The trimmed value, or null if it is a filler or has no letter."""
+    is_name = as_column(value).rlike(r"\p{L}") & ~name_key(value).isin(*FILLERS)
+    return F.when(is_name, name_trimmed(value))
+
+
+def is_initials(name: ColumnOrName) -> Column:
+    """Whether a given name is only single letters, as in "M", "M." and "M. J."."""
+    return ~as_column(name).rlike(r"\p{L}\p{M}*\p{L}")
+
 
+def repeated_registrations(
+    people: DataFrame, max_chance: float = MAX_CHANCE_NAMESAKES
+) -> DataFrame:
+    """The rows of `registration_groups` that register somebody again."""
+    return registration_groups(people, max_chance).where("person_id != original_id")
 
-def repeated_registrations(people: DataFrame) -> DataFrame:
-    """Each later registration of a person, with `first_person_id` and their `registrations_n`.
 
-    Registrations match if first name, last name and age agree, ignoring case and padding, and the
-    middle names start with the same letter. One without a middle name joins its namesakes if these
-    all have one letter. `chance_namesakes` is how many people would share the name and age by pure
-    chance: the further below 1, the surer the match.
+def registration_groups(people: DataFrame, max_chance: float = MAX_CHANCE_NAMESAKES) -> DataFrame:
+    """Each `person_id` of somebody with several, with the lowest of them as `original_id`.
+
+    Registrations match if first name, last name and a plausible age agree, ignoring case and
+    padding, and the middle names do not conflict. Fillers count as missing. Full middle names must
+    be equal, or one typo from the earliest with their first letter. An initial joins the full name
+    that it fits, and a missing middle name joins its namesakes, unless there is a choice.
+
+    `chance_namesakes` is how many other people would fit all that a registration says by pure
+    chance. Above `max_chance` it proves nothing and stands alone, so that coincidences do not take
+    over as the register grows.
     """
     keyed = _identities(people)
-    repeated = Lookup(
-        _with_chance_namesakes(pin(_repeated_identities(keyed)), keyed),
-        [*IDENTITY, "letter"],
-        null_is_key=True,
-    )
-    return (
-        repeated.attach(keyed, "inner")
-        .where(F.col("person_id") != F.col("first_person_id"))
-        .select("person_id", "first_person_id", "registrations_n", "chance_namesakes")
+    variants = _with_chance_namesakes(pin(_namesake_variants(keyed)), keyed)
+    person = Window.partitionBy(*IDENTITY, "person")
+    groups = variants.where(F.col("chance_namesakes") <= max_chance).select(
+        *IDENTITY,
+        *MIDDLE,
+        F.min("lowest_id").over(person).alias("original_id"),
+        F.sum("n").over(person).alias("registrations_n"),
+        "chance_namesakes",
     )
+    groups = Lookup(groups.where("registrations_n > 1"), [*IDENTITY, *MIDDLE], null_is_key=True)
+    return groups.attach(keyed, "inner").drop(*IDENTITY, *MIDDLE)
 
 
 def _identities(people: DataFrame) -> DataFrame:
-    is_named = (name_trimmed("first_name") != "") & (name_trimmed("last_name") != "")
-    return people.where(is_named & F.col("age").between(0, MAX_PLAUSIBLE_AGE)).select(
+    middle = F.lower(given_name("middle_name"))
+    keyed = people.where(F.col("age").between(0, MAX_PLAUSIBLE_AGE)).select(
         "person_id",
-        name_key("first_name").alias("first"),
-        name_key("last_name").alias("last"),
+        F.lower(given_name("first_name")).alias("first"),
+        F.lower(given_name("last_name")).alias("last"),
         F.col("age").cast("string"),
-        F.regexp_substr(F.lower("middle_name"), F.lit(r"\p{L}")).alias("letter"),
+        F.regexp_substr(middle, F.lit(r"\p{L}")).alias("letter"),
+        F.when(~is_initials(middle), middle).alias("middle"),
     )
+    return keyed.dropna(subset=IDENTITY)
 
 
-def _repeated_identities(keyed: DataFrame) -> DataFrame:
-    """One row per identity and middle letter that belongs to somebody registered repeatedly."""
-    per_letter = keyed.groupBy(*IDENTITY, "letter").agg(
+def _namesake_variants(keyed: DataFrame) -> DataFrame:
+    """One row per shared identity and middle name, with the `person` that it is taken to mean."""
+    variants = keyed.groupBy(*IDENTITY, *MIDDLE).agg(
         F.count("*").alias("n"), F.min("person_id").alias("lowest_id")
     )
-    # These windows hold one row per letter, however many people share a name.
-    namesakes = Window.partitionBy(*IDENTITY)
-    only_letter = F.when(F.count("letter").over(namesakes) == 1, F.max("letter").over(namesakes))
-    person = Window.partitionBy(*IDENTITY, "assumed_letter")
+    # These windows hold one row per spelling, however many people share a name.
+    namesakes, same_letter = Window.partitionBy(*IDENTITY), Window.partitionBy(*IDENTITY, "letter")
+    middle, earliest = F.col("middle"), F.col("earliest")
+    first_full = F.min_by(middle, F.when(middle.isNotNull(), F.col("lowest_id")))
     return (
-        per_letter.withColumn("assumed_letter", F.coalesce("letter", only_letter))
-        .select(
-            *IDENTITY,
-            "letter",
-            F.min("lowest_id").over(person).alias("first_person_id"),
-            F.sum("n").over(person).alias("registrations_n"),
-        )
-        .where(F.col("registrations_n") > 1)
+        variants.withColumn("namesakes_n", F.sum("n").over(namesakes))
+        .where("namesakes_n > 1")
+        .withColumn("earliest", first_full.over(same_letter))
+        .withColumn("full", F.when(_is_typo(middle, earliest), earliest).otherwise(middle))
+        .withColumn("named", F.coalesce("full", _only_value("full", same_letter), "letter"))
+        .withColumn("person", F.coalesce("named", _only_value("named", namesakes)))
+        .drop("earliest", "full", "named")
     )
 
 
-def _with_chance_namesakes(identities: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Multiply the size of the register by the share that each value of the identity has in it."""
-    counts = keyed.unpivot([], IDENTITY, "field", "value").groupBy("field", "value").count()
-    # Names used once cannot repeat. All ages stay, as their counts add up to the register's size.
+def _only_value(column: str, window: WindowSpec) -> Column:
+    lowest = F.min(column).over(window)
+    return F.when(lowest == F.max(column).over(window), lowest)
+
+
+def _is_typo(a: Column, b: Column) -> Column:
+    """Whether one letter is added, dropped, changed or out of place."""
+    same_letters = F.sort_array(code_points(a)) == F.sort_array(code_points(b))
+    edits = F.levenshtein(a, b, 2)
+    is_long = F.greatest(F.length(a), F.length(b)) >= MIN_LENGTH_FOR_TYPO
+    return is_long & ((edits == 1) | ((edits == 2) & same_letters))
+
+
+def _with_chance_namesakes(variants: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Multiply the register's size by the share that others have in each value of a variant."""
+    values = keyed.unpivot([], [*IDENTITY, *MIDDLE], "field", "value").dropna()
+    counts = values.groupBy("field", "value").count()
+    # Nobody else has a value used once. All ages stay, as they add up to the register's size.
     is_age = F.col("field") == "age"
-    counts = Lookup(counts.where(is_age | (F.col("count") > 1)), ["field", "value"])
+    counts = Lookup(counts.where(is_age | (F.col("count") > 1)), ["field", "value"], True)
     size = counts.rows.where(is_age).agg(F.sum("count")).first()[0]
 
-    rated = identities.withColumn("chance_namesakes", F.lit(size).cast("double"))
-    for field in IDENTITY:
-        counted = counts.attach(rated.withColumns({"field": F.lit(field), "value": F.col(field)}))
-        narrowed = F.col("chance_namesakes") * F.col("count") / size
+    middle_field = F.when(F.col("middle").isNull(), "letter").otherwise("middle")
+    evidence = [(F.lit(field), F.col(field)) for field in IDENTITY]
+    evidence.append((middle_field, F.coalesce("middle", "letter")))
+    others = F.greatest(F.col("count") - F.col("namesakes_n"), F.lit(0))
+    share = F.when(F.col("value").isNull(), 1.0).otherwise(others / size)
+    rated = variants.withColumn("chance_namesakes", F.lit(size).cast("double"))
+    for field, value in evidence:
+        counted = counts.attach(rated.withColumns({"field": field, "value": value}))
+        narrowed = F.col("chance_namesakes") * share
         rated = counted.withColumn("chance_namesakes", narrowed).select(rated.columns)
     return rated

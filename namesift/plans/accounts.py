@@ -57,24 +57,6 @@ def repeated_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return registrations.repeated_registrations(read_table(spark, data_dir, "people"))
 
 
-REPEATED_REGISTRATIONS_SQL = rf"""
-WITH keyed AS (
-    SELECT person_id, age, {sql.lower_trimmed("first_name")} AS a,
-        {sql.lower_trimmed("last_name")} AS b,
-        nullif(regexp_extract({sql.lower_trimmed("middle_name")}, '\p{{L}}'), '') AS letter
-    FROM people WHERE a IS NOT NULL AND b IS NOT NULL AND age BETWEEN 0 AND 119),
-rated AS (
-    SELECT *,
-        CASE WHEN count(DISTINCT letter) OVER (PARTITION BY a, b, age) > 1 THEN letter END AS kin,
-        count(*) OVER (PARTITION BY a) * count(*) OVER (PARTITION BY b)
-            * count(*) OVER (PARTITION BY age) / pow(count(*) OVER (), 2) AS chance_namesakes
-    FROM keyed)
-SELECT person_id, min(person_id) OVER person AS first_person_id,
-    count(*) OVER person AS registrations_n, chance_namesakes
-FROM rated WINDOW person AS (PARTITION BY a, b, age, kin)
-QUALIFY person_id <> first_person_id"""
-
-
 def swapped_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """People whose first and last names were probably entered in each other's column."""
     return accounts.swapped_name_parts(read_table(spark, data_dir, "people"))
