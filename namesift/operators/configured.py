@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from namesift.operators.joins import with_source
 from namesift.operators.rows import where_computed
 from namesift.operators.scoring import score_features, score_names
 
-# How many profiles are sent to every task at once; more than these are tried block by block.
-PROFILES_PER_BLOCK = 10_000
-
 
 def configured_scores(records: DataFrame, sources: DataFrame, profiles: DataFrame) -> DataFrame:
     """Score each record with its source's profile, or with the defaults and a null `profile_id`."""
@@ -24,27 +19,20 @@ def configured_scores(records: DataFrame, sources: DataFrame, profiles: DataFram
     return scored.select(*records.columns, "profile_id", "anomaly_score", "anomaly_category")
 
 
-def profile_category_shifts(
-    features: DataFrame, profiles: DataFrame, profiles_per_block: int = PROFILES_PER_BLOCK
-) -> DataFrame:
+def profile_category_shifts(features: DataFrame, profiles: DataFrame) -> DataFrame:
     """For every profile, how many rows `n` it would move from each default category to each other.
 
     The names are first reduced to one row per combination of scored features, a few thousand rows
-    for any number of names, and the profiles are tried on those.
+    for any number of names. These are dealt out over the tasks, and a join brings every profile to
+    each task, so neither table passes through a single one.
     """
     combinations = score_features(features.groupBy(*SCORED_FEATURES).count()).withColumnRenamed(
         "anomaly_category", "default_category"
     )
-    blocks = profiles.count() // profiles_per_block + 1
-
-    def with_profiles(block: int) -> DataFrame:
-        members = profiles.where(F.pmod(F.xxhash64("profile_id"), F.lit(blocks)) == block)
-        packed = members.agg(F.collect_list(F.struct("*"))).scalar()
-        return combinations.withColumn("profiles", packed).select(
-            *SCORED_FEATURES, "count", "default_category", F.inline("profiles")
-        )
-
-    trials = reduce(DataFrame.unionByName, map(with_profiles, range(blocks)))
+    tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = combinations.withColumn("task", F.pmod(F.hash(*SCORED_FEATURES), F.lit(tasks)))
+    every_task = F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))
+    trials = dealt.join(profiles.withColumn("task", every_task).hint("merge"), "task")
     category = F.col("anomaly_category").alias("profile_category")
     return (
         score_features(trials, ScoreProfile.from_columns())

@@ -11,6 +11,7 @@ from namesift.functions.names import name_key
 from namesift.functions.scores import name_score
 from namesift.operators.joins import Lookup
 from namesift.operators.rows import once_per_record, where_computed
+from namesift.workspace import pin
 
 
 def truncated_name_rates(records: DataFrame, sources: DataFrame) -> DataFrame:
@@ -52,14 +53,15 @@ def placeholder_names(records: DataFrame, min_records: int = 5, min_pct: float =
     keyed = keyed.withColumn("digest", F.xxhash64("name_key"))
     is_frequent = (F.col("n") >= min_records) & (F.col("n") * 100 >= F.col("total") * min_pct)
 
-    # Counting digests, copies included, can only overcount, and it needs one narrow shuffle. It
-    # leaves about 100 / min_pct candidates per source, and only these are then counted exactly.
-    rough = keyed.groupBy("source_id", "digest").agg(F.count("*").alias("n"))
-    totals = once_per_record(records, "source_id").groupBy("source_id").count()
-    totals = totals.toDF("source", "total")
+    # One narrow pass counts the records of each source and of each digest in it. That can only
+    # overcount a name, and it leaves about 100 / min_pct candidates per source to count exactly.
+    once = once_per_record(keyed, "source_id", "digest")
+    levels = once.groupingSets([["source_id", "digest"], ["source_id"]], "source_id", "digest")
+    counts = pin(levels.agg(F.count("*").alias("n")).where(F.col("n") >= min_records))
+    totals = counts.where("digest IS NULL").select("source_id", F.col("n").alias("total"))
     candidates = (
-        rough.where(F.col("n") >= min_records)
-        .join(totals, F.col("source_id").eqNullSafe(F.col("source")))
+        Lookup(totals, ["source_id"], null_is_key=True)
+        .attach(counts.where("digest IS NOT NULL"), "inner")
         .where(is_frequent)
         .select("source_id", "digest", "total")
     )

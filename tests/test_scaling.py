@@ -1,17 +1,20 @@
 """What keeps the queries fast on large, skewed data: their plans and the shared building blocks."""
 
+import gc
 import re
+import time
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from namesift.operators.joins import BROADCAST_LIMIT_SETTING, Lookup
+from namesift.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from namesift.operators.rows import with_running_totals
 from namesift.plans.catalog import all_plans
-from namesift.workspace import SHARED_FOLDER_SETTING, run_folder, shared_folder
-from tests.support import physical_plan, rows_of
+from namesift.workspace import SHARED_FOLDER_SETTING, pin, run_folder, shared_folder
+from tests.support import physical_plan, recorded_plans, rows_of
 
 PLANS = all_plans()
 
@@ -79,11 +82,54 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_dominant_key(spark, setting,
     assert max(rows) < 1.2 * 90_000 / 20
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.shuffle.partitions", 300)
+    facts = spark.range(1_000_000).select((F.col("id") % 250).alias("key"), "id")
+    joined = salted_join(facts, spark.range(250).toDF("key"), ["key"], "inner")
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count().collect()
+    assert len(tasks) == 250 and all(n > 1 for _, n in tasks)
+
+
+@pytest.mark.parametrize(
+    "name", ["incremental_analysis_export", "learned_invalid_names", "placeholder_names"]
+)
+def test_jobs_scan_the_records_twice_and_join_nothing_by_source(spark, setting, awkward_dir, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_plans(spark) as steps:
+        PLANS[name](spark, awkward_dir).collect()
+    assert sum(step.startswith("FileScan") and "name_records" in step for step in steps) == 2
+    assert not any(re.match("SortMergeJoin|ShuffledHashJoin", step) for step in steps)
+
+
+def test_profiles_are_joined_and_never_gathered(spark, awkward_dir):
+    plan = final_plan(spark, "profile_category_shifts", awkward_dir)
+    assert "SortMergeJoin" in plan and not re.search("collect_list|Subquery|Broadcast", plan)
+
+
+def test_checkpoints_are_removed_once_nothing_refers_to_them(spark):
+    def checkpoints():
+        return set(Path(shared_folder(spark)).glob("*/rdd-*"))
+
+    before, pinned = checkpoints(), pin(spark.range(3))
+    [folder] = checkpoints() - before
+    del pinned
+    for _ in range(50):
+        gc.collect()
+        spark._jvm.System.gc()
+        if not folder.exists():
+            return
+        time.sleep(0.2)
+    pytest.fail(f"{folder} is still there")
+
+
 def test_a_lookup_is_measured_in_bytes_and_not_only_in_rows(spark, setting):
     setting(BROADCAST_LIMIT_SETTING, 10_000)
     narrow, wide = (spark.range(5).withColumn("text", F.repeat(F.lit("a"), n)) for n in (10, 5000))
     assert Lookup(narrow, ["id"]).fits_in_memory
     assert not Lookup(wide, ["id"]).fits_in_memory
+    assert not Lookup(wide.withColumn("text", F.array(F.struct("text"))), ["id"]).fits_in_memory
 
 
 def test_running_totals_continue_across_ranges(spark, setting):
