@@ -50,6 +50,8 @@ def setting(spark):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic data: about 24,000 name records."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
