@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from namesift.functions.common import as_column
 from namesift.functions.scores import ScoreProfile
 from namesift.jobs.comparison import AuditTarget, compare_name_columns
+from namesift.jobs.consolidation import consolidate_people
+from namesift.jobs.gate import gate_deliveries
 from namesift.jobs.incremental import MonthlyAnalysis
 from namesift.jobs.ingest import ingest_person_lines
 from namesift.jobs.merge import ScoredNames
 from namesift.jobs.name_audit import audit_names
 from namesift.jobs.parts_audit import audit_name_parts
+from namesift.jobs.purge import purge_erased_records
+from namesift.jobs.report import publish_audit_report
 from namesift.jobs.training import train_name_classifier
 from namesift.plans.catalog import all_plans
 from namesift.session import build_session
@@ -43,9 +47,8 @@ STREAMS = {
     "correction-queue": CorrectionQueue,
 }
 
-# How much of a table is printed. Stored results are always complete.
-SHOWN_ROWS = 40
-SHOWN_WIDTH = 60
+# How many rows of a table are printed unless --rows is given. Stored results are always complete.
+SHOWN_ROWS = 200
 SHOWN_NUMBERS = "0.####"
 
 Arguments = argparse.Namespace
@@ -77,7 +80,7 @@ def _audit_names(spark: SparkSession, args: Arguments) -> None:
         profile=ScoreProfile(**dict(args.set)),
     )
     for title in ("report", "flag_samples", "short_names", "long_names", "top_anomalies"):
-        _show(title, getattr(audit, title))
+        _show(args, title, getattr(audit, title))
 
 
 def _audit_parts(spark: SparkSession, args: Arguments) -> None:
@@ -92,20 +95,20 @@ def _audit_parts(spark: SparkSession, args: Arguments) -> None:
         output=args.output,
     )
     for result in fields(audit):
-        _show(result.name, getattr(audit, result.name))
+        _show(args, result.name, getattr(audit, result.name))
 
 
 def _compare(spark: SparkSession, args: Arguments) -> None:
-    """Compare the name columns of several tables."""
+    """Compare name columns of several tables, and store that if an output folder is given."""
     targets = [AuditTarget(name, columns.split(",")) for name, columns in args.table]
     targets += [AuditTarget(path, columns.split(","), path) for path, columns in args.path]
-    _show("comparison", compare_name_columns(spark, targets))
+    _show(args, "comparison", _stored_if_asked(args, compare_name_columns(spark, targets)))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load delivered CSV lines and quarantine the broken ones."""
     ingestion = ingest_person_lines(read_table(spark, args.data, "person_lines"), args.output)
-    _show("lines", ingestion.lines.groupBy("status").count().orderBy("status"))
+    _show(args, "lines", ingestion.lines.groupBy("status").count().orderBy("status"))
 
 
 def _update_analysis(spark: SparkSession, args: Arguments) -> None:
@@ -116,11 +119,37 @@ def _update_analysis(spark: SparkSession, args: Arguments) -> None:
 
 
 def _merge_corrections(spark: SparkSession, args: Arguments) -> None:
-    """Merge staff corrections into the stored table of scored names."""
+    """Merge new records and staff corrections into the stored table of scored names."""
     names = ScoredNames(spark, args.output)
-    names.initialise(read_table(spark, args.data, "name_records"))
+    names.add_records(read_table(spark, args.data, "name_records"))
     names.merge(read_table(spark, args.data, "name_corrections"))
-    _show("changed_records", names.last_merge())
+    _show(args, "changed_records", names.last_merge())
+
+
+def _gate(spark: SparkSession, args: Arguments) -> None:
+    """Publish the records that pass the quality gate, and quarantine the others."""
+    gated = gate_deliveries(read_table(spark, args.data, "name_records"), args.output)
+    held = gated.decisions.where(F.col("decision") == "held")
+    _show(args, "held_deliveries", held.orderBy("received_day", "source_id"))
+
+
+def _purge(spark: SparkSession, args: Arguments) -> None:
+    """Remove erased records from the two exports in an audit's output folder."""
+    account = purge_erased_records(read_table(spark, args.data, "name_corrections"), args.output)
+    _show(args, "purged", account.where("erased_records > 0").orderBy("folder", "source_id"))
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge repeated registrations into a master register."""
+    tables = read_tables(spark, args.data, "people", "name_records")
+    register = consolidate_people(*tables, args.output).register
+    _show(args, "people_by_accounts", register.groupBy("accounts_n").count().orderBy("accounts_n"))
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Run both audits and publish them as one report."""
+    entries = publish_audit_report(spark, args.data, args.output)
+    _show(args, "report_entries", entries.groupBy("section").count().orderBy("section"))
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
@@ -128,7 +157,7 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     tables = read_tables(spark, args.data, "name_records", "name_reviews")
     training = train_name_classifier(*tables, args.output)
     training.classifier.save(spark, f"{args.output}/classifier")
-    _show("test_quality", training.quality)
+    _show(args, "test_quality", training.quality)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +165,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job = STREAMS[args.name](spark, args.output)
     inputs = job.open_inputs(args.data)
     if args.every is None:
-        _show(args.name, job.catch_up(*inputs).read())
+        _show(args, args.name, job.catch_up(*inputs).read())
     else:
         job.start(*inputs, every=args.every)
         # A stream may be ended at any moment, so Ctrl-C needs no clean-up and no traceback.
@@ -146,8 +175,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and store its result if an output folder is given."""
-    result = all_plans()[args.name](spark, args.data)
-    _show(args.name, save(result, args.output, "errorifexists") if args.output else result)
+    _show(args, args.name, _stored_if_asked(args, all_plans()[args.name](spark, args.data)))
+
+
+def _stored_if_asked(args: Arguments, result: DataFrame) -> DataFrame:
+    return save(result, args.output, "errorifexists") if args.output else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -159,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=_summary(run), description=_summary(run))
         added.set_defaults(run=run)
+        added.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to print per table")
         for folder in folders:
             added.add_argument(folder, required=True, metavar="FOLDER")
         return added
@@ -189,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest, "--data", "--output")
     command("update-analysis", _update_analysis, "--data", "--output")
     command("merge-corrections", _merge_corrections, "--data", "--output")
+    command("gate", _gate, "--data", "--output")
+    command("purge", _purge, "--data", "--output")
+    command("consolidate", _consolidate, "--data", "--output")
+    command("report", _report, "--data", "--output")
     command("train", _train, "--data", "--output")
 
     stream = command("stream", _stream, "--data", "--output")
@@ -197,7 +234,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "--data")
     query.add_argument("name", choices=all_plans(), metavar="NAME", help="see the list command")
-    query.add_argument("--output", metavar="FOLDER", help="a folder that does not exist yet")
+    for printing in (compare, query):
+        printing.add_argument("--output", metavar="FOLDER", help="a folder that does not exist yet")
     return parser
 
 
@@ -213,11 +251,11 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _show(title: str, table: DataFrame) -> None:
+def _show(args: Arguments, title: str, table: DataFrame) -> None:
     rounded = {
         name: F.call_function("format_number", as_column(name), F.lit(SHOWN_NUMBERS))
         for name, sql_type in table.dtypes
         if sql_type == "double"
     }
     print(title.replace("_", " ").capitalize())
-    table.withColumns(rounded).show(SHOWN_ROWS, truncate=SHOWN_WIDTH)
+    table.withColumns(rounded).show(args.rows, truncate=False)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,16 @@ def rejected_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.where(~holds(_is_valid())).distinct()
 
 
-def deciding_corrections(corrections: DataFrame) -> DataFrame:
-    """The latest valid correction of each record, with `is_deleted` true if it erases."""
+def deciding_corrections(corrections: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The latest valid correction per record and group, with `is_deleted` true if it erases."""
     valid = corrections.where(_is_valid()).select(
         "record_id",
+        *by,
         *CORRECTION_ORDER,
         (F.col("change_kind") == "erase").alias("is_deleted"),
         "new_name",
     )
-    return latest_per_key(valid, ["record_id"], CORRECTION_ORDER)
+    return latest_per_key(valid, ["record_id", *by], CORRECTION_ORDER)
 
 
 def uncorrected(records: DataFrame) -> DataFrame:

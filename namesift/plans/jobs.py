@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesift.functions.scores import ScoreProfile
-from namesift.jobs import ingest
+from namesift.jobs import consolidation, gate, ingest, purge, report
 from namesift.jobs.comparison import AuditTarget, compare_name_columns
 from namesift.jobs.incremental import MonthlyAnalysis
 from namesift.jobs.merge import ScoredNames
@@ -18,7 +18,7 @@ from namesift.jobs.parts_audit import audit_name_parts
 from namesift.operators.configured import category_changes
 from namesift.operators.features import name_features
 from namesift.operators.scoring import score_features
-from namesift.plans import lengths, profiles, scores, sql
+from namesift.plans import lengths, listings, parts, profiles, scores, sql
 from namesift.sources import exports
 from namesift.sources.tables import load_table, read_table, table_path
 from namesift.workspace import run_folder
@@ -166,7 +166,7 @@ FROM {sql.SCORED_RECORDS} GROUP BY 1"""
 def merge_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored records, merge the staff corrections into them, and return the table."""
     names = ScoredNames(spark, run_folder(spark, "scored-names"))
-    names.initialise(read_table(spark, data_dir, "name_records"))
+    names.add_records(read_table(spark, data_dir, "name_records"))
     names.merge(read_table(spark, data_dir, "name_corrections"))
     return names.read()
 
@@ -176,5 +176,81 @@ SELECT record_id, source_id, name, anomaly_score, anomaly_category, correction_i
 FROM {sql.CORRECTED_RECORDS}"""
 
 
+def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back spoiled deliveries and HIGH records, publish the rest, and account for both."""
+    records = read_table(spark, data_dir, "name_records")
+    return gate.gate_deliveries(records, run_folder(spark, "gate")).account()
+
+
+DELIVERY_QUALITY_GATE_SQL = f"""
+SELECT source_id, received_day, n, suspect_n, decision, n - withheld AS published_n,
+    withheld AS quarantined_n
+FROM (
+    SELECT source_id, {sql.utc_day("received_at")} AS received_day, count(*) AS n,
+        count(*) FILTER (anomaly_score >= 4) AS suspect_n,
+        if(suspect_n >= 5 AND 2 * suspect_n > n, 'held', 'passed') AS decision,
+        if(decision = 'held', n, count(*) FILTER (anomaly_score >= 7)) AS withheld
+    FROM {sql.SCORED_RECORDS} GROUP BY 1, 2)"""
+
+
+def purge_erased_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both exports, remove the erased records from them, and account for what went."""
+    folder = run_folder(spark, "exports")
+    analysis = exports.export_analysis(
+        _features(spark, data_dir), f"{folder}/{exports.ANALYSIS_FOLDER}"
+    )
+    exports.export_high_priority(
+        score_features(analysis), f"{folder}/{exports.HIGH_PRIORITY_FOLDER}"
+    )
+    return purge.purge_erased_records(read_table(spark, data_dir, "name_corrections"), folder)
+
+
+PURGE_ERASED_RECORDS_SQL = f"""
+SELECT folder, source_id, count(*) AS before_n,
+    count(DISTINCT record_id) FILTER (erased) AS erased_records,
+    count(*) FILTER (NOT erased) AS kept_n,
+    CAST(coalesce(sum(name_length) FILTER (NOT erased), 0) AS BIGINT) AS kept_length
+FROM (
+    SELECT source_id, record_id, name_length, coalesce(change_kind = 'erase', false) AS erased,
+        unnest(if(anomaly_score >= 7, ['analysis', 'high_priority'], ['analysis'])) AS folder
+    FROM {sql.SCORED_ROWS} LEFT JOIN {sql.DECIDING_CORRECTIONS} USING (record_id))
+GROUP BY folder, source_id"""
+
+
+def consolidate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge repeated registrations into a master register, and map accounts and records to it."""
+    people, records = (read_table(spark, data_dir, name) for name in ("people", "name_records"))
+    return consolidation.consolidate_people(people, records, run_folder(spark, "masters")).register
+
+
+def publish_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both audits as a report for people to read, and return its lists and chart data."""
+    return report.publish_audit_report(spark, data_dir, run_folder(spark, "report"))
+
+
+_FIRST, _MIDDLE, _LAST = (f"coalesce({part}_name, '')" for part in ("first", "middle", "last"))
+_FULL_NAME = f"concat_ws('|', {_FIRST}, {_MIDDLE}, {_LAST})"
+_NAMED_PEOPLE = r"""SELECT * FROM people WHERE regexp_matches(first_name, '\pL')
+    AND regexp_matches(last_name, '\pL') ORDER BY person_id LIMIT 10"""
+_PATTERN_ORDER = "pattern <> 'Middle Initial', pattern"
+PUBLISH_AUDIT_REPORT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{section}' AS section, row_number() OVER (ORDER BY {order}, label NULLS FIRST) AS place,
+        label, axis AS x, value
+    FROM (SELECT *, {label}::VARCHAR AS label, {x}::DOUBLE AS axis, {value}::DOUBLE AS value
+        FROM ({rows}))"""
+    for section, rows, label, x, value, order in (
+        ("preview", _NAMED_PEOPLE, _FULL_NAME, "NULL", "NULL", "person_id"),
+        ("outliers", lengths.LENGTH_OUTLIERS_SQL, f"{_FIRST} || '|' || {_LAST}", *["NULL"] * 3),
+        ("spaces", parts.NAMES_WITH_SPACES_SQL, _FULL_NAME, "NULL", "NULL", "NULL"),
+        ("long", listings.LONG_NAMES_SQL, "name", "NULL", "name_length", "value DESC"),
+        ("worst", listings.TOP_ANOMALIES_SQL, "name", "NULL", "anomaly_score", "value DESC"),
+        ("histogram", lengths.LENGTH_HISTOGRAM_SQL, "NULL", "length", "n", "axis"),
+        ("density", lengths.LENGTH_DENSITY_SQL, "NULL", "x", "smoothed_count", "axis"),
+        ("middle", parts.MIDDLE_NAME_PATTERNS_SQL, "pattern", "NULL", "n", _PATTERN_ORDER),
+    )
+)
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_features(load_table(spark, path=table_path(data_dir, "name_records")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesift.operators import corrections, reviews
+from namesift.operators import backlog, corrections, reviews
 from namesift.plans import sql
 from namesift.sources.tables import read_table, read_tables
 
@@ -64,3 +64,45 @@ SELECT coalesce(o.anomaly_category, 'ABSENT') AS old_category,
         AS score_change
 FROM {_NEW_SCORES_SQL} AS c LEFT JOIN {sql.SCORED_RECORDS} AS o USING (record_id)
 GROUP BY 1, 2"""
+
+
+def high_priority_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many HIGH records await follow-up and how long settling them took."""
+    tables = read_tables(spark, data_dir, "name_records", "name_corrections")
+    return backlog.high_priority_backlog(*tables)
+
+
+_NAMES_BY_DAY = f"""(
+    WITH arrivals AS (
+        SELECT DISTINCT record_id, name, {sql.utc_day("received_at")} AS arrival FROM name_records),
+    valid AS (
+        SELECT *, {sql.utc_day("corrected_at")} AS made FROM name_corrections
+        WHERE change_kind IN ('set', 'erase')),
+    days AS (
+        SELECT record_id, name, arrival AS backlog_day FROM arrivals
+        UNION SELECT record_id, name, made FROM arrivals JOIN valid USING (record_id)
+        WHERE made > arrival)
+    SELECT d.record_id, backlog_day, coalesce(change_kind = 'erase', false) AS erased,
+        if(change_kind IS NULL, d.name, new_name) AS name
+    FROM days AS d LEFT JOIN valid AS v ON v.record_id = d.record_id AND made <= backlog_day
+    QUALIFY row_number() OVER (
+        PARTITION BY d.record_id, backlog_day
+        ORDER BY corrected_at DESC, correction_id DESC) = 1)"""
+
+HIGH_PRIORITY_BACKLOG_SQL = f"""
+WITH states AS (
+    SELECT *, anomaly_score >= 7 AND NOT erased AS is_open FROM {sql.with_scores(_NAMES_BY_DAY)}),
+changes AS (
+    SELECT * FROM states
+    QUALIFY is_open <> lag(is_open, 1, false) OVER (PARTITION BY record_id ORDER BY backlog_day)),
+days AS (
+    SELECT backlog_day, count(*) FILTER (is_open) AS opened_n,
+        count(*) FILTER (NOT is_open AND NOT erased) AS fixed_n,
+        count(*) FILTER (erased) AS erased_n, avg(waited) FILTER (NOT is_open) AS avg_days_open
+    FROM (SELECT *, backlog_day - lag(backlog_day) OVER (
+        PARTITION BY record_id ORDER BY backlog_day) AS waited FROM changes)
+    GROUP BY backlog_day)
+SELECT backlog_day, opened_n, fixed_n, erased_n,
+    CAST(sum(opened_n - fixed_n - erased_n) OVER (ORDER BY backlog_day) AS BIGINT) AS open_n,
+    avg_days_open
+FROM days"""

@@ -23,6 +23,8 @@ def test_every_query_is_listed_with_a_description(capsys):
         ("ingest --data {data} --output {out}", "bad_age"),
         ("update-analysis --data {data} --output {out}", "2025-01, 2025-02, 2025-04"),
         ("merge-corrections --data {data} --output {out}", "erased"),
+        ("gate --data {data} --output {out}", "Held deliveries"),
+        ("consolidate --data {data} --output {out}", "accounts_n"),
         ("train --data {data} --output {out}", "rule_score"),
         ("stream part-statistics --data {data} --output {out}", "first_name_bound"),
         ("query anomaly_distribution --data {data} --output {out}", "MEDIUM"),
@@ -33,6 +35,21 @@ def test_commands(awkward_dir, tmp_path, capsys, command, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_a_comparison_is_stored_whole_however_few_rows_are_printed(
+    spark, awkward_dir, tmp_path, capsys
+):
+    columns, output = "first_name,middle_name,last_name", tmp_path / "out"
+    path = f"{awkward_dir}/people.parquet"
+    main(["compare", "--path", path, columns, "--output", str(output), "--rows", "1"])
+    assert capsys.readouterr().out.count("people.parquet") == 1
+    assert spark.read.parquet(str(output)).count() == 3
+
+
+def test_long_names_are_printed_whole(awkward_dir, capsys):
+    main(["query", "long_names", "--data", awkward_dir])
+    assert "ab " * 3000 in capsys.readouterr().out
+
+
 def test_score_settings_reach_the_audit(spark, awkward_dir, tmp_path):
     path = f"{awkward_dir}/name_records.parquet"
     main(["audit-names", "--path", path, "--output", str(tmp_path), "--set", "high_from=14"])

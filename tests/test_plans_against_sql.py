@@ -16,6 +16,8 @@ WITH_JOINS = (
     "clipped_source_outliers",
     "configured_scores",
     "correction_outcomes",
+    "delivery_quality_gate",
+    "high_priority_backlog",
     "learned_market_cutoffs",
     "lookalike_letter_repairs",
     "market_length_outliers",
@@ -24,7 +26,6 @@ WITH_JOINS = (
     "name_part_mismatches",
     "name_surprise_scores",
     "placeholder_names",
-    "repeated_registrations",
     "swapped_name_parts",
     "truncated_name_rates",
 )
@@ -57,6 +58,7 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, setting, sample
         ("approx_distinct_names", 0),
         ("approx_frequent_names", 0),
         ("category_review_sample", 0),
+        ("consolidate_people", 0),
         ("flag_pattern_clusters", 0),
         ("garbled_names", 0),
         ("invalid_name_model_quality", 0),
@@ -64,6 +66,7 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, setting, sample
         ("learned_name_repairs", 0),
         ("learned_rule_weights", 8),
         ("name_repair_accuracy", 0),
+        ("repeated_registrations", 0),
         ("sampled_quality_profile", 13),
         ("spelling_variant_roots", 0),
     ],
