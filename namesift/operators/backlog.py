@@ -20,7 +20,7 @@ def high_priority_backlog(records: DataFrame, corrections: DataFrame) -> DataFra
     """
     day, is_open, is_erased = F.col("day"), F.col("is_open"), F.col("is_erased")
     # A record has at most one state per day, however often it is corrected.
-    history = Window.partitionBy("record_id").orderBy("day", "is_correction")
+    history = Window.partitionBy("record_id").orderBy("is_correction", "day")
     arrival = F.max(F.when(~F.col("is_correction"), day)).over(Window.partitionBy("record_id"))
     changes = (
         _daily_states(records, corrections)
