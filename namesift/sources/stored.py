@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from namesift.operators.rows import latest_per_key
 from namesift.sources.tables import literal_path
+from namesift.workspace import hadoop_path
 
 COMPACTION_SETTING = "spark.namesift.batchesPerSnapshot"
 DEFAULT_BATCHES_PER_SNAPSHOT = 32
@@ -50,18 +51,19 @@ class BatchTable:
         writer = rows.select(*self.schema.names, batch.alias("batch")).write.partitionBy("batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for number in batches:
-            file_system, marker = self._locate(f"{self.folder(number)}/_SUCCESS")
+            file_system, marker = hadoop_path(self.spark, f"{self.folder(number)}/_SUCCESS")
             file_system.create(marker).close()
 
     def finished(self) -> list[int]:
         """The numbers of the completely written batches, in ascending order."""
-        file_system, markers = self._locate(f"{literal_path(self.path)}/batch=*/_SUCCESS")
+        pattern = f"{literal_path(self.path)}/batch=*/_SUCCESS"
+        file_system, markers = hadoop_path(self.spark, pattern)
         folders = (found.getPath().getParent() for found in file_system.globStatus(markers) or ())
         return sorted(int(folder.getName().removeprefix("batch=")) for folder in folders)
 
     def size(self, batch: int) -> int:
         """The bytes that a finished batch takes."""
-        file_system, folder = self._locate(self.folder(batch))
+        file_system, folder = hadoop_path(self.spark, self.folder(batch))
         return file_system.getContentSummary(folder).getLength()
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -76,15 +78,10 @@ class BatchTable:
     def remove_own_batches(self, before: int) -> None:
         """Remove the batches below this number that this very object wrote, and no others."""
         for batch in sorted(number for number in self._written if number < before):
-            file_system, folder = self._locate(self.folder(batch))
+            file_system, folder = hadoop_path(self.spark, self.folder(batch))
             file_system.delete(folder, True)
             self._written.remove(batch)
 
-    def _locate(self, path: str) -> tuple:
-        """Hadoop's file system and path object for a path."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
 
 class KeyedTable:
     """One row per key, changed by batches of inserts, updates and deletes.

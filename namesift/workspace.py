@@ -39,6 +39,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that Spark uses for a path, and the path in full, as Hadoop's objects."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(located)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute `df` once into a reliable checkpoint, which outlives the loss of any executor.
 
