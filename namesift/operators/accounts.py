@@ -20,24 +20,25 @@ def best_name_per_person(records: DataFrame) -> DataFrame:
     before their shuffle, so a shared account with a large part of all records is no bottleneck.
     """
     owned = records.where(F.col("person_id").isNotNull())
-    # Copies matter only for the count, so only the ids are shuffled to remove them.
-    sizes = owned.groupBy("person_id").agg(F.count_distinct("record_id").alias("n"))
-    per_name = owned.groupBy("person_id", name_trimmed("name").alias("name_trimmed")).agg(
-        F.max(F.struct("received_at", "record_id", "name")).alias("newest")
+    per_name = (
+        once_per_record(owned, "person_id", "name", "received_at")
+        .groupBy("person_id", name_trimmed("name").alias("name_trimmed"))
+        .agg(
+            F.max(F.struct("received_at", "record_id", "name")).alias("newest"),
+            F.count("*").alias("n"),
+        )
     )
     # Padding never changes a score, so each account's distinct names are scored only once.
     scored = per_name.withColumn("score", name_score("name_trimmed"))
     best = F.max(F.struct((-F.col("score")).alias("merit"), "newest"))["newest"]
-    accounts = scored.groupBy("person_id").agg(
+    return scored.groupBy("person_id").agg(
         best["record_id"].alias("record_id"),
         best["name"].alias("name"),
         F.min("score").alias("anomaly_score"),
+        F.sum("n").alias("n"),
         F.count_if(F.col("name_trimmed") != "").alias("distinct_names"),
         F.max("score").alias("worst_score"),
     )
-    return accounts.join(sizes, "person_id").select(
-        "person_id", "record_id", "name", "anomaly_score", "n", "distinct_names", "worst_score"
-    )
 
 
 def name_part_mismatches(records: DataFrame, people: DataFrame) -> DataFrame:

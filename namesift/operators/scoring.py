@@ -11,6 +11,7 @@ from namesift.functions.common import add_up
 from namesift.functions.names import feature_columns, name_trimmed
 from namesift.functions.scores import (
     DEFAULT_PROFILE,
+    HIGH_SCORE,
     Rule,
     ScoreProfile,
     category_counts,
@@ -18,6 +19,7 @@ from namesift.functions.scores import (
     name_score,
     total_score,
 )
+from namesift.operators.features import name_features
 from namesift.operators.joins import with_source
 from namesift.operators.rows import where_computed, with_zero_count
 from namesift.validation import require_text
@@ -61,6 +63,12 @@ def high_priority(scored: DataFrame, category: str = "HIGH") -> DataFrame:
     return where_computed(scored, F.col("anomaly_category") == category)
 
 
+def high_priority_names(df: DataFrame, column: str = "name") -> DataFrame:
+    """`high_priority` from raw names, working out the features for the HIGH rows only."""
+    urgent = scoring_at_least(df, HIGH_SCORE, column).drop("anomaly_score", "anomaly_category")
+    return score_features(name_features(urgent, column))
+
+
 def anomaly_distribution(scored: DataFrame) -> DataFrame:
     """The number of rows `n` in each category that occurs, in alphabetical order."""
     counts = scored.groupBy("anomaly_category").agg(F.count("*").alias("n"))

@@ -17,7 +17,7 @@ from namesift.jobs.name_audit import audit_names
 from namesift.jobs.parts_audit import audit_name_parts
 from namesift.operators.configured import category_changes
 from namesift.operators.features import name_features
-from namesift.operators.scoring import score_features
+from namesift.operators.scoring import high_priority_names, score_features
 from namesift.plans import lengths, listings, parts, profiles, scores, sql
 from namesift.sources import exports
 from namesift.sources.tables import load_table, read_table, table_path
@@ -75,8 +75,8 @@ EXPORT_ANALYSIS_SQL = f"SELECT * FROM {sql.FEATURED_ROWS}"
 
 def export_high_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the HIGH records with features and score, and return the stored rows."""
-    scored = score_features(_features(spark, data_dir))
-    return exports.export_high_priority(scored, run_folder(spark, "high-priority"))
+    urgent = high_priority_names(load_table(spark, path=table_path(data_dir, "name_records")))
+    return exports.export_high_priority(urgent, run_folder(spark, "high-priority"))
 
 
 EXPORT_HIGH_PRIORITY_SQL = f"SELECT * FROM {sql.SCORED_ROWS} WHERE anomaly_score >= 7"

@@ -71,7 +71,7 @@ FLAG_SAMPLES_SQL = f"WITH featured AS MATERIALIZED {sql.FEATURED_ROWS}" + " UNIO
 
 def high_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the HIGH category, with their features and score."""
-    return scoring.high_priority(scoring.score_features(_features(spark, data_dir)))
+    return scoring.high_priority_names(read_table(spark, data_dir, "name_records"))
 
 
 HIGH_PRIORITY_SQL = f"SELECT * FROM {sql.SCORED_ROWS} WHERE anomaly_score >= 7"
