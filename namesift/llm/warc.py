@@ -24,7 +24,7 @@ from namesift.llm.texts import chunks, id_order, utf8
 from namesift.llm.warc_format import Record, WarcError, compress_record, read_records
 from namesift.operators.joins import Lookup
 from namesift.sources.tables import literal_path
-from namesift.workspace import pin
+from namesift.workspace import hadoop_path, pin
 
 ARCHIVE_BYTES = 2**27
 
@@ -70,7 +70,7 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
     """
     tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The list is tiny beside the work that it stands for, so its partitions must not be merged.
-    paths = archives.select("path").dropna().repartition(tasks, "path").distinct()
+    paths = archives.select("path").dropna().distinct().repartition(tasks)
     return paths.mapInArrow(partial(_read_archives, strict=strict), from_arrow_schema(_RECORD))
 
 
@@ -90,9 +90,9 @@ def write_warc(
     The list of archives is also stored as `manifest.parquet`. Only the attempts that Spark accepted
     are in it, so it stays right when a lost executor leaves an archive behind.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html")).toDF(
-        "page_id", "url", "payload"
-    )
+    # Without its scheme, a task would take the path for one on its own machine.
+    folder = hadoop_path(pages.sparkSession, folder)[1].toString()
+    rows = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     capture = F.struct(id_order("page_id").alias("page"), "url")
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
@@ -117,13 +117,12 @@ def index_captures(records: DataFrame) -> DataFrame:
     What a revisit would take from a response that is not among the records is null.
     """
     is_revisit = F.col("record_type") == "revisit"
+    response_id = F.when(is_revisit, F.col("headers")["warc-refers-to"])
     captures = records.where(F.col("record_type").isin("response", "revisit")).select(
         F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
-        F.when(is_revisit, F.col("headers")["warc-refers-to"]).otherwise(F.col("record_id")).alias(
-            "response_id"
-        ),
+        response_id.otherwise(F.col("record_id")).alias("response_id"),
         "record_type",
         "url",
     )
@@ -220,6 +219,6 @@ def _target_uri(page: dict) -> str:
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system and name for a path as Spark writes it."""
-    if ":/" not in path:
+    if path.startswith("/"):
         return pyarrow.fs.LocalFileSystem(), path
     return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
