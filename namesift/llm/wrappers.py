@@ -53,8 +53,7 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
     structure decides.
     """
     template = template_blocks(pages)
-    articles = (_article(page, template) or _article(page, set()) for page in pages)
-    return ["\n\n".join(block.text for block in article) for article in articles]
+    return ["\n\n".join(block.text for block in _article(page, template)) for page in pages]
 
 
 def template_blocks(pages: Sequence[Node]) -> set[Node]:
@@ -160,12 +159,12 @@ def _article(page: Node, template: set[Node]) -> list[Node]:
     runs from the last headline before the body text to the end of that text's container.
     """
     path = _path_to_body(page, template)
-    if not path:
-        return []
     headed = [node for node in _articles(page) if any(below.tag == "h1" for below in node.walk())]
     marked = headed if len(headed) == 1 else [node for node in path if node.tag == "article"]
     if marked:
         return [block for block in marked[0].blocks() if block not in template]
+    if not path:
+        return []
 
     blocks = [block for block in page.blocks() if block not in template]
     in_body = set(path[-1].blocks())

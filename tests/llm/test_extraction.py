@@ -66,6 +66,12 @@ def test_alignment_finds_the_template_that_one_page_cannot_show():
     assert prose(999, 300) in extracted(pages[0])[0]
 
 
+def test_a_page_of_nothing_but_template_has_no_text():
+    bare = re.sub(r"<div class=b>.*?</div>|<h1>.*?</h1>", "", unlabelled_page(8))
+    bare = bare.replace("<p>".join(story(8)[1:]), "")
+    assert extracted(*map(unlabelled_page, range(1, 8)), bare)[-1] == ""
+
+
 @pytest.mark.parametrize("pages", [1, 2, 6])
 def test_labelled_furniture_goes_although_it_varies(pages):
     numbers = range(1, pages + 1)
@@ -92,6 +98,7 @@ def test_copies_and_shared_paragraphs_are_not_template():
         ("<p>a<span class=ad>never closed</p><p>b", "a\n\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<![odd]><p>a &#" + "9" * 5000 + ";", "a �"),
+        ("<article><h1><a>only</a></h1><p><a>links</a></article>", "only\n\nlinks"),
         ("<nav>only a menu</nav>", ""),
     ],
     ids=count(),
