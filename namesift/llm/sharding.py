@@ -27,7 +27,10 @@ from namesift.workspace import pin
 
 RANGES_PER_SHARD = 64
 RANGES_PER_TASK = 4
+
+# The size of each sample. A smaller one means more subdividing, but no worse a balance.
 SAMPLES_PER_RANGE = 32
+MAX_SAMPLE = 2**20
 
 # A range is overfull beyond this many times the intended size.
 OVERFULL = 2
@@ -116,7 +119,8 @@ def _choose_splitters(
         overfull = [r for r in ranges if r.weight > OVERFULL * intended and r.first != r.last]
         if not overfull:
             break
-        samples = _sample(placed, overfull, intended / SAMPLES_PER_RANGE, seed + attempt)
+        spacing = max(intended / SAMPLES_PER_RANGE, sum(r.weight for r in overfull) / MAX_SAMPLE)
+        samples = _sample(placed, overfull, spacing, seed + attempt)
         for one in overfull:
             splitters += _quantiles(one, samples[one.number], math.ceil(one.weight / intended))
         splitters.sort()
