@@ -43,7 +43,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     Blocks are joined by an empty line. Null html, or html without an article, gives an empty text.
     A page without a host is judged alone. Repeated rows and null ids each get a result, and copies
-    of a page do not turn its article into template.
+    of a page do not turn its article into template. Other columns are ignored, an empty table gives
+    no rows, and a page of any length is read whole.
     """
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),

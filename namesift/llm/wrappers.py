@@ -2,7 +2,8 @@
 
 The pages' trees are aligned by simple tree matching (Yang, 1991) and merged into one tree of slots,
 as in partial tree alignment (Zhai and Liu, 2005). A text that its slot holds on nearly every page
-is template. The slots that vary are content, as far as they belong to the article.
+is template. The slots that vary are content. Adverts, teasers and comments vary too, so the article
+is taken from around the slot that varies most.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from statistics import fmean
 
 from namesift.llm.dom import TEXT, Node
 
@@ -46,22 +48,42 @@ class Slot:
             yield from child.walk()
 
 
+@dataclass
+class _Container:
+    """An element that may hold the body text, those around it from the root down, and how much
+    varying text it has apart from links."""
+
+    node: Node
+    ancestors: list[Node]
+    weight: float = 0
+
+
 def main_texts(pages: Sequence[Node]) -> list[str]:
     """The article of each page, as its blocks joined by empty lines.
 
     With a single page, or only copies of one, nothing is known to be constant and the page's own
     structure decides.
     """
-    template = template_blocks(pages)
-    return ["\n\n".join(block.text for block in _article(page, template)) for page in pages]
+    wrapper = induce_wrapper(pages)
+    template = template_blocks(pages, wrapper)
+    containers = [_containers(page, template) for page in pages]
+    weights = {one.node: one.weight for on_page in containers for one in on_page}
+    # Going by the slot's mean finds even an article that is shorter than its page's advert.
+    typical = {}
+    for slot in wrapper.walk():
+        if filling := [node for nodes in slot.nodes.values() for node in nodes if node in weights]:
+            typical |= dict.fromkeys(filling, fmean(map(weights.get, filling)))
 
+    bodies = (max(on_page, key=lambda c: (typical[c.node], c.weight)) for on_page in containers)
+    return ["\n\n".join(block.text for block in _article(body, template)) for body in bodies]
 
-def template_blocks(pages: Sequence[Node]) -> set[Node]:
+
+def template_blocks(pages: Sequence[Node], wrapper: Slot) -> set[Node]:
     """The text nodes of the pages that belong to the site's template."""
     witnesses = _distinct_pages(pages)
     in_article = {block for page in pages for node in _articles(page) for block in node.blocks()}
     template = set()
-    for slot in induce_wrapper(pages).walk():
+    for slot in wrapper.walk():
         if slot.label != TEXT:
             continue
         fills = [{node.text for node in slot.nodes[n]} for n in witnesses if n in slot.nodes]
@@ -152,54 +174,47 @@ def _articles(page: Node) -> list[Node]:
     return [node for node in page.walk() if node.tag == "article"]
 
 
-def _article(page: Node, template: set[Node]) -> list[Node]:
-    """The varying blocks of the article. Adverts, teasers and comments vary too, but lie apart.
-
-    The article is the `article` element with the headline or around the body text. Without one, it
-    runs from the last headline before the body text to the end of that text's container.
-    """
-    path = _path_to_body(page, template)
-    headed = [node for node in _articles(page) if any(below.tag == "h1" for below in node.walk())]
-    marked = headed if len(headed) == 1 else [node for node in path if node.tag == "article"]
-    if marked:
+def _article(body: _Container, template: set[Node]) -> list[Node]:
+    """The varying blocks from the last headline before the body text to the end of its container,
+    or those of the `article` element with the headline or around the body text."""
+    page, *_ = path = [*body.ancestors, body.node]
+    headed = list(filter(_has_headline, _articles(page)))
+    if marked := headed if len(headed) == 1 else [node for node in path if node.tag == "article"]:
         return [block for block in marked[0].blocks() if block not in template]
-    if not path:
-        return []
 
     blocks = [block for block in page.blocks() if block not in template]
-    in_body = set(path[-1].blocks())
-    body = [at for at, block in enumerate(blocks) if block in in_body]
+    in_body = set(body.node.blocks())
+    if not (places := [at for at, block in enumerate(blocks) if block in in_body]):
+        return []
     in_headline = {block for node in page.walk() if node.tag == "h1" for block in node.blocks()}
-    headlines = [at for at, block in enumerate(blocks[: body[-1] + 1]) if block in in_headline]
-    lead = blocks[min(headlines[-1:] + body[:1]) : body[0]]
+    headlines = [at for at, block in enumerate(blocks[: places[-1] + 1]) if block in in_headline]
+    lead = blocks[min(headlines[-1:] + places[:1]) : places[0]]
     lead = [block for block in lead if block in in_headline or not block.linked]
-    return lead + blocks[body[0] : body[-1] + 1]
+    return lead + blocks[places[0] : places[-1] + 1] if body.weight else lead
 
 
-def _path_to_body(page: Node, template: set[Node]) -> list[Node]:
-    """The elements from the root to the one that holds the most varying text that is not links.
-
-    Text counts for the nearest container, or, in a repeated record, for the list of records.
-    """
-    weights, paths = Counter(), {}
+def _containers(page: Node, template: set[Node]) -> list[_Container]:
+    """Text counts for the nearest container, or, in a repeated record, for the list of records."""
+    found = [_Container(page, [])]
 
-    def visit(node: Node, path: list[Node], owner: Node, weight: float) -> None:
-        paths[node] = path
+    def visit(node: Node, owner: _Container, worth: float) -> None:
         labels = Counter(child.label for child in node.children)
         for child in node.children:
+            repeats = labels[child.label] > 1
             if child.text:
-                weights[owner] += 0 if child.linked or child in template else weight * child.size
-            elif child.tag in _TEXT_PARTS or weight < 1:
-                visit(child, path, owner, weight)
-            elif labels[child.label] > 1 and (child.tag == "section" or _is_plain(child)):
-                visit(child, path, owner, weight)
-            elif labels[child.label] > 1 and child.label != child.tag and not _has_headline(child):
-                visit(child, path, owner, RECORD_WEIGHT)
+                owner.weight += 0 if child.linked or child in template else worth * child.size
+            elif child.tag in _TEXT_PARTS or worth < 1:
+                visit(child, owner, worth)
+            elif repeats and (child.tag == "section" or _is_plain(child)):
+                visit(child, owner, worth)
+            elif repeats and child.label != child.tag and not _has_headline(child):
+                visit(child, owner, RECORD_WEIGHT)
             else:
-                visit(child, [*path, child], child, weight)
+                found.append(_Container(child, [*owner.ancestors, owner.node]))
+                visit(child, found[-1], worth)
 
-    visit(page, [page], page, 1.0)
-    return next((paths[owner] for owner, weight in weights.most_common(1) if weight), [])
+    visit(page, found[0], 1.0)
+    return found
 
 
 def _is_plain(node: Node) -> bool:

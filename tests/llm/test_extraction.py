@@ -2,7 +2,9 @@
 
 import html
 import re
+from collections import defaultdict
 from itertools import count
+from urllib.parse import urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -127,11 +129,24 @@ def test_odd_rows_and_a_host_of_many_cohorts(spark):
     assert_same_rows(extract_main_text(pages), [(*case[:2], case[3]) for case in cases])
 
 
+def article_element(page: str) -> str:
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
+    return "\n\n".join(filter(None, blocks))
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
-    expected = []
-    for page in stored_rows(sample_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
-        text = "\n\n".join(filter(None, blocks))
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    expected = [
+        (page["page_id"], page["url"], text := article_element(page["html"]), len(text))
+        for page in stored_rows(sample_dir, "pages")
+    ]
     assert_same_rows(page_texts(spark, sample_dir), expected)
+
+
+def test_wrappers_find_the_sample_articles_without_any_help_from_the_markup(sample_dir):
+    hosts = defaultdict(list)
+    for page in stored_rows(sample_dir, "pages"):
+        hosts[urlsplit(page["url"]).hostname].append(page["html"])
+    for pages in (pages for pages in hosts.values() if len(pages) >= 3):
+        bare = (re.sub(r"<(/?)(?:article|div|footer|nav)[^>]*>", r"<\1div>", one) for one in pages)
+        assert extracted(*bare) == list(map(article_element, pages))
