@@ -47,8 +47,9 @@ _BPE_MODEL = 2
 class BytePairTokenizer:
     """A serialised SentencePiece model, whose ids are the ranks, and its split pattern.
 
-    The methods give one value per row and shuffle nothing. A null text counts as empty and has no
-    ids. Texts are encoded whole, and the spelling of a special token is ordinary text.
+    The methods give one value per row, repeated or not, and read no other column; an empty table
+    gives none. A null text counts as empty and has no ids. Texts of any length are encoded whole,
+    and the spelling of a special token is ordinary text.
     """
 
     model: bytes

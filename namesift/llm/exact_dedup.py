@@ -51,7 +51,8 @@ class ExactDedupStream(StreamJob):
     Of equal texts, the row with the most code points stays, then the one with the smallest id, null
     last. Of repeated rows, exactly one stays. Null, empty and blank texts are all equal. Input
     files must stay where they are, since the locators point into them. A weak `digest` costs time
-    but never joins different texts.
+    but never joins different texts. Texts of any length are compared whole, other columns are
+    ignored, and files without rows give no rows.
     """
 
     settings = LARGE_STATE_SETTINGS

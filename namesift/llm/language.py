@@ -91,7 +91,8 @@ class LanguageIdentifier:
         `min_margin`, and otherwise `und`.
 
         A text that is null or has no letter gets `und` twice and margin 0, and so does every text
-        if there are no dictionaries. Rows are judged one by one and no other column is read.
+        if there are no dictionaries. Rows, repeated ones too, are judged one by one at any length,
+        so an empty table gives none. No other column is read; those of these names are replaced.
         """
         classifier = partial(_classifier, self.dictionaries)
         found = map_texts("text", classifier, "lang string, margin double")

@@ -90,7 +90,8 @@ def count_copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     target, which it therefore misses by at most half a document.
 
     A null text has size 0, and a source without words is left out of the mix. Repeated rows all
-    count and are taken or left together. The result does not depend on order or partitioning.
+    count and are taken or left together. The result does not depend on order or partitioning. A
+    text of any length counts whole, other columns are ignored, and an empty table gives no rows.
     """
     sizes = pin(docs.select("doc_id", *_sizing(mixture)))
     counted = _with_copies(sizes, _plan(sizes, mixture))

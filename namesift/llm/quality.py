@@ -53,7 +53,7 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     Rows are judged one by one, so repeated rows and null ids get a result like any other. A null
     or blank text has no words, measures 0 throughout and is not kept. Memory is in proportion to
-    the longest text.
+    the longest text. An empty table gives no rows, and columns of these names are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))

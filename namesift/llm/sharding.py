@@ -73,7 +73,8 @@ def assign_shards(
 
     A null text or key counts as empty, a null id sorts last, and every size counts as at least 1.
     Rows equal in key and id get adjacent slots of one shard. With fewer rows than shards, the last
-    shards stay empty.
+    shards stay empty, and an empty table gives no rows. A text larger than a shard is not cut.
+    Other columns pass through, but for any named `shard` or `slot`.
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")

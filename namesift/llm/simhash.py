@@ -44,6 +44,7 @@ def near_duplicate_components(
 
     Texts without words share the fingerprint 0 and link like any others. Repeated rows each get a
     result. A null id links like any other row but names a component only if it has no other id.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = pin(docs.select("doc_id", simhash("text", shingle_words).alias("code")))
     grouped = _groups(prints, F.col("doc_id"), max_distance).attach(prints)

@@ -85,7 +85,8 @@ def write_warc(
 
     The payload is the html in UTF-8, or empty for null. Of pages with equal payloads of at least
     `min_revisit_bytes`, those with the smallest id, null last, are responses and the others revisit
-    them. So repeated rows get repeated records. A null url is written as `about:blank`.
+    them. So repeated rows get repeated records. A null url is written as `about:blank`. A page of
+    any length is one record, other columns are ignored, and an empty table gives no archives.
 
     The list of archives is also stored as `manifest.parquet`. Only the attempts that Spark accepted
     are in it, so it stays right when a lost executor leaves an archive behind.
