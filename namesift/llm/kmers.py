@@ -46,25 +46,35 @@ class KmerHasher:
             "end": (starts + np.diff(firsts, append=len(windows))).astype(np.int32),
         }
 
-    def walks(self, texts: pa.Array, skipped: pa.ListArray) -> tuple[np.ndarray, dict]:
-        """Hash the windows outside each text's `skipped` stretches, which may be null.
+    def walks(self, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, dict]:
+        """The runs of windows that remain of each text without the given stretches, if any.
 
-        Returns each run of consecutive windows' text index, and its columns `start` and `edges`.
+        Returns each run's text index, and its columns `walk`, where it starts, and `text`.
         """
         words = Words.of(texts)
-        lengths = pc.list_value_length(skipped).fill_null(0).to_numpy()
-        base = np.repeat(words.offsets[:-1], lengths)
-        bounds = (base + field.to_numpy() for field in skipped.flatten().flatten())
-        wanted = self._starts_window(words) & ~covered(*bounds, len(words.ids))
-        starts, ends = true_runs(wanted)
-        hashes = _gram_hashes(words, self.k)[np.flatnonzero(wanted)]
-        edges = (hashes >> np.uint64(63 - self.bits) | np.uint64(1)).view(np.int64)
-        owners = words.owners()[starts]
+
+        def in_chunk(positions: pa.ListArray) -> np.ndarray:
+            counts = pc.list_value_length(positions).fill_null(0).to_numpy()
+            return np.repeat(words.offsets[:-1], counts) + positions.flatten().to_numpy()
+
+        skipped = covered(in_chunk(starts), in_chunk(ends), len(words.ids))
+        firsts, lasts = true_runs(self._starts_window(words) & ~skipped)
+        spelling = words.vocabulary.to_numpy(zero_copy_only=False)
+        runs = (words.ids[a : b + self.k - 1] for a, b in zip(firsts, lasts, strict=True))
+        owners = words.owners()[firsts]
         return owners, {
-            "start": (starts - words.offsets[owners]).astype(np.int32),
-            "edges": pa.ListArray.from_arrays(running_sum(ends - starts).astype(np.int32), edges),
+            "walk": (firsts - words.offsets[owners]).astype(np.int32),
+            "text": pa.array([b" ".join(spelling[run].tolist()) for run in runs], pa.binary()),
         }
 
+    def edges(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of each text's windows, in order."""
+        words = Words.of(texts)
+        is_window = self._starts_window(words)
+        hashes = _gram_hashes(words, self.k)[np.flatnonzero(is_window)]
+        odd = (hashes >> np.uint64(63 - self.bits) | np.uint64(1)).view(np.int64)
+        return pa.ListArray.from_arrays(running_sum(is_window)[words.offsets].astype(np.int32), odd)
+
     def _starts_window(self, words: Words) -> np.ndarray:
         text_ends = np.repeat(words.offsets[1:], np.diff(words.offsets))
         return np.arange(len(words.ids)) + self.k <= text_ends

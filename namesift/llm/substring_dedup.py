@@ -25,11 +25,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesift.functions.common import holds
 from namesift.llm.kmers import KmerHasher
-from namesift.llm.texts import chunks, covered, id_order, true_runs, utf8
+from namesift.llm.texts import chunks, covered, id_order, map_texts, true_runs, utf8
 from namesift.operators.joins import Lookup
 from namesift.workspace import pin
 
@@ -37,6 +38,7 @@ WINDOW_WORDS = 20
 
 # A document is its id and a hash of its text, which tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
+_WALK = [*_DOCUMENT, "walk"]
 
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _CUT = pa.struct([("text", pa.binary()), ("spans", pa.list_(_SPAN))])
@@ -53,7 +55,9 @@ def remove_repeated_passages(
 
     A null text counts as empty, and a text shorter than a window loses nothing. A null id comes
     last. Repeated rows are one document and each get its result; rows that share an id but not
-    their text are ordered by a hash of the text. Fewer `hash_bits` cost time but change nothing.
+    their text are ordered by a hash of the text. Texts of any length are read whole, an empty table
+    gives no rows, and columns of the added names are replaced. Fewer `hash_bits` cost time but
+    change nothing.
     """
     if window_words < 2:
         raise ValueError(f"a window must have at least two words, not {window_words}")
@@ -61,17 +65,18 @@ def remove_repeated_passages(
         F.struct("*").alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64(utf8("text")).alias("version"),
-        utf8("text").alias("text"),
     )
-    removals = _later_spans(_verified_spans(keyed.drop("row"), KmerHasher(window_words, hash_bits)))
+    text = utf8(F.col("row.text"))
+    texts = keyed.select(*_DOCUMENT, text.alias("text"))
+    removals = _later_spans(_verified_spans(texts, KmerHasher(window_words, hash_bits)))
 
     cut_type = "text binary, spans array<struct<start: int, end: int>>"
-    affected = F.when(F.col("starts").isNotNull(), F.col("text"))
+    affected = F.when(F.col("starts").isNotNull(), text)
     cut = F.arrow_udf(_cut_out, cut_type)(affected, "starts", "ends")
     removed = F.aggregate("cut.spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     row = (
         F.col("row")
-        .withField("kept_text", F.coalesce("cut.text", "text").cast("string"))
+        .withField("kept_text", F.coalesce("cut.text", text).cast("string"))
         .withField("removed_spans", F.col("cut.spans"))
         .withField("n_removed", removed)
     )
@@ -80,10 +85,11 @@ def remove_repeated_passages(
 
 def _verified_spans(texts: DataFrame, hasher: KmerHasher) -> DataFrame:
     """Spans that hold every repeated window, such that equal windows lie in equal spans at the same
-    offset. Per document and `digest` of the words: their `length` and sorted `starts`."""
-    steps = _steps(pin(_walks(texts, hasher)))
+    offset. Per walk and `digest` of the words: their `length` and sorted `starts`."""
+    walks = pin(_walks(texts, hasher))
+    steps = _steps(walks, hasher)
     cuts = Lookup(path_ends(steps), ["edge"]).attach(steps.drop("next"), "inner")
-    spans = pin(_spell(texts, cuts, hasher.k))
+    spans = pin(_spell(walks, cuts, hasher.k))
 
     readings = spans.select("path", "digest").distinct().groupBy("path").count()
     unsound = Lookup(readings.where("count > 1"), ["path"])
@@ -94,29 +100,36 @@ def _verified_spans(texts: DataFrame, hasher: KmerHasher) -> DataFrame:
     windows = windows.withColumn("position", F.explode(F.sequence("start", last_window)))
     alone = {"edge": F.col("path"), "opens": F.lit(True), "closes": F.lit(True)}
     sound = unsound.attach(spans).where(F.col("count").isNull()).drop("count")
-    return pin(sound.unionByName(_spell(texts, windows.withColumns(alone), hasher.k)))
+    return pin(sound.unionByName(_spell(walks, windows.withColumns(alone), hasher.k)))
 
 
 def _walks(texts: DataFrame, hasher: KmerHasher) -> DataFrame:
-    """The runs of windows that may repeat: per run its document, `start` and hashed `edges`."""
-    stretches = _expand(texts, hasher.anchored_stretches, [], "anchor bigint, start int, end int")
+    """The runs of windows that may repeat. Until the cutting, only their words are read again."""
+    schema = "anchor bigint, start int, end int"
+    stretches = _expand(texts, _DOCUMENT, hasher.anchored_stretches, [], schema)
     # The minimum over a group of one row is that row, so no join back is needed.
     fields = (F.min(name).alias(name) for name in (*_DOCUMENT, "start", "end"))
     unique = stretches.groupBy("anchor").agg(F.count("*").alias("n"), *fields).where("n = 1")
-    # A document's stretches are scattered over all tasks; collecting before the shuffle gains nothing.
+    # A document's stretches lie in all tasks, so collecting before the shuffle would gain nothing.
     by_document = unique.repartition(*_DOCUMENT).groupBy(*_DOCUMENT)
-    skipped = by_document.agg(F.collect_list(F.struct("start", "end")).alias("skipped"))
+    # Where one stretch ends as the next starts, they merge.
+    starts, ends = F.collect_list("start"), F.collect_list("end")
+    skipped = by_document.agg(
+        F.array_except(starts, ends).alias("starts"), F.array_except(ends, starts).alias("ends")
+    )
     joined = _per_document(skipped).attach(texts)
-    return _expand(joined, hasher.walks, ["skipped"], "start int, edges array<bigint>")
+    return _expand(joined, _DOCUMENT, hasher.walks, ["starts", "ends"], "walk int, text binary")
 
 
-def _steps(walks: DataFrame) -> DataFrame:
+def _steps(walks: DataFrame, hasher: KmerHasher) -> DataFrame:
     """One row per window of the walks, with the `next` edge or 0 where the walk ends."""
-    return walks.select("*", F.posexplode("edges").alias("step", "edge")).select(
-        *_DOCUMENT,
-        (F.col("start") + F.col("step")).alias("position"),
-        "edge",
-        F.coalesce(F.get("edges", F.col("step") + 1), F.lit(0)).alias("next"),
+    edges = map_texts("text", lambda: hasher.edges, "array<bigint>").alias("edges")
+    steps = walks.select(*_WALK, edges).select("*", F.posexplode_outer("edges"))
+    return steps.select(
+        *_WALK,
+        (F.col("walk") + F.col("pos")).alias("position"),
+        F.col("col").alias("edge"),
+        F.coalesce(F.get("edges", F.col("pos") + 1), F.lit(0)).alias("next"),
     )
 
 
@@ -134,7 +147,7 @@ def path_ends(steps: DataFrame) -> DataFrame:
     edges = steps.groupBy("edge").agg(F.count("*").alias("walks"), successor.alias("successor"))
     edges = pin(edges.where("walks > 1"))
 
-    arriving = edges.select(F.col("successor").alias("joint"), "walks", F.col("edge").alias("before"))
+    arriving = edges.withColumnsRenamed({"edge": "before", "successor": "joint"})
     leaving = edges.select(F.col("edge").alias("joint"), "walks", F.lit(True).alias("continues"))
     joints = arriving.join(leaving, ["joint", "walks"], "full")
     opens, closes = F.col("before").isNull(), F.col("continues").isNull()
@@ -142,31 +155,42 @@ def path_ends(steps: DataFrame) -> DataFrame:
     return loose.agg(F.bool_or(opens).alias("opens"), F.bool_or(closes).alias("closes"))
 
 
-def _spell(texts: DataFrame, cuts: DataFrame, window_words: int) -> DataFrame:
+def _spell(walks: DataFrame, cuts: DataFrame, window_words: int) -> DataFrame:
     """Read the words from each window that opens a path to the next one that closes it."""
     opening = F.sort_array(F.collect_set(F.when(F.col("opens"), F.struct("position", "edge"))))
     closing = F.sort_array(F.collect_set(F.when(F.col("closes"), F.col("position"))))
-    passes = cuts.groupBy(*_DOCUMENT).agg(
+    # As a struct, the key of a walk equals itself even if its id is null.
+    key = F.struct(*_WALK).alias("key")
+    passes = cuts.groupBy(key).agg(
         opening["edge"].alias("paths"), opening["position"].alias("firsts"), closing.alias("lasts")
     )
     return _expand(
-        _per_document(passes).attach(texts, "inner"),
+        walks.select("*", key).join(passes.hint("merge"), "key"),
+        _WALK,
         partial(_digest_spans, window_words=window_words),
-        ["paths", "firsts", "lasts"],
+        ["walk", "paths", "firsts", "lasts"],
         "path bigint, digest binary, length int, starts array<int>",
     )
 
 
 def _later_spans(spans: DataFrame) -> Lookup:
     """By document, the `starts` and `ends` of the spans that are not the earliest of their kind."""
-    spans = spans.withColumn("place", F.struct(id_order("doc_id").alias("id"), "version"))
-    earliest = Lookup(spans.groupBy("digest").agg(F.min("place").alias("earliest")), ["digest"])
-    after_first = F.slice("starts", 2, F.size("starts"))
-    starts = F.when(F.col("place") == F.col("earliest"), after_first).otherwise(F.col("starts"))
-    later = earliest.attach(spans, "inner").withColumn("starts", starts).where(F.size("starts") > 0)
-    ends = F.transform("starts", lambda start: start + F.col("length")).alias("ends")
-    gathered = F.collect_list(F.struct("starts", ends))
-    bounds = (F.flatten(gathered[name]).alias(name) for name in ("starts", "ends"))
+    starts, length = F.col("starts"), F.col("length")
+    place = F.struct(id_order("doc_id").alias("id"), "version", starts[0].alias("start"))
+    earliest = Lookup(spans.groupBy("digest").agg(F.min(place).alias("earliest")), ["digest"])
+    after_first = F.when(place == F.col("earliest"), F.slice(starts, 2, F.size(starts)))
+    later = earliest.attach(spans, "inner").withColumn("starts", after_first.otherwise(starts))
+
+    def apart_from(neighbour: int) -> Column:
+        """Overlapping spans merge, which matters for a word repeated thousands of times."""
+        return F.filter(
+            starts, lambda start, i: ~holds(F.abs(start - F.get(starts, i + neighbour)) <= length)
+        )
+
+    ends = F.transform(apart_from(1), lambda start: start + length)
+    merged = F.struct(apart_from(-1).alias("starts"), ends.alias("ends")).alias("merged")
+    later = later.where(F.size(starts) > 0).select(*_DOCUMENT, merged)
+    bounds = (F.flatten(F.collect_set("merged")[name]).alias(name) for name in ("starts", "ends"))
     return _per_document(later.groupBy(*_DOCUMENT).agg(*bounds))
 
 
@@ -174,8 +198,10 @@ def _per_document(rows: DataFrame) -> Lookup:
     return Lookup(rows, _DOCUMENT, null_is_key=True)
 
 
-def _expand(texts: DataFrame, function: Callable, inputs: Sequence[str], schema: str) -> DataFrame:
-    """Turn each document into any number of rows, which keep its key.
+def _expand(
+    texts: DataFrame, keys: Sequence[str], function: Callable, inputs: Sequence[str], schema: str
+) -> DataFrame:
+    """Turn each text into any number of rows, which keep its `keys`.
 
     `function` takes a chunk of the texts and of the other `inputs`. It returns, for each new row,
     the index of its text, and the new columns.
@@ -185,20 +211,22 @@ def _expand(texts: DataFrame, function: Callable, inputs: Sequence[str], schema:
         for batch in batches:
             for chunk in (batch[rows] for rows in chunks(batch["text"])):
                 owners, columns = function(chunk["text"], *(chunk[name] for name in inputs))
-                yield pa.record_batch({key: chunk[key].take(owners) for key in _DOCUMENT} | columns)
+                yield pa.record_batch({key: chunk[key].take(owners) for key in keys} | columns)
 
-    needed = texts.select(*_DOCUMENT, "text", *inputs)
-    return needed.mapInArrow(apply, f"doc_id bigint, version bigint, {schema}")
+    kept = ", ".join(map(" ".join, texts.select(*keys).dtypes))
+    needed = texts.select(*dict.fromkeys([*keys, "text", *inputs]))
+    return needed.mapInArrow(apply, f"{kept}, {schema}")
 
 
 def _digest_spans(
-    texts: pa.Array, *passes: pa.ListArray, window_words: int
+    texts: pa.Array, walks: pa.Array, *passes: pa.ListArray, window_words: int
 ) -> tuple[np.ndarray, dict]:
     starts = defaultdict(list)
-    for owner, (text, *lists) in enumerate(zip(texts.to_pylist(), *passes, strict=True)):
-        words = text.split()
-        for path, first, last in zip(*(row.values.to_numpy().tolist() for row in lists), strict=True):
-            span = words[first : last + window_words]
+    rows = zip(texts.to_pylist(), walks.to_pylist(), *passes, strict=True)
+    for owner, (text, walk, *lists) in enumerate(rows):
+        words, lists = text.split(), (one.values.to_numpy().tolist() for one in lists)
+        for path, first, last in zip(*lists, strict=True):
+            span = words[first - walk : last - walk + window_words]
             starts[owner, path, hashlib.sha256(b" ".join(span)).digest(), len(span)].append(first)
     owners, paths, digests, lengths = zip(*starts, strict=True)
     return np.array(owners), {
