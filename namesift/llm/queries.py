@@ -112,7 +112,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, as read back from web archives that store each payload once."""
     archives = write_warc(read_pages(spark, data_dir), run_folder(spark, "warc"))
-    return index_captures(read_warc(archives))
+    return index_captures(read_warc(archives)).drop("url")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ FROM docs LEFT JOIN kept USING (doc_id)"""
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
-    SELECT page_id, url, coalesce(html, '') AS html,
+    SELECT page_id, coalesce(html, '') AS html,
         min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
     FROM pages
 ), judged AS (
@@ -74,5 +74,5 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(html) AS payload_bytes, sha256(html) AS payload_digest,
     CASE WHEN revisits THEN 'revisit' ELSE 'response' END AS record_type,
-    CASE WHEN revisits THEN first_id END AS refers_to, url
+    CASE WHEN revisits THEN first_id END AS refers_to
 FROM judged"""
