@@ -52,7 +52,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
         utf8("html").alias("html"),
         host_of("url").alias("host"),
     )
-    cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
+    # Repeated rows share a cohort, so counting them would leave the other cohorts too small.
+    distinct_pages = F.approx_count_distinct("page_id") + F.count_if(F.col("page_id").isNull())
+    cohorts = F.ceil(distinct_pages / cohort_pages).alias("cohorts")
     large_hosts = Lookup(pages.groupBy("host").agg(cohorts).where("cohorts > 1"), ["host"])
     lot = F.xxhash64("page_id", "url", "html")
     dealt = large_hosts.attach(pages).withColumn("lot", lot)
