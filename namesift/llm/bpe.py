@@ -32,7 +32,7 @@ from namesift.llm.texts import map_texts, running_sum
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of this many pre-tokens, if they are no longer than this.
-REMEMBERED_PRETOKENS = 2**19
+REMEMBERED_PRETOKENS = 2**17
 REMEMBERED_LENGTH = 64
 
 # Byte b is the character U+0100 + b; none of these means anything to SentencePiece.
@@ -71,7 +71,7 @@ class BytePairTokenizer:
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that an array of ids spells: null for a null array or id, an error for an id
         outside the vocabulary."""
-        spellings = _spellings(self.model)
+        spellings = _spellings(sentencepiece.SentencePieceProcessor(model_proto=self.model))
 
         def spell(rows: pa.Array) -> pa.Array:
             return _decode(rows, spellings)
@@ -136,7 +136,8 @@ class _Encoder(dict):
 
 
 def _round_tripper(model: bytes, pattern: str) -> Callable[[pa.Array], pa.StructArray]:
-    encode, spellings = _Encoder(model, pattern), _spellings(model)
+    encode = _Encoder(model, pattern)
+    spellings = _spellings(encode.processor)
 
     def both_ways(texts: pa.Array) -> pa.StructArray:
         ids = encode(texts)
@@ -147,9 +148,8 @@ def _round_tripper(model: bytes, pattern: str) -> Callable[[pa.Array], pa.Struct
     return both_ways
 
 
-def _spellings(model: bytes) -> pa.Array:
+def _spellings(processor: sentencepiece.SentencePieceProcessor) -> pa.Array:
     """The bytes of each id, from the model's pieces by the inverse of the byte mapping."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.unk_id())))
     inverse = {ord(character): byte for byte, character in enumerate(_BYTE_CHARACTERS)}
     return pa.array(codecs.charmap_encode(piece, "ignore", inverse)[0] for piece in pieces)

@@ -156,7 +156,9 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     landed_path = literal_path(f"{folder}/input")
     job = ExactDedupStream(spark, folder)
-    verdicts = job.catch_up(job.open_files(landed_path)).read()
+    # All files go in one batch and none will follow, so the executors need not keep the state open.
+    job.settings = {**job.settings, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+    verdicts = job.catch_up(job.open_files(landed_path, files_per_batch=2**31 - 1)).read()
     dropped = Lookup(verdicts.where(~F.col("kept")).select(*_LOCATOR, "kept"), _LOCATOR)
     landed = _located(spark.read.schema(landing.schema).parquet(landed_path))
     kept = dropped.attach(landed).where(F.col("kept").isNull()).select("others.*", "text")

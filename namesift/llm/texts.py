@@ -58,6 +58,8 @@ def map_texts(
         for texts in batches:
             for chunk in chunks(texts):
                 yield function(texts[chunk])
+        # The worker process lives on, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
