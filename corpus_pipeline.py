@@ -22,9 +22,12 @@ from namesift.session import build_session
 from namesift.sources.tables import literal_path
 from namesift.workspace import run_folder
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, null texts among them, or that repeat themselves."""
+    _use_small_batches(spark)
     return drop_low_quality(docs)
 
 
@@ -41,6 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts without words form one group, and of repeated rows one stays.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -51,9 +55,19 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, none for a null text, with digests that prove they decode."""
+    _use_small_batches(spark)
     return tokenize(docs)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python 4 MB at a time instead of 64 MB.
+
+    Tasks work on one megabyte at a time anyway, and each holds a batch several times off the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
+
 STAGES = [
     ("quality_rules", quality_rules),
     ("exact_dedup", exact_dedup),
