@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,9 +32,9 @@ from namesift.llm.texts import map_texts, running_sum
 # Cuts a text into pre-tokens: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of this many pre-tokens, if they are no longer than this.
-REMEMBERED_PRETOKENS = 2**17
-REMEMBERED_LENGTH = 64
+# A task remembers the ids of pre-tokens in about this much memory, at this much extra per entry.
+MEMO_BYTES = 48 * 2**20
+_ENTRY_BYTES = 150
 
 # Byte b is the character U+0100 + b; none of these means anything to SentencePiece.
 _BYTE_CHARACTERS = "".join(map(chr, range(0x100, 0x200)))
@@ -105,35 +106,37 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return vocabulary + _message({2: trainer, 3: normaliser})
 
 
-class _Encoder(dict):
-    """Encodes texts. As a mapping it holds the packed ids of recent pre-tokens."""
+class _Encoder:
+    """Encodes chunks of texts, handing SentencePiece only the pre-tokens not seen lately."""
 
     def __init__(self, model: bytes, pattern: str):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.unknown = self.processor.unk_id()
-        self.split = regex.compile(pattern).findall
-
-    def __missing__(self, pretoken: str) -> bytes:
-        piece = _to_characters(pretoken.encode())
-        # A pre-token that is in the vocabulary is one token even if no merges lead to it.
-        whole = self.processor.piece_to_id(piece)
-        ids = self.processor.encode(piece) if whole == self.unknown else [whole]
-        packed = array("i", ids).tobytes()
-        if len(pretoken) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PRETOKENS:
-                self.clear()
-            self[pretoken] = packed
-        return packed
+        self.split = partial(regex.compile(pattern).findall, concurrent=False)
+        self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        rows = [
-            b"".join(map(self.__getitem__, self.split(text.decode(errors="replace"))))
-            for text in texts.to_pylist()
-        ]
+        split = [self.split(text.decode(errors="replace")) for text in texts.to_pylist()]
+        if self.memo_bytes > MEMO_BYTES:
+            self.memo, self.memo_bytes = {}, 0
+        if new := list(set(chain.from_iterable(split)).difference(self.memo)):
+            self._memorise(new)
+        rows = [b"".join(map(self.memo.__getitem__, pretokens)) for pretokens in split]
         ids = np.frombuffer(b"".join(rows), np.int32)
         offsets = running_sum(np.array([len(row) for row in rows])) // ids.itemsize
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
+    def _memorise(self, pretokens: list[str]) -> None:
+        pieces = [_to_characters(pretoken.encode()) for pretoken in pretokens]
+        merged, unknown = self.processor.encode(pieces, num_threads=1), self.processor.unk_id()
+        # A pre-token that is in the vocabulary is one token even if no merges lead to it.
+        packed = [
+            array("i", ids if whole == unknown else [whole]).tobytes()
+            for whole, ids in zip(self.processor.piece_to_id(pieces), merged, strict=True)
+        ]
+        self.memo.update(zip(pretokens, packed, strict=True))
+        self.memo_bytes += sum(map(len, chain(pieces, packed))) + _ENTRY_BYTES * len(packed)
+
 
 def _round_tripper(model: bytes, pattern: str) -> Callable[[pa.Array], pa.StructArray]:
     encode = _Encoder(model, pattern)

@@ -48,7 +48,8 @@ def test_odd_texts_encode_like_tiktoken_and_decode_exactly(spark, tokenizer_dir,
         assert decoded == (text or "").encode()
 
 
-def test_the_sample_documents_have_the_digests_of_tiktoken(spark, sample_dir, tokenizer_dir):
+def test_sample_digests_are_those_of_tiktoken(spark, monkeypatch, sample_dir, tokenizer_dir):
+    monkeypatch.setattr("namesift.llm.bpe.MEMO_BYTES", 10_000)
     encode, expected = encoding(tokenizer_dir / RANK_FILE).encode_ordinary, []
     for row in stored_rows(sample_dir, "documents"):
         ids = encode(row["text"])
