@@ -32,6 +32,7 @@ def purge_erased_records(corrections: DataFrame, output: str) -> DataFrame:
     Returns, per `folder` and source, the rows before, the records removed and what is left.
     """
     spark = corrections.sparkSession
+    # The new names play no part here, and must not end up in shuffle files.
     erasures = deciding_corrections(corrections.withColumn("new_name", F.lit("")))
     erased = Lookup(erasures.where("is_deleted")["record_id", "correction_id"], ["record_id"])
 
