@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -125,34 +126,36 @@ class _TreeBuilder(HTMLParser):
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
-        # While inside an unread element: its tag, and how deeply that tag is nested.
+        # While inside an unread element: its tag, and the tags that are open within it.
         self.unread_tag = None
-        self.unread_depth = 0
+        self.open_unread = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread_tag:
-            self.unread_depth += tag == self.unread_tag
+            self.open_unread[tag] += 1
         elif tag == "br":
             self.pieces.append(" ")
         elif tag == "hr":
             self._end_text()
         elif tag not in VOID and tag not in ("html", "head", "body"):
             label, is_furniture = _describe(tag, dict(attrs))
-            if tag in UNREAD or (tag in INLINE and is_furniture):
-                self.unread_tag, self.unread_depth = tag, 1
+            # In a code listing, a class such as `comment` only colours the text.
+            if tag in UNREAD or (tag in INLINE and is_furniture and self.open[-1].tag != "pre"):
+                self.unread_tag, self.open_unread = tag, Counter()
             elif tag in INLINE:
                 self.in_link |= tag == "a"
             else:
                 self._start_block(Node(tag, label, is_furniture=is_furniture))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == self.unread_tag:
-            self.unread_depth -= 1
-            self.unread_tag = tag if self.unread_depth else None
+        if self.unread_tag and self.open_unread[tag]:
+            self.open_unread[tag] -= 1
+        elif tag == self.unread_tag:
+            self.unread_tag = None
         elif tag in INLINE:
             self.in_link &= tag != "a"
-        elif self.unread_tag not in UNREAD and self._end(HEADINGS if tag in HEADINGS else {tag}):
-            # An inline element that is left open ends with the block around it.
+        elif self._end(HEADINGS if tag in HEADINGS else {tag}):
+            # Whatever is left open ends with the block around it.
             self.unread_tag, self.in_link = None, False
 
     def handle_data(self, data: str) -> None:
@@ -161,7 +164,10 @@ class _TreeBuilder(HTMLParser):
             self.link_chars += len(data.strip()) if self.in_link else 0
 
     def close(self) -> None:
-        super().close()
+        # A tag or comment that the end of the page cuts off is dropped, as in browsers. The
+        # standard parser would turn it into text, in quadratic time.
+        if not self.rawdata.startswith("<"):
+            super().close()
         self._end_from(1)
 
     def _start_block(self, node: Node) -> None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 from statistics import fmean
 
 from namesift.llm.dom import TEXT, Node
@@ -111,23 +112,28 @@ def simple_tree_matching(a: Slot, b: Slot, known: dict) -> tuple[int, list[tuple
     and which of their children such a pairing joins. `known` holds earlier results."""
     if a.label != b.label:
         return 0, []
-    if (a, b) not in known:
-        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-        for i, x in reversed(list(enumerate(a.children))):
-            for j, y in reversed(list(enumerate(b.children))):
-                paired = best[i + 1][j + 1] + simple_tree_matching(x, y, known)[0]
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-        pairs, i, j = [], 0, 0
-        while best[i][j]:
-            gain = simple_tree_matching(a.children[i], b.children[j], known)[0]
-            if gain and best[i][j] == gain + best[i + 1][j + 1]:
-                pairs.append((i, j))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
-        known[a, b] = 1 + best[0][0], pairs
+    if (a, b) in known:
+        return known[a, b]
+    # Children whose label the other side lacks cannot be paired, and would only widen the table.
+    labels = {x.label for x in a.children} & {y.label for y in b.children}
+    if not labels:
+        return 1, []
+    xs, ys = ([at for at, c in enumerate(tree.children) if c.label in labels] for tree in (a, b))
+    gains = [[simple_tree_matching(a.children[x], b.children[y], known)[0] for y in ys] for x in xs]
+    best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
+    for i, j in product(reversed(range(len(xs))), reversed(range(len(ys)))):
+        best[i][j] = max(gains[i][j] + best[i + 1][j + 1], best[i + 1][j], best[i][j + 1])
+
+    pairs, i, j = [], 0, 0
+    while best[i][j]:
+        if gains[i][j] and best[i][j] == gains[i][j] + best[i + 1][j + 1]:
+            pairs.append((xs[i], ys[j]))
+            i, j = i + 1, j + 1
+        elif best[i][j] == best[i + 1][j]:
+            i += 1
+        else:
+            j += 1
+    known[a, b] = 1 + best[0][0], pairs
     return known[a, b]
 
 

@@ -98,6 +98,11 @@ def test_copies_and_shared_paragraphs_are_not_template():
         ("<article><table><tr><td>c<td>d</table>e</article>f", "c\n\nd\n\ne"),
         ("<nav><a>never closed<article><h1>a</h1><p>b", "a\n\nb"),
         ("<p>a<span class=ad>never closed</p><p>b", "a\n\nb"),
+        ("<p>a<button>never closed</p><p>b", "a\n\nb"),
+        ("<div class=menu><a class=ad><div>x</div>y</a>z</div><p>a", "a"),
+        ("<pre>a <span class=comment># b</span></pre>", "a # b"),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
+        ("<p>Q&A", "Q&A"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<![odd]><p>a &#" + "9" * 5000 + ";", "a �"),
         ("<article><h1><a>only</a></h1><p><a>links</a></article>", "only\n\nlinks"),
