@@ -1,31 +1,43 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node merges into whichever of itself and its neighbours comes first in a fresh
-pseudo-random order. That shrinks any graph by a constant factor on average, so the number of passes
-is logarithmic even for a long chain, and finished components drop out.
+In each pass, every task finds the components of a bounded batch of edges, and every node merges
+into whichever node that it was seen to reach comes first in a fresh pseudo-random order. That
+shrinks any graph by a constant factor on average, so the number of passes is logarithmic even for a
+long chain, and finished components drop out.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesift.operators.joins import Lookup
 from namesift.workspace import pin
 
+# A task holds about this many edges at a time.
+BATCH_EDGES = 2**20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Give each `node` that is linked to another the `leader` of its component, one of its nodes.
 
-    `links` has the non-null integer columns `a` and `b`, in either direction and with any repeats.
+    `links` has the non-null long columns `a` and `b`, in either direction and with any repeats.
     """
     edges = _simplified(links)
     passes: list[Lookup] = []
-    while not edges.isEmpty():
-        first = F.min_by("option", F.xxhash64(F.lit(len(passes)), "option")).alias("leader")
-        options = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        options = options.select("node", F.explode(F.array("a", "b")).alias("option"))
-        leaders = Lookup(options.groupBy("node").agg(first), ["node"])
+    while edge_count := edges.count():
+        ranks = (F.xxhash64(F.lit(len(passes)), end).alias(f"{end}_rank") for end in "ab")
+        ranked = edges.select("*", *ranks).coalesce(math.ceil(edge_count / batch_edges))
+        propose = partial(_propose_leaders, batch_edges=batch_edges)
+        proposals = ranked.mapInArrow(propose, "node bigint, leader bigint, rank bigint")
+        first = F.min_by("leader", "rank").alias("leader")
+        leaders = Lookup(proposals.groupBy("node").agg(first), ["node"])
         edges = _simplified(_follow(_follow(edges, "a", leaders), "b", leaders))
         passes.append(leaders)
     if not passes:
@@ -48,3 +60,30 @@ def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     joined = leaders.attach(rows.withColumnRenamed(column, "node"))
     return joined.withColumn(column, F.coalesce("leader", "node")).select(rows.columns)
+
+
+def _propose_leaders(
+    batches: Iterator[pa.RecordBatch], batch_edges: int
+) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        held, size = [first], len(first)
+        while size < batch_edges and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += len(batch)
+        yield _first_reached(pa.Table.from_batches(held))
+
+
+def _first_reached(edges: pa.Table) -> pa.RecordBatch:
+    """Each node of these edges, with the node of the lowest rank that they connect it to."""
+    nodes, ranks = (
+        np.concatenate([edges[end + suffix].to_numpy() for end in "ab"]) for suffix in ("", "_rank")
+    )
+    ranks, seen_at, ends = np.unique(ranks, return_index=True, return_inverse=True)
+    nodes, (a, b) = nodes[seen_at], np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch({"node": nodes, "leader": nodes[root], "rank": ranks[root]})

@@ -108,12 +108,14 @@ def test_partitions_widen_as_the_table_grows():
     assert counts == [4, 3, 2]
 
 
-def test_components_of_a_chain_a_star_and_random_links(spark):
+@pytest.mark.parametrize("batch_edges", [25, 1000])
+def test_components_of_a_chain_a_star_and_random_links(spark, setting, batch_edges):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     chance = random.Random(0)
     links = [(n, n + 1) for n in range(-60, 0)] + [(n, 100) for n in range(101, 200)]
     links += [(chance.randrange(200, 260), chance.randrange(260, 320)) for _ in range(50)]
     table = small_table(spark, [*links, *links, (7, 7)], "a bigint, b bigint")
-    leaders = dict(connected_components(table).collect())
+    leaders = dict(connected_components(table, batch_edges).collect())
     expected = components({node for link in links for node in link}, links)
     assert {n: {m for m in leaders if leaders[m] == leaders[n]} for n in leaders} == expected
 
