@@ -59,7 +59,7 @@ def salted_join(
     Only the lookup rows of those few keys are replicated. Which keys the sample finds changes the
     balance of the work, never the result.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = _key_hash(facts, lookup, keys)
     hot = _pieces_of_hot_keys(facts, key_hash)
     if not hot:
         return _join(facts, lookup, keys, how, null_is_key)
@@ -82,6 +82,12 @@ def with_source(df: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     return df.join(sources.select("source_id", *columns), "source_id", "left")
 
 
+def _key_hash(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that equal keys share on both sides, even if one has `int` and the other `bigint`."""
+    common = facts.select(*keys).union(lookup.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+
+
 def _pieces_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each hot key, by the key's hash.
 

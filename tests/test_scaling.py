@@ -82,6 +82,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_dominant_key(spark, setting,
     assert max(rows) < 1.2 * 90_000 / 20
 
 
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("decimal(9, 1)", "int")])
+def test_hot_keys_find_their_match_although_the_sides_differ_in_type(spark, types):
+    facts = spark.range(20_000).withColumn("key", (F.col("id") % 2).cast(types[0]))
+    lookup = spark.range(2).select(F.col("id").cast(types[1]).alias("key"))
+    assert salted_join(facts, lookup, ["key"], "inner").count() == 20_000
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 300)
