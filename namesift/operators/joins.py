@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from namesift.functions.common import add_up, as_column, comparable_columns
+from namesift.operators.bloom import BloomFilter, blocks_for
 from namesift.workspace import pin
 
 BROADCAST_LIMIT_SETTING = "spark.namesift.maxBroadcastBytes"
@@ -37,7 +38,8 @@ class Lookup:
         measures = F.count("*"), F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))
         self.row_count, size = self.rows.agg(*measures).first()
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.fits_in_memory = size <= int(limit)
+        self.max_broadcast_bytes = int(limit)
+        self.fits_in_memory = size <= self.max_broadcast_bytes
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Add the lookup's other columns to `facts` by a "left" or "inner" join on the keys."""
@@ -46,6 +48,25 @@ class Lookup:
         # The hint keeps Spark from broadcasting it anyway on the strength of a low estimate.
         return salted_join(facts, self.rows.hint("merge"), self.keys, how, self.null_is_key)
 
+    def attach_sparse(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """`attach` for bulky facts of which most have no match.
+
+        Beyond the limit, a Bloom filter of the keys is broadcast in place of the lookup, and only
+        the facts that pass it are shuffled. A "left" join reads the facts once more for the others.
+        The filter keeps the same limit, which takes about a hundred times as many keys to reach;
+        from there on all facts are shuffled. The result is the same in every case.
+        """
+        blocks = blocks_for(self.row_count, self.max_broadcast_bytes)
+        if self.fits_in_memory or not blocks:
+            return self.attach(facts, how)
+        keys = BloomFilter(self.rows, _key_hash(facts, self.rows, self.keys), blocks)
+        candidates, unmatched = keys.split(facts)
+        joined = self.attach(candidates, how)
+        if how == "inner":
+            return joined
+        added = joined.schema.fields[len(facts.columns) :]
+        return joined.union(unmatched.select("*", *(F.lit(None).cast(f.dataType) for f in added)))
+
 
 def salted_join(
     facts: DataFrame,

@@ -10,11 +10,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from namesift.operators.bloom import BLOCK_BYTES, BloomFilter, blocks_for
 from namesift.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, salted_join
 from namesift.operators.rows import with_running_totals
 from namesift.plans.catalog import all_plans
 from namesift.workspace import SHARED_FOLDER_SETTING, pin, run_folder, shared_folder
-from tests.support import physical_plan, recorded_plans, rows_of
+from tests.support import assert_same_rows, physical_plan, recorded_plans, rows_of
 
 PLANS = all_plans()
 
@@ -89,6 +90,44 @@ def test_hot_keys_find_their_match_although_the_sides_differ_in_type(spark, type
     assert salted_join(facts, lookup, ["key"], "inner").count() == 20_000
 
 
+@pytest.mark.parametrize(("max_bytes", "passing"), [(10**6, 0.012), (13_000, 0.17)])
+def test_a_bloom_filter_passes_all_members_and_few_others(spark, max_bytes, passing):
+    blocks = blocks_for(20_000, max_bytes)
+    keys = BloomFilter(spark.range(20_000), F.xxhash64("id"), blocks)
+    assert keys.words.count() * BLOCK_BYTES <= max_bytes
+    candidates, others = keys.split(spark.range(120_000))
+    assert others.where("id < 20000").isEmpty()
+    assert candidates.count() == 120_000 - others.count() < 20_000 + passing * 100_000
+
+
+def test_no_bloom_filter_is_built_where_it_would_pass_too_much():
+    assert blocks_for(20_000, 12_000) == blocks_for(1, 0) == blocks_for(0, 1000) == 0
+
+
+@pytest.mark.parametrize(("how", "null_is_key"), [("left", False), ("inner", True)])
+def test_a_sparse_lookup_shuffles_only_candidates_and_gives_the_same_rows(
+    spark, setting, monkeypatch, how, null_is_key
+):
+    row = F.col("id")
+    key = F.when(row % 100 > 0, F.when(row % 10 == 1, 20).otherwise(row))
+    facts = spark.range(10_000).withColumn("key", key.cast("int"))
+    known = spark.range(0, 10_000, 20).select(F.nullif(row, F.lit(0)).alias("key"), F.array(row))
+    expected = Lookup(known, ["key"], null_is_key).attach(facts, how)
+
+    shuffled = []
+
+    def counting_join(facts, *arguments):
+        shuffled.append(facts.count())
+        return salted_join(facts, *arguments)
+
+    monkeypatch.setattr("namesift.operators.joins.salted_join", counting_join)
+    setting(BROADCAST_LIMIT_SETTING, 2000)
+    joined = Lookup(known, ["key"], null_is_key).attach_sparse(facts, how)
+    assert joined.dtypes == expected.dtypes
+    assert_same_rows(joined, expected)
+    assert len(shuffled) == 1 and 1500 <= shuffled[0] < 1700
+
+
 def test_every_hot_key_is_split_however_many_there_are(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.shuffle.partitions", 300)
