@@ -139,7 +139,7 @@ class ExactDedupStream(StreamJob):
         wanted = Lookup(wanted, _LOCATOR)
         files = (unquote(row.file) for row in wanted.rows.select("file").distinct().collect())
         stored = self.spark.read.schema(_TEXTS).parquet(*map(literal_path, files))
-        found = wanted.attach(_located(stored).drop("doc_id"), "inner")
+        found = wanted.attach_sparse(_located(stored).drop("doc_id"), "inner")
         return found.withColumn("content", self.normalise(F.col("text"))).drop("text")
 
 
@@ -161,7 +161,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     verdicts = job.catch_up(job.open_files(landed_path, files_per_batch=2**31 - 1)).read()
     dropped = Lookup(verdicts.where(~F.col("kept")).select(*_LOCATOR, "kept"), _LOCATOR)
     landed = _located(spark.read.schema(landing.schema).parquet(landed_path))
-    kept = dropped.attach(landed).where(F.col("kept").isNull()).select("others.*", "text")
+    kept = dropped.attach_sparse(landed).where(F.col("kept").isNull()).select("others.*", "text")
     return kept.select(*map(as_column, docs.columns))
 
 
