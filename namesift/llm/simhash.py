@@ -66,7 +66,7 @@ def drop_near_duplicates(
     verdicts = grouped.groupBy("claim", (F.col("claim") == F.col("winner")).alias("wins")).count()
     exceptions = Lookup(verdicts.where("NOT wins OR count > 1").drop("count"), ["claim"])
 
-    judged = exceptions.attach(docs.select(F.struct("*").alias("row"), claim))
+    judged = exceptions.attach_sparse(docs.select(F.struct("*").alias("row"), claim))
     kept = judged.where(F.col("wins").isNull())
     if not exceptions.rows.where("wins").isEmpty():
         kept = kept.unionByName(judged.where("wins").dropDuplicates(["claim"]))
