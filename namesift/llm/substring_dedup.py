@@ -80,7 +80,8 @@ def remove_repeated_passages(
         .withField("removed_spans", F.col("cut.spans"))
         .withField("n_removed", removed)
     )
-    return removals.attach(keyed).withColumn("cut", cut).select(row.alias("row")).select("row.*")
+    judged = removals.attach_sparse(keyed)
+    return judged.withColumn("cut", cut).select(row.alias("row")).select("row.*")
 
 
 def _verified_spans(texts: DataFrame, hasher: KmerHasher) -> DataFrame:
@@ -88,7 +89,7 @@ def _verified_spans(texts: DataFrame, hasher: KmerHasher) -> DataFrame:
     offset. Per walk and `digest` of the words: their `length` and sorted `starts`."""
     walks = pin(_walks(texts, hasher))
     steps = _steps(walks, hasher)
-    cuts = Lookup(path_ends(steps), ["edge"]).attach(steps.drop("next"), "inner")
+    cuts = Lookup(path_ends(steps), ["edge"]).attach_sparse(steps.drop("next"), "inner")
     spans = pin(_spell(walks, cuts, hasher.k))
 
     readings = spans.select("path", "digest").distinct().groupBy("path").count()
