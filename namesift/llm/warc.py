@@ -98,7 +98,7 @@ def write_warc(
     capture = F.struct(id_order("page_id").alias("page"), "url")
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     groups = groups.agg(F.min(capture).alias("first"), F.count("*").alias("pages"))
-    rows = Lookup(groups.where("pages > 1").drop("pages"), ["digest"]).attach(rows)
+    rows = Lookup(groups.where("pages > 1").drop("pages"), ["digest"]).attach_sparse(rows)
     original = F.struct(F.col("first.page.id").alias("page_id"), "first.url")
     original = F.when(F.col("first.page") < id_order("page_id"), original)
 
