@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame
 
+from namesift.workspace import hadoop_path
+
 
 class InputError(ValueError):
     """A job was pointed at a column or path that it cannot work with."""
@@ -40,9 +41,14 @@ def require_plain_path(path: str) -> None:
 
 def require_not_read_from(df: DataFrame, output: str) -> None:
     """Raise `InputError` if `df` reads files in `output`, which writing there would destroy."""
-    target = urlsplit(str(output))
-    folder = os.path.abspath(target.path or "/").rstrip("/") + "/"
-    for file in map(urlsplit, df.inputFiles()):
-        on_same_system = target.netloc in ("", file.netloc)
-        if on_same_system and (unquote(file.path) + "/").startswith(folder):
-            raise InputError(f"the output folder {output} must lie apart from the input")
+    jvm = df.sparkSession._jvm
+    pattern = jvm.java.util.regex.Pattern
+    host = urlsplit(str(output)).netloc
+    system = f"//{pattern.quote(host)}" if host else "(?://[^/]*)?"
+    folder = hadoop_path(df.sparkSession, str(output))[1].toUri().getRawPath().rstrip("/")
+    is_inside = pattern.compile(f"^[^/]*{system}{pattern.quote(folder)}(?:/|$)").asPredicate()
+    # Spark already holds the names of the files, which may be millions, so they are searched there.
+    files = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(df._jdf.inputFiles())
+    files = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(files)
+    if jvm.java.util.ArrayList(files).removeIf(is_inside):
+        raise InputError(f"the output folder {output} must lie apart from the input")

@@ -15,7 +15,7 @@ from namesift.operators.features import name_features
 from namesift.plans import jobs, lengths, listings, parts
 from namesift.sources import exports
 from namesift.sources.tables import read_table, read_tables, table_path
-from namesift.validation import InputError
+from namesift.validation import InputError, require_not_read_from
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, names_frame, rows_of
 
 
@@ -62,8 +62,9 @@ def test_the_name_audit_fails_before_writing(spark, awkward_dir, tmp_path, colum
     assert list(tmp_path.iterdir()) == []
 
 
-def test_an_audit_will_not_overwrite_its_own_input(spark, tmp_path):
-    output = f"{tmp_path}/last week"
+@pytest.mark.parametrize("folder", ["last week", "run #2", "100% é+"])
+def test_an_audit_will_not_overwrite_its_own_input(spark, tmp_path, folder):
+    output = f"{tmp_path}/{folder}"
     path = f"{output}/{exports.ANALYSIS_FOLDER}"
     names_frame(spark, ["Ida"]).write.parquet(path)
     with pytest.raises(InputError, match="apart"):
@@ -73,6 +74,16 @@ def test_an_audit_will_not_overwrite_its_own_input(spark, tmp_path):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_only_the_input_and_the_folders_above_it_are_refused(spark, tmp_path):
+    names_frame(spark, ["Ida"]).write.parquet(f"{tmp_path}/names")
+    names = spark.read.parquet(f"{tmp_path}/names")
+    for output in (f"{tmp_path}/name", f"{tmp_path}/names2", f"{tmp_path}/n.mes", "/names"):
+        require_not_read_from(names, output)
+    for output in ("/", tmp_path, f"file://{tmp_path}/names/", f"{tmp_path}/other/../names"):
+        with pytest.raises(InputError, match="apart"):
+            require_not_read_from(names, output)
+
+
 def test_the_parts_audit_takes_columns_of_any_name(spark, awkward_dir, tmp_path):
     renamed = {"first_name": "Given", "middle_name": "Second", "last_name": "Family"}
     read_table(spark, awkward_dir, "people").withColumnsRenamed(renamed).createTempView("register")
