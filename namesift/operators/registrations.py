@@ -16,8 +16,8 @@ from namesift.workspace import pin
 # What forms and clerks put where a name is not known, in lower case.
 FILLERS = ("fnu", "lnu", "n.a.", "n/a", "nmi", "nmn", "none", "null", "unknown")
 
-# A match is reported only if fewer people than this would fit it by pure chance.
-MAX_CHANCE_NAMESAKES = 0.02
+# A match is flagged as doubtful if more people than this would fit it by pure chance.
+DOUBTFUL_CHANCE_NAMESAKES = 0.02
 
 # Shorter names that differ by one letter, such as Jan and Jon, are usually different names.
 MIN_LENGTH_FOR_TYPO = 5
@@ -37,14 +37,12 @@ def is_initials(name: ColumnOrName) -> Column:
     return ~as_column(name).rlike(r"\p{L}\p{M}*\p{L}")
 
 
-def repeated_registrations(
-    people: DataFrame, max_chance: float = MAX_CHANCE_NAMESAKES
-) -> DataFrame:
+def repeated_registrations(people: DataFrame, max_chance: float | None = None) -> DataFrame:
     """The rows of `registration_groups` that register somebody again."""
     return registration_groups(people, max_chance).where("person_id != original_id")
 
 
-def registration_groups(people: DataFrame, max_chance: float = MAX_CHANCE_NAMESAKES) -> DataFrame:
+def registration_groups(people: DataFrame, max_chance: float | None = None) -> DataFrame:
     """Each `person_id` of somebody with several, with the lowest of them as `original_id`.
 
     Registrations match if first name, last name and a plausible age agree, ignoring case and
@@ -53,18 +51,25 @@ def registration_groups(people: DataFrame, max_chance: float = MAX_CHANCE_NAMESA
     that it fits, and a missing middle name joins its namesakes, unless there is a choice.
 
     `chance_namesakes` is how many other people would fit all that a registration says by pure
-    chance. Above `max_chance` it proves nothing and stands alone, so that coincidences do not take
-    over as the register grows.
+    chance. A match `is_doubtful` if that is over `DOUBTFUL_CHANCE_NAMESAKES` for the registration
+    or for its original. Every match is returned, unless `max_chance` is given: a registration above
+    it stands alone. The figure grows with the register, so a limit loses ever more true repeats.
     """
     keyed = _identities(people)
     variants = _with_chance_namesakes(pin(_namesake_variants(keyed)), keyed)
+    chance = F.col("chance_namesakes")
+    if max_chance is not None:
+        variants = variants.where(chance <= max_chance)
     person = Window.partitionBy(*IDENTITY, "person")
-    groups = variants.where(F.col("chance_namesakes") <= max_chance).select(
+    # A rare middle name is no evidence for a match with an original that lacks it.
+    match_chance = F.greatest(chance, F.min_by(chance, "lowest_id").over(person))
+    groups = variants.select(
         *IDENTITY,
         *MIDDLE,
         F.min("lowest_id").over(person).alias("original_id"),
         F.sum("n").over(person).alias("registrations_n"),
         "chance_namesakes",
+        (match_chance > DOUBTFUL_CHANCE_NAMESAKES).alias("is_doubtful"),
     )
     groups = Lookup(groups.where("registrations_n > 1"), [*IDENTITY, *MIDDLE], null_is_key=True)
     return groups.attach(keyed, "inner").drop(*IDENTITY, *MIDDLE)

@@ -61,10 +61,37 @@ def test_planted_repeats_are_found_among_namesakes_with_high_precision(spark):
         if math.prod(others) / len(people) ** 2 <= 0.02:
             expected |= dict.fromkeys(ids[1:], ids[0])
 
-    found, unchecked = originals(register), originals(register, max_chance=math.inf)
+    matches = repeated_registrations(register)
+    found = dict(rows_of(matches.where("not is_doubtful")["person_id", "original_id"]))
+    unchecked = originals(register, max_chance=math.inf)
     assert found == expected and unchecked.keys() >= planted.keys()
     assert len(found.items() & planted.items()) > 0.95 * len(found)
     assert len(unchecked.keys() - planted) > 5 * len(found.keys() - planted)
+    every = [(person_id, ids[0]) for ids in namesakes.values() for person_id in ids[1:]]
+    assert_same_rows(matches["person_id", "original_id"], every)
+    assert originals(register, max_chance=0.02) == expected
+
+
+def strangers(pairs: int) -> list[tuple]:
+    """People who all differ, but make the names Ida and Velt common."""
+    return [p for n in range(pairs) for p in (("Ida", None, f"Osk{n}"), (f"Tam{n}", None, "Velt"))]
+
+
+def test_repeats_are_still_found_and_merged_among_many_unrelated_people(spark, tmp_path):
+    records = frame(spark, "name_records", [(1, "Ida", 1, 1, None, at())])
+    for pairs in (0, 1000):
+        people = people_frame(spark, [("Ida", None, "Velt")] * 2 + strangers(pairs))
+        assert originals(people) == {1: 0}
+        assert repeated_registrations(people).first().is_doubtful == (pairs > 0)
+        register = consolidate_people(people, records, str(tmp_path)).register
+        merged = register.where("accounts_n > 1")["master_id", "accounts_n", "records_n"]
+        assert_same_rows(merged, [(0, 2, 1)])
+
+
+def test_a_match_is_doubtful_if_its_original_says_too_little(spark):
+    people = people_frame(spark, [("Ida", None, "Velt"), ("Ida", "Mae", "Velt"), *strangers(50)])
+    [match] = repeated_registrations(people).collect()
+    assert (match.original_id, match.chance_namesakes, match.is_doubtful) == (0, 0, True)
 
 
 def test_the_master_register_takes_the_fullest_name_and_counts_records_once(spark, tmp_path):
