@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import dropwhile, product, takewhile
 from statistics import fmean
 
-from namesift.llm.dom import TEXT, Node
+from namesift.llm.dom import HEADINGS, TEXT, Node
 
 # A text is constant if it is on this share of the pages that fill its slot.
 CONSTANT_SHARE = 0.8
@@ -22,9 +22,13 @@ CONSTANT_SHARE = 0.8
 # Articles share sentences by chance, so a text amid varying ones must be on this many pages.
 MIN_PAGES_AMID_CONTENT = 4
 
-# A page with this share of its text in common with an earlier one is a copy and proves nothing.
+# A page with this share of its text in common with an earlier one is a copy and proves nothing,
+# unless the rest is an article of its own.
 COPY_SHARE = 0.8
 
+# Text of this length is taken for prose rather than for a date, a counter or a slogan.
+PROSE_CHARS = 100
+
 # Text in repeated records, such as teasers and comments, counts this much as article text.
 RECORD_WEIGHT = 0.2
 
@@ -171,11 +175,42 @@ def _distinct_pages(pages: Sequence[Node]) -> list[int]:
     for number, page in enumerate(pages):
         texts = {block.text for block in page.blocks()}
         enough = COPY_SHARE * sum(map(len, texts))
-        if texts and all(sum(map(len, texts & other)) < enough for other in distinct.values()):
+        alike = [other for other in distinct.values() if sum(map(len, texts & other)) >= enough]
+        if texts and (not alike or _has_own_article(page, texts.difference(*alike))):
             distinct[number] = texts
     return list(distinct)
 
 
+def _has_own_article(page: Node, own_texts: set[str]) -> bool:
+    """Whether the texts that set a page apart are an article amid a large template, rather than
+    adverts or comments around a copied article. Both leave the same share, so their place decides.
+    """
+    headed = list(filter(_has_headline, _articles(page)))
+    scope = headed[0] if len(headed) == 1 else page
+    rank = min((node.tag for node in scope.walk() if node.tag in HEADINGS), default=None)
+    in_headline = {block for node in scope.walk() if node.tag == rank for block in node.blocks()}
+    blocks = [block for block in scope.blocks() if block in in_headline or not block.linked]
+    shared = {block for block in blocks if block.text not in own_texts}
+
+    own = (block for block in blocks if block not in shared)
+    if story := list(dropwhile(lambda block: block not in in_headline, own)):
+        return sum(block.size for block in story[1:]) > story[0].size
+    if scope is not page:
+        return False
+
+    # A shared headline may be the site's name. It belongs to the first prose that follows it.
+    if rank == "h1":
+        blocks = dropwhile(lambda block: block not in in_headline, blocks)
+    if rank:
+        blocks = takewhile(lambda block: block not in shared or block.size < PROSE_CHARS, blocks)
+    opening = set(blocks) - shared
+    return any(
+        body.weight >= max(PROSE_CHARS, (1 - COPY_SHARE) * body.node.size)
+        and not opening.isdisjoint(body.node.blocks())
+        for body in _containers(page, shared)
+    )
+
+
 def _articles(page: Node) -> list[Node]:
     return [node for node in page.walk() if node.tag == "article"]
 

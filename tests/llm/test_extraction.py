@@ -24,7 +24,7 @@ def story(n: int) -> list[str]:
     return [prose(n, 4), *(prose(100 * n + at, 30) for at in range(1, 3 + n % 3))]
 
 
-def unlabelled_page(n: int) -> str:
+def unlabelled_page(n: int, disclaimer_words: int = 300) -> str:
     """Nothing in the markup says what is furniture, and the disclaimer is the longest text."""
     headline, *paragraphs = story(n)
     comments = (f"<div class=k><b>user {i}</b><p>{prose(-n - i, 40)}</div>" for i in range(n % 4))
@@ -32,7 +32,8 @@ def unlabelled_page(n: int) -> str:
         <div class=b>{prose(900 + n, 8)}</div>
         <div class=c><h1>{headline}</h1><div class=s>Pass this story on</div>
         <div class=d><p>{"<p>".join(paragraphs)}<p>Thank you for reading.</div></div>
-        <div class=e>{"".join(comments)}</div><div class=f><p>{prose(999, 300)}</div>"""
+        <div class=e>{"".join(comments)}</div>
+        <div class=f><p>{prose(999, disclaimer_words)}</div>"""
 
 
 def labelled_page(n: int) -> str:
@@ -68,6 +69,31 @@ def test_alignment_finds_the_template_that_one_page_cannot_show():
     assert prose(999, 300) in extracted(pages[0])[0]
 
 
+@pytest.mark.parametrize("numbers", [range(1, 5), range(1, 9), [1] * 20 + [2, 3, 4]])
+def test_a_template_far_longer_than_the_articles_is_found(numbers):
+    pages = [unlabelled_page(n, disclaimer_words=2000) for n in numbers]
+    expected = ["\n\n".join(story(n)) for n in numbers]
+    assert extracted(*pages) == expected
+    assert extracted(*pages, *map(labelled_page, range(11, 19)))[: len(pages)] == expected
+
+
+@pytest.mark.parametrize("site_name", ["", "<h1>The Daily Example</h1>"])
+def test_a_long_template_is_found_around_articles_without_headlines(site_name):
+    articles = [prose(n, 40) for n in range(6)]
+    pages = (f"{site_name}<div class=c>{a}</div><div class=f>{prose(999, 2000)}" for a in articles)
+    assert extracted(*pages) == articles
+
+
+def test_copies_that_differ_in_adverts_and_comments_keep_their_article():
+    headline, body = prose(1, 4), prose(2, 2000)
+    copies = (
+        f"""<div class=b>{prose(900 + n, 40)}</div><div class=c><h1>{headline}</h1>
+        <div class=s>{n} readers</div><p>{body}</div><div class=e>{prose(800 + n, 40)}</div>"""
+        for n in range(8)
+    )
+    assert all(text.startswith(headline) and text.endswith(body) for text in extracted(*copies))
+
+
 def test_a_page_of_nothing_but_template_has_no_text():
     bare = re.sub(r"<div class=b>.*?</div>|<h1>.*?</h1>", "", unlabelled_page(8))
     bare = bare.replace("<p>".join(story(8)[1:]), "")
