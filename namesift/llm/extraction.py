@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from namesift.functions.common import ColumnOrName, as_column
-from namesift.llm.dom import parse_page
+from namesift.llm.dom import Node, parse_page
 from namesift.llm.texts import CHUNK_BYTES, chunks, utf8
-from namesift.llm.wrappers import main_texts
+from namesift.llm.wrappers import MIN_PAGES_AMID_CONTENT, distinct_pages, main_texts
 from namesift.operators.joins import Lookup
 
 COHORT_PAGES = 32
 
-# A task holds one cohort at a time; one that outgrows either limit is continued as a new one.
+# A task holds one cohort at a time; one that outgrows either limit is worked through in parts.
 MAX_COHORT_PAGES = 128
 MAX_COHORT_BYTES = 2**25
 
@@ -38,8 +38,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """For each row: `page_id`, `url` and the `text` of its article, from the whole `html`.
 
     A host's pages are dealt at random into cohorts of about `cohort_pages`, and each cohort induces
-    its own wrapper. So every page is aligned and parsed once, and a host of any size spreads over
-    all tasks.
+    its own wrapper. So every page is parsed once, and a host of any size spreads over all tasks. A
+    cohort too large to hold is read in parts, each aligned with pages kept from the earlier ones.
 
     Blocks are joined by an empty line. Null html, or html without an article, gives an empty text.
     A page without a host is judged alone. Repeated rows and null ids each get a result, and copies
@@ -68,16 +68,56 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done, size = [], 0
     for cohort in _cohorts(batches):
-        texts = main_texts([parse_page(page["html"].decode(errors="replace")) for page in cohort])
-        done += [page | {"text": text} for page, text in zip(cohort, texts, strict=True)]
-        size += sum(len(page["html"]) + 256 for page in cohort)
-        if size >= CHUNK_BYTES:
-            yield pa.RecordBatch.from_pylist(done, _RESULT)
-            done, size = [], 0
+        for page in _with_texts(cohort):
+            done.append(page)
+            size += len(page["html"]) + 256
+            if size >= CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(done, _RESULT)
+                done, size = [], 0
     yield pa.RecordBatch.from_pylist(done, _RESULT)
 
 
-def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+def _with_texts(cohort: Iterable[dict]) -> Iterator[dict]:
+    """Each page of a cohort once, with its `text`."""
+    sizes: dict[Node, int] = {}
+    for part in _parts(cohort):
+        sizes = _witnesses(sizes)
+        for page in part:
+            sizes[parse_page(page["html"].decode(errors="replace"))] = len(page["html"])
+        texts = main_texts(list(sizes))[-len(part) :]
+        yield from (page | {"text": text} for page, text in zip(part, texts, strict=True))
+
+
+def _witnesses(sizes: dict[Node, int]) -> dict[Node, int]:
+    """Of parsed pages with their bytes, the latest distinct ones: enough to prove a template, and
+    more while there is room, for the furniture that only some pages have."""
+    pages, kept, room = list(sizes), [], MAX_COHORT_BYTES // 2
+    for page in (pages[number] for number in reversed(distinct_pages(pages))):
+        if len(kept) < MIN_PAGES_AMID_CONTENT:
+            kept.append(page)
+        elif len(kept) < COHORT_PAGES and sizes[page] <= room:
+            kept.append(page)
+            room -= sizes[page]
+    return {page: sizes[page] for page in reversed(kept)}
+
+
+def _parts(cohort: Iterable[dict]) -> Iterator[list[dict]]:
+    """Cut a cohort at the limits. The first part has no earlier pages to learn from, so it gets
+    enough to prove a template, and one huge page does not end it."""
+    part, sizes, is_first = [], [], True
+    for page in cohort:
+        part.append(page)
+        sizes.append(len(page["html"]))
+        size = sum(sizes) - max(sizes) if is_first else sum(sizes)
+        is_full = len(part) >= MAX_COHORT_PAGES or size >= MAX_COHORT_BYTES
+        if is_full and (not is_first or len(part) >= MIN_PAGES_AMID_CONTENT):
+            yield part
+            part, sizes, is_first = [], [], False
+    if part:
+        yield part
+
+
+def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterable[dict]]:
     """The sorted pages in cohorts. Repeated rows lie side by side and become one with a count."""
     pages = (
         page
@@ -86,12 +126,8 @@ def _cohorts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
         for page in batch[chunk].to_pylist()
     )
     for (host, _), members in groupby(pages, itemgetter("host", "cohort")):
-        cohort, size = [], 0
-        for page, repeats in groupby(members):
-            cohort.append(page | {"rows": sum(1 for _ in repeats)})
-            size += len(page["html"])
-            if not host or len(cohort) >= MAX_COHORT_PAGES or size >= MAX_COHORT_BYTES:
-                yield cohort
-                cohort, size = [], 0
-        if cohort:
+        cohort = (page | {"rows": sum(1 for _ in repeats)} for page, repeats in groupby(members))
+        if host:
             yield cohort
+        else:
+            yield from ([page] for page in cohort)

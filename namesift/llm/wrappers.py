@@ -85,7 +85,7 @@ def main_texts(pages: Sequence[Node]) -> list[str]:
 
 def template_blocks(pages: Sequence[Node], wrapper: Slot) -> set[Node]:
     """The text nodes of the pages that belong to the site's template."""
-    witnesses = _distinct_pages(pages)
+    witnesses = distinct_pages(pages)
     in_article = {block for page in pages for node in _articles(page) for block in node.blocks()}
     template = set()
     for slot in wrapper.walk():
@@ -169,7 +169,7 @@ def _shape(node: Node, shapes: dict[Node, int]) -> int:
     return shapes[node]
 
 
-def _distinct_pages(pages: Sequence[Node]) -> list[int]:
+def distinct_pages(pages: Sequence[Node]) -> list[int]:
     """The numbers of the pages that have text and are no copy of an earlier one."""
     distinct: dict[int, set[str]] = {}
     for number, page in enumerate(pages):

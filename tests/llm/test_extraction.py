@@ -160,6 +160,21 @@ def test_odd_rows_and_a_host_of_many_cohorts(spark):
     assert_same_rows(extract_main_text(pages), [(*case[:2], case[3]) for case in cases])
 
 
+@pytest.mark.parametrize(
+    "megabytes",
+    [[0] * 129, [0] * 131, [0] * 257, [1] * 34, [33] + [0] * 8, [17] * 5],
+    ids=["one_left", "three_left", "three_parts", "large_pages", "one_huge_page", "all_huge"],
+)
+def test_a_cohort_read_in_parts_loses_its_template_on_every_page(spark, megabytes):
+    sizes = dict(zip(count(1, 2), megabytes))
+    rows = [
+        (n, "//news.example", f"{unlabelled_page(n)}<script>{' ' * size * 2**20}</script>")
+        for n, size in sizes.items()
+    ]
+    texts = extract_main_text(small_table(spark, rows, PAGES), cohort_pages=1000)
+    assert_same_rows(texts["page_id", "text"], [(n, "\n\n".join(story(n))) for n in sizes])
+
+
 def article_element(page: str) -> str:
     article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
     blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
