@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesift.functions.common import as_column, percent
+from namesift.functions.common import percent
 from namesift.functions.scores import CATEGORIES, DEFAULT_PROFILE, ScoreProfile
 from namesift.operators import listings
 from namesift.operators.features import name_features
@@ -42,9 +42,9 @@ def audit_names(
 ) -> NameAudit:
     """Flag, profile, score and rank the names of a catalog table or Parquet path.
 
-    The input is read once, to write the analysis. Everything else reads just the columns that it
-    needs from there, so no feature is computed twice and nothing depends on a cache. Each folder
-    under `output` is replaced whole, which makes a rerun safe after a stop at any point.
+    The input is read once, to write the analysis. The HIGH rows, the summary and the candidates for
+    examples are read from there, and the lists build on those, so nothing depends on a cache. Each
+    folder under `output` is replaced whole, which makes a rerun safe after a stop at any point.
     """
     records = load_table(spark, table=table, path=path)
     require_text(records, column, table=table or path)
@@ -52,25 +52,32 @@ def audit_names(
 
     analysis = save(name_features(records, column), f"{output}/{ANALYSIS_FOLDER}")
     scored = score_features(analysis, profile)
-    lengths = analysis.select(as_column(column).alias("name"), "name_length")
     saved = save_all(
         {
             HIGH_PRIORITY_FOLDER: high_priority(scored),
             "summary": summary(scored),
-            "flag_samples": listings.flag_samples(analysis, column),
-            "short_names": listings.examples(listings.short_names(lengths)),
-            "long_names": listings.examples(listings.long_names(lengths, profile.max_length)),
-            "top_anomalies": listings.top_anomalies(scored, column),
+            "example_candidates": listings.example_candidates(analysis, column, profile.max_length),
         },
         output,
     )
-    urgent = saved.pop(HIGH_PRIORITY_FOLDER)
-    report = (
-        saved.pop("summary")
-        .union(_row_count(analysis, "analysis_rows"))
-        .union(_row_count(urgent, "high_priority_rows"))
+    urgent, figures, candidates = saved.values()
+    lengths = candidates.select("name", "name_length")
+    overlong = listings.long_names(candidates, F.col("max_length")).select(lengths.columns)
+    contenders = urgent if _worst_are_all_high(figures, profile) else scored
+    lists = save_all(
+        {
+            "flag_samples": listings.flag_samples(candidates),
+            "short_names": listings.examples(listings.short_names(lengths)),
+            "long_names": listings.examples(overlong),
+            "top_anomalies": listings.top_anomalies(contenders, column),
+        },
+        output,
     )
-    return NameAudit(report=report, analysis=analysis, high_priority=urgent, **saved)
+    # The summary was counted on the stored analysis, so its total is the number of rows read back.
+    read_back = figures.where(F.col("metric") == "total_records")
+    read_back = read_back.withColumn("metric", F.lit("analysis_rows"))
+    report = figures.union(read_back).union(_row_count(urgent, "high_priority_rows"))
+    return NameAudit(report=report, analysis=analysis, high_priority=urgent, **lists)
 
 
 def summary(scored: DataFrame) -> DataFrame:
@@ -86,5 +93,13 @@ def summary(scored: DataFrame) -> DataFrame:
     return rows.where(~empty_category).select(metric, "value", share)
 
 
+def _worst_are_all_high(figures: DataFrame, profile: ScoreProfile) -> bool:
+    """Whether the HIGH rows fill the list of the worst names, and outscore every other row."""
+    if isinstance(profile.high_from, Column):
+        return False
+    enough = (F.col("metric") == "HIGH") & (F.col("value") >= listings.WORST_NAMES_SHOWN)
+    return figures.where(enough).first() is not None
+
+
 def _row_count(stored: DataFrame, metric: str) -> DataFrame:
     return stored.agg(F.lit(metric), F.count("*").cast("double"), F.lit(None).cast("double"))

@@ -112,9 +112,11 @@ def _numbered(entries: DataFrame) -> DataFrame:
     position = F.array_position(F.lit(list(SECTIONS)), F.col("section"))
     order = [position, "rank", "x", "label", "origin"]
     lines = with_running_totals(entries, order, {"line": F.lit(1)})
-    starts = Lookup(lines.groupBy("section").agg(F.min("line").alias("start")), ["section"])
-    place = (F.col("line") - F.col("start") + 1).alias("place")
-    return starts.attach(lines).select("section", place, "label", "x", "value", "line")
+    # Counting tells where each section starts, so the lines are sorted and numbered only once.
+    earlier = (F.count_if(position < at).alias(name) for at, name in enumerate(SECTIONS, 1))
+    offsets = Lookup(entries.agg(*earlier).unpivot([], None, "section", "offset"), ["section"])
+    place = (F.col("line") - F.col("offset")).alias("place")
+    return offsets.attach(lines).select("section", place, "label", "x", "value", "line")
 
 
 def _write_pages(entries: DataFrame, path: str, lines_per_page: int) -> None:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesift.functions.common import ColumnOrName, as_column, comparable_columns
+from namesift.functions.common import ColumnOrName, add_up, as_column, comparable_columns
 from namesift.functions.names import FEATURE_TYPES
-from namesift.functions.scores import DEFAULT_PROFILE
-from namesift.operators.features import present_names
+from namesift.functions.scores import DEFAULT_PROFILE, Setting
+from namesift.operators.features import name_features, present_names
 from namesift.operators.scoring import scoring_at_least
 
 # The flags that get example names, each with the feature that raises it.
@@ -25,6 +25,9 @@ SAMPLED_FLAGS = {
     "accents": "has_accents",
 }
 
+MAX_SHORT_LENGTH = 2
+WORST_NAMES_SHOWN = 10
+
 
 def preview(
     df: DataFrame,
@@ -44,6 +47,11 @@ def examples(df: DataFrame, column: str = "name", n: int = 5, by: Sequence[str]
     A name is shown again only if the group has fewer than `n` different ones. The alphabetically
     first names would be a poor pick, as they all start with padding or a symbol.
     """
+    return _picked_copies(df, column, n, by).select(*map(as_column, df.columns))
+
+
+def _picked_copies(df: DataFrame, column: str, n: int, by: Sequence[str]) -> DataFrame:
+    """The rows of `examples`, with the copies of a name in a group numbered in `_copy`."""
     digest = F.md5(as_column(column))
     # Spark applies this limit before the shuffle, so each task sends on only `n` names per group.
     in_task = Window.partitionBy(*by, "_task").orderBy(digest)
@@ -57,20 +65,42 @@ def examples(df: DataFrame, column: str = "name", n: int = 5, by: Sequence[str]
     )
     if by:
         place = F.row_number().over(Window.partitionBy(*by).orderBy("_copy", digest))
-        picked = shortlist.withColumn("_place", place).where(F.col("_place") <= n)
-    else:
-        picked = shortlist.orderBy("_copy", digest).limit(n)
-    return picked.select(*map(as_column, df.columns))
+        return shortlist.withColumn("_place", place).where(F.col("_place") <= n)
+    return shortlist.orderBy("_copy", digest).limit(n)
+
+
+def example_candidates(
+    features: DataFrame,
+    column: str = "name",
+    over: Setting = DEFAULT_PROFILE.max_length,
+    n: int = 5,
+) -> DataFrame:
+    """A few names, with features, that give the same flag, short and long examples as all rows.
 
+    One scan finds the `n` of every list. The limit `over` may vary by row, so it is kept with the
+    names as `max_length`.
+    """
+    flags = (F.col(feature).cast("boolean") for feature in SAMPLED_FLAGS.values())
+    in_lists = F.array(*flags, _is_short(MAX_SHORT_LENGTH), _is_long(over))
+    listed = features.select(
+        as_column(column).alias("name"),
+        F.lit(over).alias("max_length"),
+        F.posexplode(in_lists).alias("list", "belongs"),
+    )
+    members = listed.where("belongs").drop("belongs")
+    picked = _picked_copies(members, "name", n, by=["list", "max_length"])
+    # A name that several lists pick must not gain copies by that.
+    return name_features(picked.select("name", "max_length", "_copy").distinct().drop("_copy"))
 
-def short_names(features: DataFrame, max_length: int = 2) -> DataFrame:
+
+def short_names(features: DataFrame, max_length: int = MAX_SHORT_LENGTH) -> DataFrame:
     """The rows whose name is present but has no more than `max_length` characters."""
-    return features.where(F.col("name_length").between(1, max_length))
+    return features.where(_is_short(max_length))
 
 
-def long_names(features: DataFrame, over: int = DEFAULT_PROFILE.max_length) -> DataFrame:
+def long_names(features: DataFrame, over: Setting = DEFAULT_PROFILE.max_length) -> DataFrame:
     """The rows whose name has more than `over` characters."""
-    return features.where(F.col("name_length") > over)
+    return features.where(_is_long(over))
 
 
 def flag_samples(
@@ -91,7 +121,7 @@ def flag_samples(
     return examples(raised, n=n, by=["flag"]).select("flag", "name", occurrences)
 
 
-def top_anomalies(scored: DataFrame, column: str = "name", n: int = 10) -> DataFrame:
+def top_anomalies(scored: DataFrame, column: str = "name", n: int = WORST_NAMES_SHOWN) -> DataFrame:
     """The `n` rows with the highest scores above 0. Ties go to the first name, nulls first."""
     rows = scored.select(as_column(column).alias("name"), "anomaly_score", "anomaly_category")
     worst = rows.orderBy(F.desc("anomaly_score"), "name").limit(n)
@@ -115,3 +145,11 @@ def top_anomalies_by_source(records: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("place") <= n).select(
         "source_id", "place", "name_trimmed", "anomaly_score", "n"
     )
+
+
+def _is_short(max_length: int) -> Column:
+    return F.col("name_length").between(1, max_length)
+
+
+def _is_long(over: Setting) -> Column:
+    return F.col("name_length") > over

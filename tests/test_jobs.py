@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from namesift.functions.scores import ScoreProfile
 from namesift.jobs.comparison import AuditTarget, compare_name_columns
 from namesift.jobs.incremental import MonthlyAnalysis
 from namesift.jobs.ingest import ingest_person_lines
@@ -12,6 +13,14 @@ from namesift.jobs.merge import ScoredNames
 from namesift.jobs.name_audit import audit_names
 from namesift.jobs.parts_audit import audit_name_parts
 from namesift.operators.features import name_features
+from namesift.operators.listings import (
+    examples,
+    flag_samples,
+    long_names,
+    short_names,
+    top_anomalies,
+)
+from namesift.operators.scoring import score_features
 from namesift.plans import jobs, lengths, listings, parts
 from namesift.sources import exports
 from namesift.sources.tables import read_table, read_tables, table_path
@@ -47,6 +56,37 @@ def test_the_name_audit_replaces_whatever_an_earlier_run_left(spark, awkward_dir
         assert_matches_sql(result, statement, awkward_dir)
 
 
+# Made up for the test: missing and junk names, flags that overlap, and copies of the rarer kinds.
+ODD_NAMES = [None, "", " ", "J.", "J.", "李", "O'é-1", "O'é-1", "a" * 60, "a" * 60, "b-" * 30]
+ODD_NAMES += [f"Ida{mark}{n}" for mark in ("", "-", ".", "-.", "#") for n in range(7)]
+
+
+@pytest.mark.parametrize(
+    ("names", "settings"),
+    [
+        ([], {}),
+        (ODD_NAMES + [None] * 3, {}),
+        (ODD_NAMES + [None] * 4, {}),
+        (ODD_NAMES, {"max_length": "1"}),
+        (ODD_NAMES, {"max_length": "if(record_id % 2 = 0, 60, 20)"}),
+        (ODD_NAMES, {"high_from": "if(record_id % 2 = 0, 1, 20)"}),
+    ],
+    ids=["empty", "nine high", "ten high", "short and long", "length by row", "category by row"],
+)
+def test_the_name_audit_lists_what_the_whole_table_would_give(spark, tmp_path, names, settings):
+    profile = ScoreProfile(**{name: F.expr(value) for name, value in settings.items()})
+    records = names_frame(spark, names)
+    records.union(records.where("record_id < 4")).write.parquet(f"{tmp_path}/names")
+    audit = audit_names(spark, path=f"{tmp_path}/names", output=f"{tmp_path}/out", profile=profile)
+    features = name_features(spark.read.parquet(f"{tmp_path}/names"))
+    short, long = short_names(features), long_names(features, profile.max_length)
+    assert_same_rows(audit.flag_samples, flag_samples(features))
+    assert_same_rows(audit.short_names, examples(short.select("name", "name_length")))
+    assert_same_rows(audit.long_names, examples(long.select("name", "name_length")))
+    assert_same_rows(audit.top_anomalies, top_anomalies(score_features(features, profile)))
+    assert ("analysis_rows", features.count(), None) in rows_of(audit.report)
+
+
 def test_the_name_audit_reads_any_column_of_a_catalog_table(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "name_records")
     records.select(F.col("name").alias("Holder"), F.lit(1).alias("name")).write.saveAsTable("cards")

@@ -12,7 +12,11 @@ from namesift.jobs.report import SECTIONS, publish_audit_report
 from namesift.operators.features import name_features
 from namesift.operators.scoring import score_features
 from namesift.sources import exports
-from tests.support import assert_same_rows, at, frame, names_frame, write_folder
+from tests.support import assert_same_rows, at, frame, names_frame, recorded_plans, write_folder
+
+
+def scans_of(folder, steps):
+    return sum(step.startswith("FileScan") and folder in step for step in steps)
 
 
 def test_the_gate_holds_a_delivery_from_five_suspects_and_over_half(spark, tmp_path):
@@ -74,3 +78,14 @@ def test_the_report_shows_every_name_whole_on_one_line(spark, awkward_dir, tmp_p
         assert [*map(float, numbers.split())] == pytest.approx(expected, abs=0.0051)
         assert json.loads(quote + rest or "null") == entry.label
     assert sum('"total_records"' in line or '"first_name_avg"' in line for line in lines) == 2
+
+
+def test_the_report_shares_its_scans_and_numbers_its_lines_once(
+    spark, setting, awkward_dir, tmp_path
+):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    with recorded_plans(spark) as steps:
+        publish_audit_report(spark, awkward_dir, str(tmp_path))
+    assert scans_of("name_records", steps) == 1
+    assert scans_of(exports.ANALYSIS_FOLDER, steps) == 4
+    assert sum(step.startswith("Window [sum(line") for step in steps) == 1
