@@ -17,6 +17,7 @@ from namesift.sources.exports import (
     save,
 )
 from namesift.sources.stored import BatchTable
+from namesift.workspace import pin
 
 EXPORTS = {"analysis": ANALYSIS_FOLDER, "high_priority": HIGH_PRIORITY_FOLDER}
 
@@ -63,37 +64,53 @@ class ExportPurge:
         """Remove every copy of the erased records, and return the account of this purge."""
         latest = max(self.receipts.finished(), default=-1)
         if latest not in (-1, *self.accounts.finished()):
-            self._finish(latest)
-
-        rows = erased.attach(load_analysis(self.spark, self.export))
-        is_kept = F.col("correction_id").isNull()
-        removed = rows.where(~is_kept).groupBy("record_id", "correction_id", "source_id")
-        if not rows.where(~is_kept).isEmpty():
-            save(rows.where(is_kept).drop("correction_id"), self.staged)
-        self.receipts.write(removed.agg(F.count("*").alias("removed_n")), latest + 1)
-        self._finish(latest + 1)
+            self._finish(latest, _records_on(self.receipts.read([latest])))
+
+        rows = load_analysis(self.spark, self.export)
+        found = erased.attach(rows["record_id", "source_id"]).where(_is_erased())
+        copies = found.groupBy("record_id", "correction_id", "source_id")
+        receipt = pin(copies.agg(F.count("*").alias("removed_n")))
+        removed = _records_on(receipt)
+        if removed.row_count:
+            save(removed.attach(rows).where(~_is_erased()).drop("correction_id"), self.staged)
+        self.receipts.write(receipt, latest + 1)
+        self._finish(latest + 1, removed)
         return self.accounts.read([latest + 1])
 
-    def _finish(self, number: int) -> None:
-        receipt = self.receipts.read([number])
-        removed = Lookup(receipt.select("record_id").distinct(), ["record_id"])
+    def _finish(self, number: int, removed: Lookup) -> None:
         if removed.row_count:
             save(load_analysis(self.spark, self.staged), self.export)
         kept = load_analysis(self.spark, self.export)
-        if not removed.attach(kept.select("record_id"), "inner").isEmpty():
+        read_back = removed.attach(kept["record_id", "source_id", "name_length"])
+        account = pin(_account(read_back, self.receipts.read([number])))
+        if account.where(F.col("remaining_n") > 0).first():
             raise RuntimeError(f"erased records remain in {self.export}")
-
-        def total(column: str) -> Column:
-            return F.coalesce(F.sum(column), F.lit(0))
-
-        kept_n = F.count("*") - F.count("removed_n")
-        entries = kept["source_id", "name_length"].unionByName(receipt, allowMissingColumns=True)
-        account = entries.groupBy("source_id").agg(
-            (kept_n + total("removed_n")).alias("before_n"),
-            F.count("removed_n").alias("erased_records"),
-            kept_n.alias("kept_n"),
-            total("name_length").alias("kept_length"),
-        )
         self.accounts.write(account, number)
         # The copy would otherwise outlive the next erasure.
         save(kept.limit(0), self.staged)
+
+
+def _records_on(receipt: DataFrame) -> Lookup:
+    return Lookup(receipt["record_id", "correction_id"].distinct(), ["record_id"])
+
+
+def _is_erased() -> Column:
+    return F.col("correction_id").isNotNull()
+
+
+def _account(read_back: DataFrame, receipt: DataFrame) -> DataFrame:
+    """The figures per source, with the erased rows that are still there in `remaining_n`."""
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0))
+
+    kept_n = F.count("*") - F.count("removed_n")
+    kept = read_back.select("source_id", "name_length", _is_erased().alias("remains"))
+    entries = kept.unionByName(receipt, allowMissingColumns=True)
+    return entries.groupBy("source_id").agg(
+        (kept_n + total("removed_n")).alias("before_n"),
+        F.count("removed_n").alias("erased_records"),
+        kept_n.alias("kept_n"),
+        total("name_length").alias("kept_length"),
+        F.count_if("remains").alias("remaining_n"),
+    )

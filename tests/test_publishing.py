@@ -10,6 +10,7 @@ from namesift.jobs import purge
 from namesift.jobs.gate import gate_deliveries
 from namesift.jobs.report import SECTIONS, publish_audit_report
 from namesift.operators.features import name_features
+from namesift.operators.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from namesift.operators.scoring import score_features
 from namesift.sources import exports
 from tests.support import assert_same_rows, at, frame, names_frame, recorded_plans, write_folder
@@ -19,6 +20,18 @@ def scans_of(folder, steps):
     return sum(step.startswith("FileScan") and folder in step for step in steps)
 
 
+def export_both(records, output):
+    features = name_features(records)
+    exports.export_analysis(features, f"{output}/{exports.ANALYSIS_FOLDER}")
+    scored = score_features(features)
+    exports.export_high_priority(scored, f"{output}/{exports.HIGH_PRIORITY_FOLDER}")
+
+
+def erasures(spark, *record_ids):
+    rows = [(record, record, "erase", None, at(), at()) for record in record_ids]
+    return frame(spark, "name_corrections", rows)
+
+
 def test_the_gate_holds_a_delivery_from_five_suspects_and_over_half(spark, tmp_path):
     sent = {1: ["a#"] * 5 + ["Ida"] * 4, 2: ["a#"] * 5 + ["Ida"] * 5, None: ["a#"] * 3 + [None]}
     names = [(name, source) for source in sent for name in sent[source]]
@@ -63,6 +76,49 @@ def test_a_purge_that_stops_halfway_is_finished_and_leaves_no_copy(spark, tmp_pa
     assert_same_rows(again, [("analysis", 1, 6, 0, 6, 30), ("high_priority", 1, 2, 0, 2, 18)])
 
 
+def test_a_purge_searches_copies_and_reads_back_each_export_once(spark, setting, tmp_path):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    export_both(names_frame(spark, ["Ida", None, ""]), tmp_path)
+    # The second purge finds nothing to remove, and so copies nothing.
+    for scans in (3, 2):
+        with recorded_plans(spark) as steps:
+            purge.purge_erased_records(erasures(spark, 1), str(tmp_path))
+        assert [scans_of(folder, steps) for folder in purge.EXPORTS.values()] == [scans] * 2
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_BROADCAST_LIMIT, 0])
+def test_a_purge_accounts_for_copies_and_missing_values(spark, setting, tmp_path, limit):
+    setting(BROADCAST_LIMIT_SETTING, limit)
+    gone = [(1, None, None), (1, None, None), (2, "Tam", 1), (2, "Tam", 2)]
+    kept = [(3, "Ida", 1), (3, "Ida", 1), (None, "Tam", 1), (4, None, None), (5, "", 1)]
+    rows = [(record, name, None, source, None, at()) for record, name, source in gone + kept]
+    export_both(frame(spark, "name_records", rows), tmp_path)
+    account = purge.purge_erased_records(erasures(spark, 1, 1, 2, 99, None), str(tmp_path))
+    assert_same_rows(
+        account,
+        [
+            ("analysis", None, 3, 1, 1, 0),
+            ("analysis", 1, 5, 1, 4, 9),
+            ("analysis", 2, 1, 1, 0, 0),
+            ("high_priority", None, 3, 1, 1, 0),
+            ("high_priority", 1, 1, 0, 1, 0),
+        ],
+    )
+
+
+def test_a_purge_gives_no_account_while_an_erased_record_remains(spark, tmp_path, monkeypatch):
+    export_both(names_frame(spark, ["Ida", "Tam"]), tmp_path)
+
+    def save_only_the_copy(df, path):
+        if path.endswith("staged"):
+            exports.save(df, path)
+
+    monkeypatch.setattr(purge, "save", save_only_the_copy)
+    with pytest.raises(RuntimeError, match="erased records remain"):
+        purge.purge_erased_records(erasures(spark, 1), str(tmp_path))
+    assert not (tmp_path / "purges/analysis/accounts").exists()
+
+
 def test_the_report_shows_every_name_whole_on_one_line(spark, awkward_dir, tmp_path):
     publish_audit_report(spark, awkward_dir, str(tmp_path), lines_per_page=50)
     entries = publish_audit_report(spark, awkward_dir, str(tmp_path), lines_per_page=200).collect()
