Shuffle ordinary accounts once in best_name_per_person

Symptom: best_name_per_person shuffled 271 MB for 0.07 GB of records.
Evidence: Names crossed three shuffles that removed few rows: by record (87 MB), by account and name (114 MB) and by account (70 MB).
Fix: Records are shuffled once by account, and one sort serves the removal of copies and both aggregates. Accounts too large for one task keep the three combining steps. They are found as for salted joins, which needs spark.checkpoint.dir on a cluster. No table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 358 s, shuffle 2.78 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.26 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1427 -> 1104 s, shuffle 17.38 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 7.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 420 -> 362 s, shuffle 2.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -9,24 +9,33 @@ from namesift.functions.common import null_if_empty
 from namesift.functions.names import name_key, name_trimmed
 from namesift.functions.parts import is_middle_initial
 from namesift.functions.scores import name_score
-from namesift.operators.joins import Lookup, salted_join
+from namesift.operators.joins import Lookup, hot_keys, salted_join
 from namesift.operators.rows import once_per_record, where_computed
 
 
 def best_name_per_person(records: DataFrame) -> DataFrame:
     """Each account's record with the lowest score, the newest of these, and what else it has.
 
-    Records are reduced to one row per account and name, then per account. Both steps combine rows
-    before their shuffle, so a shared account with a large part of all records is no bottleneck.
+    Records are shuffled once, by account. Shared accounts with a large part of all records would
+    overload a task that way, so they are set apart and reduced in steps that each combine rows
+    before their shuffle. That takes a scan of the account ids, and one more of the records if there
+    are such accounts. Which way an account takes never changes the result.
     """
     owned = records.where(F.col("person_id").isNotNull())
-    per_name = (
-        once_per_record(owned, "person_id", "name", "received_at")
-        .groupBy("person_id", name_trimmed("name").alias("name_trimmed"))
-        .agg(
-            F.max(F.struct("received_at", "record_id", "name")).alias("newest"),
-            F.count("*").alias("n"),
-        )
+    is_shared = F.col("person_id").isin(hot_keys(owned, "person_id"))
+    trimmed = name_trimmed("name").alias("name_trimmed")
+    ordinary = once_per_record(
+        owned.where(~is_shared), "person_id", trimmed, "name", "received_at", gather_by="person_id"
+    )
+    shared = once_per_record(owned.where(is_shared), "person_id", "name", "received_at")
+    return _best_names(ordinary).union(_best_names(shared.select("*", trimmed)))
+
+
+def _best_names(records: DataFrame) -> DataFrame:
+    """Reduce distinct records to one row per account and trimmed name, then per account."""
+    per_name = records.groupBy("person_id", "name_trimmed").agg(
+        F.max(F.struct("received_at", "record_id", "name")).alias("newest"),
+        F.count("*").alias("n"),
     )
     # Padding never changes a score, so each account's distinct names are scored only once.
     scored = per_name.withColumn("score", name_score("name_trimmed"))

@@ -94,6 +94,11 @@ def salted_join(
     return _join(facts, lookup, [*keys, "_salt"], how, null_is_key).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The few values of a column that, judged by a sample, have too many rows for one task."""
+    return list(_pieces_of_hot_keys(rows, as_column(key)))
+
+
 def with_source(df: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the source register by `source_id`; null for a null or unknown source.
 
