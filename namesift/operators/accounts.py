Use less memory for shared accounts in best_name_per_person

Symptom: Tasks for very large accounts held the most memory in best_name_per_person, and more on larger tables, where Spark packs their well compressed rows tightly.
Evidence: On 0.07 GB they kept a hash table of records beside a sort, 36 MB against 25 MB for ordinary accounts.
Fix: Large accounts now drop copies in the sort that their aggregates need anyway, as ordinary ones do. They are still spread by record, and copies still merge before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 375 -> 358 s, shuffle 2.78 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.26 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 1427 -> 1104 s, shuffle 17.38 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 7.53 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 168 MB; with hot keys, at 1 GB of input CPU 420 -> 362 s, shuffle 2.65 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.23 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB.

@@ -23,19 +23,20 @@ def best_name_per_person(records: DataFrame) -> DataFrame:
     """
     owned = records.where(F.col("person_id").isNotNull())
     is_shared = F.col("person_id").isin(hot_keys(owned, "person_id"))
-    trimmed = name_trimmed("name").alias("name_trimmed")
-    ordinary = once_per_record(
-        owned.where(~is_shared), "person_id", trimmed, "name", "received_at", gather_by="person_id"
-    )
-    shared = once_per_record(owned.where(is_shared), "person_id", "name", "received_at")
-    return _best_names(ordinary).union(_best_names(shared.select("*", trimmed)))
+    ordinary = owned.where(~is_shared).repartition("person_id")
+    return _best_names(ordinary).union(_best_names(owned.where(is_shared)))
 
 
 def _best_names(records: DataFrame) -> DataFrame:
-    """Reduce distinct records to one row per account and trimmed name, then per account."""
-    per_name = records.groupBy("person_id", "name_trimmed").agg(
-        F.max(F.struct("received_at", "record_id", "name")).alias("newest"),
-        F.count("*").alias("n"),
+    """Reduce the rows to one per record, then per account and trimmed name, then per account."""
+    trimmed = name_trimmed("name").alias("name_trimmed")
+    per_name = (
+        once_per_record(records, "person_id", trimmed, "name", "received_at", by_sorting=True)
+        .groupBy("person_id", "name_trimmed")
+        .agg(
+            F.max(F.struct("received_at", "record_id", "name")).alias("newest"),
+            F.count("*").alias("n"),
+        )
     )
     # Padding never changes a score, so each account's distinct names are scored only once.
     scored = per_name.withColumn("score", name_score("name_trimmed"))

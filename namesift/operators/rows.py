@@ -13,20 +13,19 @@ from namesift.workspace import pin
 
 
 def once_per_record(
-    records: DataFrame, *columns: ColumnOrName, gather_by: str | None = None
+    records: DataFrame, *columns: ColumnOrName, by_sorting: bool = False
 ) -> DataFrame:
     """`record_id` and the given columns, without redelivered copies.
 
     Copies are equal in every column, so only what is needed afterwards has to be shuffled, and
     copies within a partition merge before the shuffle.
 
-    If `gather_by` names the first of the columns, rows are instead shuffled by it alone and sorted
-    by all of them. Grouping by the leading ones then takes no further shuffle or sort, but each
-    key's rows meet in one task, so hot keys must be kept out.
+    `by_sorting` finds them by sorting on the columns instead of hashing. Where an aggregate would
+    sort on the leading ones next, both then share one sort, and no hash table is held beside it.
     """
-    if gather_by is None:
-        return records.select("record_id", *columns).distinct()
-    rows = records.repartition(gather_by).select("record_id", *columns)
+    rows = records.select("record_id", *columns)
+    if not by_sorting:
+        return rows.distinct()
     copies = Window.partitionBy(*rows.columns[1:], "record_id").orderBy("record_id")
     numbered = rows.withColumn("_copy", F.row_number().over(copies))
     return numbered.where(F.col("_copy") == 1).drop("_copy")

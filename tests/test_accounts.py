@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from namesift.operators import accounts
+from namesift.workspace import pin
 from tests.support import assert_same_rows, at, frame, physical_plan
 
 
 def records_of(spark, account):
     """20,000 records under one name, dealt to accounts by an expression over `id`."""
+    # Spark knows that a range is partitioned by `id`, which a stored table's ids would not be.
     return spark.range(20_000).select(
-        F.col("id").alias("record_id"),
+        (F.col("id") + 1).alias("record_id"),
         F.lit("Ida").alias("name"),
         F.expr(account).alias("person_id"),
         F.timestamp_seconds("id").alias("received_at"),
@@ -26,18 +28,15 @@ def test_ordinary_accounts_are_shuffled_and_sorted_once(spark, setting):
     assert re.findall(r"\b(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
 
 
-def test_a_shared_account_is_not_gathered_in_one_task(spark, monkeypatch):
-    gathered, once_per_record = [], accounts.once_per_record
-
-    def counting(records, *columns, gather_by=None):
-        if gather_by:
-            gathered.append(records.count())
-        return once_per_record(records, *columns, gather_by=gather_by)
-
-    monkeypatch.setattr(accounts, "once_per_record", counting)
-    best = accounts.best_name_per_person(records_of(spark, "if(id % 5 = 0, 0, id)"))
-    assert gathered == [16_000] and best.count() == 16_001
-    assert_same_rows(best.where("n > 1"), [(0, 19_995, "Ida", 0, 4000, 1, 0)])
+def test_a_shared_account_is_spread_by_record_without_a_hash_table(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    best = accounts.best_name_per_person(pin(records_of(spark, "if(id % 5 = 0, 0, id)")))
+    ordinary, shared, _ = physical_plan(best).split("Scan ExistingRDD")
+    assert re.search(r"Filter .*NOT \(person_id#\d+L = 0\)", ordinary)
+    assert re.search(r"Exchange .*record_id.*\n.*WindowGroupLimit .*Partial", shared)
+    assert "HashAggregate" not in shared
+    assert best.count() == 16_001
+    assert_same_rows(best.where("n > 1"), [(0, 19_996, "Ida", 0, 4000, 1, 0)])
 
 
 @pytest.mark.parametrize("shared", [[], [1, 3], [1, 2, 3, 4]])
